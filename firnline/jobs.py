@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from firnline.operators.approx import approx_distinct_per_group, group_quantiles, heavy_hitters
 from firnline.operators.clipping import iterative_sigma_clip
-from firnline.plans import curate, enso, flow, ingest, quality, snow
+from firnline import schemas
+from firnline.plans import curate, enso, flow, ingest, quality, refresh, snow
+from firnline.session import new_work_dir
+from firnline.sources import csv_files, partitioned
 from firnline.sources.gauge_json import flatten_gauge_documents
 from firnline.sources.reports import parse_station_reports
-from firnline.sources.tables import RawTables
+from firnline.sources.tables import RawTables, table_glob
+from firnline.streaming import jobs as stream_jobs
 
 
 def _obs(t: RawTables) -> DataFrame:
@@ -282,3 +286,118 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return ingest.source_manifest(t.snow_stations, t.flow_readings)
+
+
+# Jobs that write tables -------------------------------------------------------
+
+def observation_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write curated observations as a headed CSV folder; return it read back as text."""
+    t = RawTables(spark, data_dir)
+    path = f"{new_work_dir(spark, 'observation_csv')}/observations_csv"
+    rows = csv_files.observation_csv_rows(_obs(t), curate.station_dimension(t.snow_stations))
+    csv_files.write_observation_csv(rows, path, mode="overwrite")
+    return csv_files.read_csv_text(spark, path)
+
+
+def observation_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export curated observations to CSV, then bulk-load that folder by position."""
+    t = RawTables(spark, data_dir)
+    path = f"{new_work_dir(spark, 'observation_csv')}/observations_csv"
+    rows = csv_files.observation_csv_rows(_obs(t), curate.station_dimension(t.snow_stations))
+    csv_files.write_observation_csv(rows, path, mode="overwrite")
+    return csv_files.load_observation_csv(spark, path)
+
+
+def observation_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write curated observations partitioned by year; return the folder read back."""
+    path = f"{new_work_dir(spark, 'observations_by_year')}/observations"
+    partitioned.write_by_year(_obs(RawTables(spark, data_dir)), path)
+    return spark.read.parquet(path).select(
+        "station_id", "date", "swe_in", "precip_in", "snow_depth_in", "temp_avg_f",
+        F.col("year").cast("int").alias("year"))
+
+
+def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the telemetry feed into a stored curated table; return the stored table."""
+    t = RawTables(spark, data_dir)
+    store = partitioned.ObservationStore(spark, new_work_dir(spark, "observation_store"),
+                                         t.snow_stations)
+    store.merge(t.snow_readings, batch_id=0)
+    return store.observations()
+
+
+def report_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load station reports not loaded before; return the committed landing rows."""
+    landing = stream_jobs.report_landing(spark, new_work_dir(spark, "report_landing"))
+    landing.load(RawTables(spark, data_dir).station_reports, batch_id=0)
+    return landing.output("rows").select(*schemas.REPORT_OBSERVATIONS.fieldNames())
+
+
+def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write all curated tables with their quarantines; return the run summary."""
+    return refresh.curate_all_tables(RawTables(spark, data_dir),
+                                     new_work_dir(spark, "curated"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed payloads, curate, validate and analyse; return the run summary."""
+    return refresh.full_refresh(RawTables(spark, data_dir), new_work_dir(spark, "refresh"))
+
+
+# Streaming --------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    return new_work_dir(spark, job)
+
+
+def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    q, store = stream_jobs.readings_stream_ingest(
+        spark, table_glob(data_dir, "snow_readings"), t.snow_stations,
+        _stream_root(spark, "readings_stream"))
+    q.awaitTermination()
+    return store.observations()
+
+
+def network_daily_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    q, totals = stream_jobs.network_daily_total_stream(
+        spark, table_glob(data_dir, "snow_readings"), t.snow_stations,
+        _stream_root(spark, "daily_total_stream"))
+    q.awaitTermination()
+    return totals.table()
+
+
+def gauge_peak_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    q, store = stream_jobs.gauge_peak_stream(
+        spark, table_glob(data_dir, "flow_readings"), _stream_root(spark, "gauge_peak_stream"))
+    q.awaitTermination()
+    return store.peaks()
+
+
+def station_latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    q, out = stream_jobs.station_latest_reading_stream(
+        spark, table_glob(data_dir, "snow_readings"), _stream_root(spark, "latest_reading_stream"))
+    q.awaitTermination()
+    return stream_jobs.read_versioned(spark, out)
+
+
+def station_catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    q, out = stream_jobs.station_catalog_stream(
+        spark, table_glob(data_dir, "snow_readings"), _stream_root(spark, "station_catalog_stream"))
+    q.awaitTermination()
+    return stream_jobs.read_versioned(spark, out)
+
+
+def report_file_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    q, landing = stream_jobs.report_file_stream_ingest(
+        spark, table_glob(data_dir, "station_reports"), _stream_root(spark, "report_stream"))
+    q.awaitTermination()
+    return landing.output("rows").select(*schemas.REPORT_OBSERVATIONS.fieldNames())
+
+
+def gauge_document_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    q, landing = stream_jobs.gauge_document_stream_ingest(
+        spark, table_glob(data_dir, "gauge_documents"), _stream_root(spark, "gauge_stream"))
+    q.awaitTermination()
+    return landing.output("rows").select(*schemas.GAUGE_READINGS.fieldNames())

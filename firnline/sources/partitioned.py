@@ -5,7 +5,8 @@ dynamic partition overwrite: rewriting replaces only the years written.
 
 ``ObservationStore`` keeps the curated observation table current as
 telemetry arrives in batches, without rebuilding it.  It stores two
-tables partitioned by (year, month):
+tables partitioned by calendar year (``partitions`` can add the month for
+finer rewrites when a year is very large):
 
 * ``latest``  the winning (latest-arriving) reading of every station-day
   seen so far, rejected or not, so an older reading arriving afterwards
@@ -36,8 +37,13 @@ READING_COLUMNS = schemas.SNOW_READINGS.fieldNames()
 
 
 def write_by_year(obs: DataFrame, path: str) -> None:
-    """Write observations partitioned by year, replacing only the years present."""
-    (obs.withColumn("year", calendar_year(F.col("date")))
+    """Write observations partitioned by year, replacing only the years present.
+
+    The rebalance hint groups each year's rows into few tasks (one file per
+    year and task instead of one per year and input task); adaptive
+    execution still splits a year that is too large for one task.
+    """
+    (obs.withColumn("year", calendar_year(F.col("date"))).hint("rebalance", "year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
 
@@ -61,10 +67,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class ObservationStore:
     """Curated observations maintained by merging batches of telemetry."""
 
-    PARTITIONS = ("year", "month")
-
-    def __init__(self, spark: SparkSession, root: str, stations: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, stations: DataFrame,
+                 partitions: tuple[str, ...] = ("year",)):
         self.spark = spark
+        self.PARTITIONS = tuple(partitions)
         self.root = root.rstrip("/")
         self.stations = stations
         self.latest_path = f"{self.root}/latest"
@@ -77,8 +83,7 @@ class ObservationStore:
         fields = schema.fields
         empty = self.spark.createDataFrame([], schema)
         return empty.select(*[f.name for f in fields],
-                            F.lit(None).cast("int").alias("year"),
-                            F.lit(None).cast("int").alias("month"))
+                            *[F.lit(None).cast("int").alias(p) for p in self.PARTITIONS])
 
     def latest(self) -> DataFrame:
         return self._read(self.latest_path, schemas.SNOW_READINGS)
@@ -98,7 +103,8 @@ class ObservationStore:
     def _stage(self, batch: DataFrame, staging: str) -> None:
         parts = list(self.PARTITIONS)
         winners = latest_arrival(batch.select(*READING_COLUMNS)).withColumns(
-            {"year": calendar_year(F.col("date")), "month": F.month("date").cast("int")})
+            {"year": calendar_year(F.col("date")), "month": F.month("date").cast("int")}
+        ).select(*READING_COLUMNS, *parts)
         touched = winners.select(*parts).distinct()
         current = self.latest().join(F.broadcast(touched), parts, "left_semi") \
             if _exists(self.spark, self.latest_path) else None
@@ -112,12 +118,12 @@ class ObservationStore:
                                                   for m in schemas.MEASURES]),
                               ["station_id", "date"], "inner")
                   .join(keys, ["station_id", "date"], "left"))
-        staged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
+        staged.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
 
     def _publish(self, staging: str, batch_id: str | int) -> None:
         parts = list(self.PARTITIONS)
         staged = self.spark.read.parquet(staging)
-        (staged.select(*READING_COLUMNS, *parts)
+        (staged.select(*READING_COLUMNS, *parts).hint("rebalance", *parts)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.latest_path))
         accepted = staged.filter(F.size("failed_rules") == 0).select(
@@ -129,7 +135,7 @@ class ObservationStore:
                                                         parts, "left_anti")
         if emptied.limit(1).count() > 0:
             self._clear_partitions(emptied)
-        (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (accepted.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.table_path))
         rejected = staged.filter((F.size("failed_rules") > 0) & F.col("__in_batch").isNotNull())
         (rejected.select(*READING_COLUMNS, "failed_rules")
@@ -142,7 +148,7 @@ class ObservationStore:
         if not _exists(self.spark, self.table_path):
             return
         for row in emptied.collect():
-            path = f"{self.table_path}/year={row['year']}/month={row['month']}"
+            path = "/".join([self.table_path, *[f"{p}={row[p]}" for p in self.PARTITIONS]])
             empty.write.mode("overwrite").parquet(path)
 
     def quarantine(self) -> DataFrame:

@@ -46,3 +46,13 @@ class RawTables:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.data_dir, name)
         return self._frames[name]
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """The table's path as a file pattern, for streaming file sources.
+
+    A streaming file source needs a folder or a pattern; the one-choice
+    alternation ``{name}`` turns the path into a pattern that matches the
+    table whether it is stored as a single file or as a folder.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"

@@ -67,26 +67,23 @@ class DailyTotals:
         self.path = f"{root}/daily_totals"
 
     def refresh(self, batch: DataFrame) -> None:
-        touched = (batch.select(calendar_year(F.col("date")).alias("year"),
-                                F.month("date").cast("int").alias("month")).distinct())
-        obs = self.store.spark.read.parquet(self.store.table_path) \
-            if _exists(self.spark, self.store.table_path) else None
-        if obs is None:
+        """Recompute the totals of every year the batch touched, from the curated store."""
+        touched = batch.select(calendar_year(F.col("date")).alias("year")).distinct()
+        if not _exists(self.spark, self.store.table_path):
             return
-        obs = obs.join(F.broadcast(touched), ["year", "month"], "left_semi").select(
-            *schemas.OBSERVATIONS.fieldNames())
-        totals = snow.network_daily_swe_total(obs).withColumn("month", F.month("date").cast("int"))
-        # Months whose last value was removed must be emptied as well.
-        months = touched.withColumnRenamed("year", "yr")
-        present = totals.select("yr", "month").distinct()
-        emptied = months.join(present, ["yr", "month"], "left_anti").collect()
+        obs = (self.spark.read.parquet(self.store.table_path)
+               .join(F.broadcast(touched), "year", "left_semi")
+               .select(*schemas.OBSERVATIONS.fieldNames()))
+        totals = snow.network_daily_swe_total(obs)
+        # Years whose last value was removed must be emptied as well.
+        emptied = touched.join(totals.select(F.col("yr").alias("year")).distinct(), "year",
+                               "left_anti").collect()
         empty = self.spark.createDataFrame([], "date date, total_swe decimal(15,2), n_stations bigint")
         for row in emptied:
             if _exists(self.spark, self.path):
-                empty.write.mode("overwrite").parquet(
-                    f"{self.path}/yr={row['yr']}/month={row['month']}")
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("yr", "month").parquet(self.path))
+                empty.write.mode("overwrite").parquet(f"{self.path}/yr={row['year']}")
+        (totals.hint("rebalance", "yr").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("yr").parquet(self.path))
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select("date", "yr", "total_swe", "n_stations")
@@ -135,12 +132,12 @@ class FlowStore:
                 kept = kept.unionByName(current.select(*kept.columns))
             merged = curate.curate_streamflow(kept.drop("yr")).table.withColumn(
                 "yr", calendar_year(F.col("date")))
-            merged.write.mode("overwrite").partitionBy("yr").parquet(staging)
+            merged.hint("rebalance", "yr").write.mode("overwrite").partitionBy("yr").parquet(staging)
         staged = self.spark.read.parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", "yr").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("yr").parquet(self.flow_path))
         peaks = flow_plans.gauge_annual_peak(staged.drop("yr"))
-        (peaks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (peaks.hint("rebalance", "yr").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("yr").parquet(self.peaks_path))
 
     def peaks(self) -> DataFrame:
