@@ -47,13 +47,11 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, alias: str = "est_
     """Keys holding more than ``phi`` of all rows, with their row counts.
 
     Per-key counts are a partially aggregated group-by, so each map task
-    ships one count per key it saw; the total row count is a one-row
-    aggregate joined to every key (a broadcast of one row).  Counts are
-    exact, so no key above ``phi * N`` is missed and none below is returned.
+    ships one count per key it saw.  The total row count is a scalar
+    subquery (its own one-row aggregate), compared inside the filter with no
+    join.  Counts are exact, so no key above ``phi * N`` is missed and none
+    below is returned.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
-    total = df.agg(F.count(F.lit(1)).alias("__total")).withColumn("__one", F.lit(1))
-    return (counts.withColumn("__one", F.lit(1))
-            .join(F.broadcast(total), "__one", "inner")
-            .filter(F.col(alias) > F.lit(phi) * F.col("__total"))
-            .select(key, alias))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
+            .filter(F.col(alias) > F.lit(phi) * total))
