@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firnline.functions.dates import epoch_day
+
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each ``keys`` group under ``order``.
@@ -44,8 +46,6 @@ def peak_per_group(df: DataFrame, keys: Sequence[str], value: str, date: str = "
     never win and groups with none are absent.  Within a group the dates must
     be distinct for the carried columns to be determined.
     """
-    from firnline.functions import epoch_day
-
     present = df.filter(F.col(value).isNotNull())
     order = F.struct(F.col(value), F.negative(epoch_day(F.col(date))))
     winner = F.max_by(F.struct(*[F.col(c) for c in (date, *carry)]), order)

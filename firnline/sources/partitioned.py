@@ -54,7 +54,7 @@ def _local(path: str) -> str | None:
     return path if path.startswith("/") else None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     local = _local(path)
     if local is not None:
         return os.path.exists(local)
@@ -78,7 +78,7 @@ class ObservationStore:
         self.quarantine_path = f"{self.root}/quarantine"
 
     def _read(self, path: str, schema) -> DataFrame:
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             return self.spark.read.parquet(path)
         fields = schema.fields
         empty = self.spark.createDataFrame([], schema)
@@ -96,7 +96,7 @@ class ObservationStore:
     def merge(self, batch: DataFrame, batch_id: str | int) -> None:
         """Merge one batch of raw readings; safe to repeat and to restart."""
         staging = f"{self.root}/staging/batch={batch_id}"
-        if not _exists(self.spark, f"{staging}/_SUCCESS"):
+        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
             self._stage(batch, staging)
         self._publish(staging, batch_id)
 
@@ -107,7 +107,7 @@ class ObservationStore:
         ).select(*READING_COLUMNS, *parts)
         touched = winners.select(*parts).distinct()
         current = self.latest().join(F.broadcast(touched), parts, "left_semi") \
-            if _exists(self.spark, self.latest_path) else None
+            if path_exists(self.spark, self.latest_path) else None
         combined = winners if current is None else current.select(
             *READING_COLUMNS, *parts).unionByName(winners)
         merged = latest_arrival(combined)
@@ -145,14 +145,14 @@ class ObservationStore:
         """Replace partitions that lost all accepted rows with empty ones."""
         schema = schemas.OBSERVATIONS
         empty = self.spark.createDataFrame([], schema)
-        if not _exists(self.spark, self.table_path):
+        if not path_exists(self.spark, self.table_path):
             return
         for row in emptied.collect():
             path = "/".join([self.table_path, *[f"{p}={row[p]}" for p in self.PARTITIONS]])
             empty.write.mode("overwrite").parquet(path)
 
     def quarantine(self) -> DataFrame:
-        if _exists(self.spark, self.quarantine_path):
+        if path_exists(self.spark, self.quarantine_path):
             return self.spark.read.parquet(self.quarantine_path)
         return self.spark.createDataFrame([], schemas.SNOW_READINGS).withColumn(
             "failed_rules", F.array().cast("array<string>"))

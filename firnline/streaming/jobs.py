@@ -26,7 +26,7 @@ from firnline import schemas
 from firnline.functions import calendar_year
 from firnline.plans import curate, flow as flow_plans, snow
 from firnline.sources.gauge_json import flatten_gauge_documents
-from firnline.sources.partitioned import ObservationStore, _exists
+from firnline.sources.partitioned import ObservationStore, path_exists
 from firnline.sources.reports import parse_station_reports
 from firnline.streaming.loaders import BatchLanding
 
@@ -69,7 +69,7 @@ class DailyTotals:
     def refresh(self, batch: DataFrame) -> None:
         """Recompute the totals of every year the batch touched, from the curated store."""
         touched = batch.select(calendar_year(F.col("date")).alias("year")).distinct()
-        if not _exists(self.spark, self.store.table_path):
+        if not path_exists(self.spark, self.store.table_path):
             return
         obs = (self.spark.read.parquet(self.store.table_path)
                .join(F.broadcast(touched), "year", "left_semi")
@@ -80,7 +80,7 @@ class DailyTotals:
                                "left_anti").collect()
         empty = self.spark.createDataFrame([], "date date, total_swe decimal(15,2), n_stations bigint")
         for row in emptied:
-            if _exists(self.spark, self.path):
+            if path_exists(self.spark, self.path):
                 empty.write.mode("overwrite").parquet(f"{self.path}/yr={row['year']}")
         (totals.hint("rebalance", "yr").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("yr").parquet(self.path))
@@ -122,11 +122,11 @@ class FlowStore:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         staging = f"{self.root}/staging/batch={batch_id}"
-        if not _exists(self.spark, f"{staging}/_SUCCESS"):
+        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
             kept = curate.curate_streamflow(batch).table.withColumn(
                 "yr", calendar_year(F.col("date")))
             years = kept.select("yr").distinct()
-            if _exists(self.spark, self.flow_path):
+            if path_exists(self.spark, self.flow_path):
                 current = self.spark.read.parquet(self.flow_path).join(
                     F.broadcast(years), "yr", "left_semi")
                 kept = kept.unionByName(current.select(*kept.columns))
@@ -215,7 +215,7 @@ def _upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: lis
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _exists(spark, f"{path}/_current"):
+    if not path_exists(spark, f"{path}/_current"):
         return None
     v = spark.read.json(f"{path}/_current").first()["v"]
     return spark.read.parquet(f"{path}/v={v}")

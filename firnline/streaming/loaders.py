@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline.sources.partitioned import _exists
+from firnline.sources.partitioned import path_exists
 
 
 class BatchLanding:
@@ -30,7 +30,7 @@ class BatchLanding:
         self.loaded_path = f"{self.root}/loaded"
 
     def loaded_ids(self) -> DataFrame | None:
-        if not _exists(self.spark, self.loaded_path):
+        if not path_exists(self.spark, self.loaded_path):
             return None
         return self.spark.read.parquet(self.loaded_path)
 
@@ -51,7 +51,7 @@ class BatchLanding:
         """Rows of committed batches only."""
         path = f"{self.root}/{name}"
         done = self.loaded_ids()
-        if done is None or not _exists(self.spark, path):
+        if done is None or not path_exists(self.spark, path):
             return None
         committed = done.select(F.col("batch").cast("string").alias("__b")).distinct()
         rows = self.spark.read.parquet(path)

@@ -1,5 +1,6 @@
 """Writes, merges, restarts and streams reproduce the batch results."""
 
+import datetime
 import os
 import shutil
 
@@ -45,9 +46,8 @@ def test_csv_load_fails_on_a_bad_field(spark, workdir):
 
 
 def test_partitioned_write_replaces_only_written_years(spark, workdir):
-    o = spark.createDataFrame([(1, d, None, None, None, None) for d in
-                               [__import__("datetime").date(y, 1, 1) for y in (2000, 2001)]],
-                              schemas.OBSERVATIONS)
+    o = spark.createDataFrame([(1, datetime.date(y, 1, 1), None, None, None, None)
+                               for y in (2000, 2001)], schemas.OBSERVATIONS)
     path = os.path.join(workdir, "by_year")
     partitioned.write_by_year(o, path)
     partitioned.write_by_year(o.filter(F.year("date") == 2001), path)
