@@ -92,3 +92,16 @@ def test_heavy_hitters_on_real_tables(spark):
     got = {r.station_id: r.est_rows for r in jobs.approx_top_reporting_stations(spark, folder).collect()}
     assert {k for k, c in counts.items() if c > 0.01 * n} <= set(got)
     assert all(counts[k] >= 0.005 * n and abs(got[k] - counts[k]) <= 0.005 * n for k in got)
+
+
+def test_ingest_audit_accounts_for_every_fetch_and_row(spark):
+    folder = data_dir("sf0.01")
+    raw = RawTables(spark, folder)
+    audit = jobs.ingest_audit(spark, folder).collect()
+    assert len(audit) == raw.station_reports.count() + raw.gauge_documents.count()
+    by_kind = {}
+    for r in audit:
+        by_kind[r.kind] = by_kind.get(r.kind, 0) + r.n_rows
+        assert r.status == "ok" or r.n_rows == 0
+    assert by_kind.get("report", 0) == jobs.station_report_ingest(spark, folder).count()
+    assert by_kind.get("gauge", 0) == jobs.gauge_document_ingest(spark, folder).count()
