@@ -36,6 +36,8 @@ from firnline.llm.text_arrays import shingle_sets, text_bytes, word_hashes
 SHORT, LONG = 8, 3
 #: Shingles in a block of sets that one task compares to another block.
 BLOCK = 200_000
+#: log2 of the slots in the filter of likely sets: 8 MB.
+FILTER_BITS = 26
 
 
 def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -79,6 +81,24 @@ def _shared(postings: DataFrame) -> DataFrame:
             .filter(F.col("first") != F.col("last")).drop("last"))
 
 
+def _slot_filter(sets: DataFrame) -> np.ndarray:
+    """A bit for each slot that a set_id of ``sets`` falls in; of fixed size, so it fits every task.
+
+    It lets through all these sets and few others, which a join then removes.
+    """
+    slot = F.shiftrightunsigned("set_id", 64 - FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1), (slot % 8).cast("int"))
+    octets = sets.groupBy((slot / 8).cast("int").alias("octet")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    found[octets["octet"]] = octets["bits"]
+    return found
+
+
+def _passes(found: np.ndarray, set_id: int) -> bool:
+    slot = (set_id & (1 << 64) - 1) >> (64 - FILTER_BITS)
+    return bool(found[slot >> 3] >> (slot & 7) & 1)
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Number of shared shingles for each pair of sets."""
     a, b = np.concatenate(left), np.concatenate(right)
@@ -179,9 +199,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = _sets(batch.column(0), size)
+            found = {k: s for s in _sets(batch.column(0), size) if _passes(slots, k := _set_id(s))}
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets])],
+                [pa.array([*found], pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
                 ["set_id", "shingles"])
 
     def long_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,13 +212,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
     described = stored(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long"), "shingle_counts")
     enough = F.count("*") >= F.first("needed")
     found = _shared(texts.select("text").mapInArrow(short_prefixes, POSTINGS))
-    likely = found.groupBy("set_id").agg(enough.alias("enough")).filter("enough").select("set_id")
-
-    holders = described.join(likely, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("holder"))
-    holders = stored(holders, "likely_sets")
-    sets = stored(texts.join(holders, texts.doc_id.eqNullSafe(holders.holder), "left_semi").select("text")
-                  .mapInArrow(whole_sets, "set_id long, shingles binary")
-                  .join(holders, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle_sets")
+    likely = stored(found.groupBy("set_id").agg(enough.alias("enough")).filter("enough").select("set_id"),
+                    "likely_sets")
+    slots = _slot_filter(likely)
+    sets = stored(texts.select("text").mapInArrow(whole_sets, "set_id long, shingles binary")
+                  .join(likely, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle_sets")
 
     shared = _shared(sets.select("shingles").mapInArrow(long_prefixes, POSTINGS))
     ranks = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")
