@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from firnline.llm.graph import connected_components
 from firnline.llm.tables import read_table, stored
-from firnline.llm.text_arrays import shingle_sets, text_bytes, word_hashes
+from firnline.llm.text_arrays import shingle_sets, slices, text_bytes, word_hashes
 
 #: Parts of a set by which its prefix is lengthened in the two steps.
 SHORT, LONG = 8, 3
@@ -84,7 +84,7 @@ def _shared(postings: DataFrame) -> DataFrame:
 def _slot_filter(sets: DataFrame) -> np.ndarray:
     """A bit for each slot that a set_id of ``sets`` falls in; of fixed size, so it fits every task.
 
-    It lets through all these sets and few others, which a join then removes.
+    It lets through all these sets and few others, which cost time but find no wrong links.
     """
     slot = F.shiftrightunsigned("set_id", 64 - FILTER_BITS)
     bit = F.call_function("shiftleft", F.lit(1), (slot % 8).cast("int"))
@@ -145,22 +145,35 @@ def _links(percent: int):
     return compare
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def _near_first(percent: int):
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the first member's set by whether each other member is similar to it."""
+        for batch in batches:
+            near = [_similar(*_arrays(pair), percent)
+                    for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(near, pa.bool_())],
+                                             ["cluster", "set_id", "shingles", "near"])
+
+    return mark
+
+
 def _compare_clusters(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar ``sets`` (cluster, set_id, shingles)."""
-    links_type = "a long, b long"
-    first = sets.filter("set_id = cluster").select(
-        "cluster", F.array("set_id").alias("ids"), F.array("shingles").alias("sets"))
-    to_first = stored(sets.filter("set_id <> cluster").select(
-        "cluster", F.array("set_id").alias("other_ids"), F.array("shingles").alias("other_sets"))
-        .join(first, "cluster").drop("cluster").mapInArrow(_links(percent), links_type), "first_links")
+    first = sets.filter("set_id = cluster").select("cluster", F.col("shingles").alias("first"))
+    members = stored(sets.filter("set_id <> cluster").join(first, "cluster").select(
+        "cluster", "set_id", "shingles", "first").mapInArrow(
+        _near_first(percent), "cluster long, set_id long, shingles binary, near boolean"), "cluster_members")
+    to_first = members.filter("near").select(F.col("cluster").alias("a"), F.col("set_id").alias("b"))
 
     order = Window.partitionBy("cluster", "near").orderBy("n", "set_id")
-    members = (sets.filter("set_id <> cluster")
-               .join(to_first.select(F.col("b").alias("set_id"), F.lit(True).alias("near")), "set_id", "left")
-               .withColumns({"near": F.coalesce("near", F.lit(False)),
-                             "n": F.length("shingles") / 8}))
     blocks = stored(
-        members.withColumn("block", F.floor(F.sum("n").over(order) / BLOCK))
+        members.withColumn("n", F.length("shingles") / 8)
+        .withColumn("block", F.floor(F.sum("n").over(order) / BLOCK))
         .groupBy("cluster", "near", "block").agg(
             F.collect_list("set_id").alias("ids"), F.collect_list("shingles").alias("sets"),
             F.min("n").alias("least"), F.max("n").alias("most")), "set_blocks")
@@ -169,7 +182,7 @@ def _compare_clusters(sets: DataFrame, percent: int) -> DataFrame:
                & (F.col("most") * 100 >= F.col("other_least") * percent)
                & (F.col("other_most") * 100 >= F.col("least") * percent))
     pairs = blocks.join(others, "cluster").filter(fitting).select("ids", "sets", "other_ids", "other_sets")
-    return to_first.unionByName(pairs.mapInArrow(_links(percent), links_type).filter("a <> b"))
+    return to_first.unionByName(pairs.mapInArrow(_links(percent), "a long, b long").filter("a <> b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
@@ -185,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = _sets(batch.column(1), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -193,12 +206,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
                 ["doc_id", "n_shingles", "set_id"])
 
     def short_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                yield _postings(_sets(batch.column(0)[low:low + 1000], size), percent, SHORT)
+        for batch in slices(batches, 1000):
+            yield _postings(_sets(batch.column(0), size), percent, SHORT)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = {k: s for s in _sets(batch.column(0), size) if _passes(slots, k := _set_id(s))}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*found], pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
@@ -216,7 +228,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
                     "likely_sets")
     slots = _slot_filter(likely)
     sets = stored(texts.select("text").mapInArrow(whole_sets, "set_id long, shingles binary")
-                  .join(likely, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle_sets")
+                  .dropDuplicates(["set_id"]), "shingle_sets")
 
     shared = _shared(sets.select("shingles").mapInArrow(long_prefixes, POSTINGS))
     ranks = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")

@@ -8,6 +8,7 @@ for equal about once in 2**64 comparisons.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -56,6 +57,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1 << 12) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most so many rows, which bounds a task's working memory."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
