@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.llm.tables import held_out, read_table, stored
-from firnline.llm.text_arrays import text_bytes, word_hashes
+from firnline.llm.text_arrays import slices, text_bytes, word_hashes
 
 ROW_BITS = 12
 #: Stands for the end of a text among the word hashes.
@@ -78,7 +78,7 @@ def _count(docs: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray
     """How often each term occurs in ``docs`` (text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = np.sort(terms(*_words(batch.column(0))))
             first = _runs(found)
             yield pa.RecordBatch.from_arrays(
@@ -140,8 +140,7 @@ def _messages(vocabulary: Vocabulary, parts: int):
     """For each batch and partition: distinct terms, and in which texts they stand how often."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in (batch.column(0)[low:low + (1 << ROW_BITS)] for batch in batches
-                       for low in range(0, batch.num_rows, 1 << ROW_BITS)):
+        for column in (batch.column(0) for batch in slices(batches, 1 << ROW_BITS)):
             words, rows = _words(column)
             keys = np.array([xxhash.xxh3_64_intdigest(text or "") for text in column.to_pylist()], np.uint64)
             for first, terms in ((0, words), (parts, vocabulary.pairs(words, rows))):
@@ -218,7 +217,7 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 30_
     base, other = np.log10(total + distinct + 1), np.log10(rest + distinct - len(known) + 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found, rows = _words(batch.column(0))
             pair = vocabulary.pairs(found, rows).astype(np.int64)
             word = pair & ((1 << BITS) - 1)
