@@ -322,7 +322,7 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     store = partitioned.ObservationStore(spark, new_work_dir(spark, "observation_store"),
                                          t.snow_stations)
-    store.merge(t.snow_readings, batch_id=0)
+    store.merge(t.snow_readings)
     return store.observations()
 
 

@@ -32,10 +32,10 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def approx_distinct_per_group(df: DataFrame, keys: Sequence[str], value: str,
-                              rsd: float = 0.01, alias: str = "est") -> DataFrame:
+                              rsd: float = 0.0175, alias: str = "est") -> DataFrame:
     """HyperLogLog++ distinct count per group, clamped to [1, rows of the group].
 
-    With ``rsd`` = 0.01 the relative standard error is 1%, well inside a 5%
+    With ``rsd`` = 0.0175 the relative standard error is 1.75%, well inside a 5%
     tolerance; the clamp keeps an estimate from being 0 or exceeding the rows.
     """
     return df.groupBy(*keys).agg(

@@ -16,6 +16,7 @@ is deterministic.  Lineage is cut every round with a reliable checkpoint.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ WIDE = "decimal(38,0)"
 
 
 def iterative_sigma_clip(df: DataFrame, keys: Sequence[str], row_id: Sequence[str], value: str,
-                         scale: int = 2, sigmas: int = 3, max_rounds: int = 1000) -> DataFrame:
+                         scale: int = 2, sigmas: int = 3) -> DataFrame:
     """Rows removed by repeated clipping, with ``removed_round``.
 
     ``df`` holds non-NULL decimal ``value`` rows with ``scale`` fractional
@@ -39,10 +40,10 @@ def iterative_sigma_clip(df: DataFrame, keys: Sequence[str], row_id: Sequence[st
     keys, row_id = list(keys), list(row_id)
     unit = 10 ** scale
     kept = df.select(*keys, *row_id, value,
-                     (F.col(value) * unit).cast("long").cast(WIDE).alias("__x"))
+                     (F.col(value) * unit).cast("long").cast(WIDE).alias("__x")).checkpoint()
     removed: list[DataFrame] = []
     k2 = sigmas * sigmas
-    for r in range(1, max_rounds + 1):
+    for r in count(1):  # ends, since each round but the last removes a row
         stats = kept.groupBy(*keys).agg(
             F.count(F.lit(1)).cast(WIDE).alias("__n"),
             F.sum("__x").cast(WIDE).alias("__s"),

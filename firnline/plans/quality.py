@@ -26,10 +26,11 @@ def readings_dedupe_latest(readings: DataFrame) -> DataFrame:
     return latest_arrival(readings).select(*schemas.SNOW_READINGS.fieldNames())
 
 
-def observation_range_violations(readings: DataFrame) -> DataFrame:
+def observation_range_violations(readings: DataFrame, strict: bool = False) -> DataFrame:
     """Every feed row breaking a range rule, with all rule names it breaks, in rule order.
 
-    -99.90 counts as missing, and missing passes every rule.
+    -99.90 counts as missing, and missing passes every rule.  With ``strict``
+    any such row raises RuleViolation.
     """
     sentinel = F.lit(SENSOR_MISSING).cast(schemas.MEASURE)
     v = {m: F.nullif(F.col(m), sentinel) for m in schemas.MEASURES}
@@ -40,8 +41,11 @@ def observation_range_violations(readings: DataFrame) -> DataFrame:
         F.when(v["snow_depth_in"] < 0, F.lit("depth_negative")),
         F.when((v["temp_avg_f"] < lo) | (v["temp_avg_f"] > hi), F.lit("temp_out_of_range")),
     ))
-    return (readings.select("reading_seq", "station_id", "date", rules.alias("failed_rules"))
-            .filter(F.size("failed_rules") > 0))
+    violations = (readings.select("reading_seq", "station_id", "date", rules.alias("failed_rules"))
+                  .filter(F.size("failed_rules") > 0))
+    if strict:
+        assert_no_violations(violations, "snow readings")
+    return violations
 
 
 def assert_no_violations(violations: DataFrame, what: str) -> None:
@@ -129,8 +133,8 @@ def elevation_band_outliers(obs: DataFrame, stations: DataFrame, band_ft: int =
     """Readings more than ``z`` sample deviations from their elevation band's monthly mean.
 
     Band statistics are a grouped aggregate (one row per band and month);
-    they are joined back to the readings on (band, month), so no group is
-    ever gathered into one task.
+    elevation and calendar bound their number, so they are broadcast and the
+    readings stay where they are.
     """
     elev = station_dimension(stations).filter(F.col("elevation_ft").isNotNull()).select(
         "station_id", (F.floor(F.col("elevation_ft") / band_ft) * band_ft).cast("int").alias("band"))
@@ -140,7 +144,7 @@ def elevation_band_outliers(obs: DataFrame, stations: DataFrame, band_ft: int =
     stats = rows.groupBy("band", "month").agg(
         (F.sum("swe_in") / F.count("swe_in")).cast("double").alias("band_mean"),
         F.stddev_samp(F.col("swe_in").cast("double")).alias("band_sd"))
-    scored = rows.join(stats, ["band", "month"], "inner").withColumn(
+    scored = rows.join(F.broadcast(stats), ["band", "month"], "inner").withColumn(
         "z_score", (F.col("swe_in").cast("double") - F.col("band_mean")) / F.col("band_sd"))
     flagged = F.col("band_sd").isNotNull() & (F.col("band_sd") != 0) & (
         F.abs(F.col("swe_in").cast("double") - F.col("band_mean")) > F.lit(z) * F.col("band_sd"))

@@ -8,7 +8,6 @@ scratch folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,8 +65,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

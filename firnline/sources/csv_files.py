@@ -16,7 +16,8 @@ from firnline import schemas
 
 CSV_COLUMNS = ("station_id", "station_name", "date", *schemas.MEASURES)
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "emptyValue": '""', "encoding": "UTF-8"}
+               "emptyValue": '""', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 OBSERVATION_CSV_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()),

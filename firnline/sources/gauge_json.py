@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GAUGE_JSON_SCHEMA = (
-    "value STRUCT<timeSeries: ARRAY<STRUCT<values: ARRAY<STRUCT<"
-    "value: ARRAY<STRUCT<value: STRING, dateTime: STRING>>>>>>>"
+    "ARRAY<STRUCT<value: STRUCT<timeSeries: ARRAY<STRUCT<values: ARRAY<STRUCT<"
+    "value: ARRAY<STRUCT<value: STRING, dateTime: STRING>>>>>>>>>"
 )
 
 
@@ -25,11 +25,14 @@ def flatten_gauge_documents(documents: DataFrame) -> DataFrame:
     The value text becomes DECIMAL(18,4), NULL when it is not a number; the
     no-data code is kept as a value here and nulled by curation.
     """
-    readings = documents.filter(F.col("body").isNotNull()).select(
+    # Read as an array's only element, a document with text after its end is not valid.
+    parsed = documents.filter(F.col("body").isNotNull()).select(
         "doc_id", "site_no", "site_name",
-        F.posexplode(F.expr(
-            f"get(get(from_json(body, '{GAUGE_JSON_SCHEMA}').value.timeSeries, 0).values, 0).value"
-        )).alias("position", "r"))
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), GAUGE_JSON_SCHEMA).alias("documents"))
+    readings = parsed.filter(F.size("documents") == 1).select(
+        "doc_id", "site_no", "site_name",
+        F.posexplode(F.expr("get(get(documents[0].value.timeSeries, 0).values, 0).value"))
+        .alias("position", "r"))
     return readings.selectExpr(
         "doc_id", "CAST(position AS int) AS position", "site_no", "site_name",
         "CASE WHEN substr(r.dateTime, 1, 10) RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' "

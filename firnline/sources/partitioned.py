@@ -4,26 +4,24 @@
 dynamic partition overwrite: rewriting replaces only the years written.
 
 ``ObservationStore`` keeps the curated observation table current as
-telemetry arrives in batches, without rebuilding it.  It stores two
-tables partitioned by calendar year (``partitions`` can add the month for
-finer rewrites when a year is very large):
+telemetry arrives in batches, without rebuilding it.  It stores three tables
+partitioned by calendar year (``partitions`` can add the month for finer
+rewrites when a year is very large):
 
 * ``latest``  the winning (latest-arriving) reading of every station-day
   seen so far, rejected or not, so an older reading arriving afterwards
   can never resurrect a pair whose newer reading was rejected;
-* ``observations``  the curated table: accepted latest readings, cleaned.
-
-A merge touches only the partitions holding the batch's station-days.
-The merged partitions are first written to a staging folder named for
-the batch; only then are they published over the live partitions.  A
-merge stopped midway is restarted by publishing the complete staging
-copy again, so no partial result is ever kept.  "Latest arrival wins" is
-idempotent and order-free, so merging a batch twice changes nothing.
+* ``observations``  the curated table: accepted latest readings, cleaned;
+* ``quarantine``  the rejected latest readings with the rules they fail.
+
+A merge touches only the partitions holding the batch's station-days, and
+``Staging`` makes it safe to stop and to repeat at any point.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,20 +46,75 @@ def write_by_year(obs: DataFrame, path: str) -> None:
      .partitionBy("year").parquet(path))
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path if path.startswith("/") else None
+def _on_file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for ``path``, as Spark's writers resolve it, and the path there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    files, place = _on_file_system(spark, path)
+    return files.exists(place)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    files, place = _on_file_system(spark, path)
+    return [x.getPath().getName() for x in files.listStatus(place)] if files.exists(place) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    files, place = _on_file_system(spark, path)
+    files.delete(place, True)
+
+
+def replace_partitions(df: DataFrame, path: str, partitions: list[str], touched: DataFrame) -> None:
+    """Write ``df`` over its partitions of a table; ``touched`` partitions without rows become empty."""
+    spark = df.sparkSession
+    emptied = touched.join(df.select(*partitions).distinct(), partitions, "left_anti").collect()
+    (df.hint("rebalance", *partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+    empty = spark.createDataFrame([], df.drop(*partitions).schema)
+    for row in emptied:
+        folder = "/".join([path, *[f"{p}={row[p]}" for p in partitions]])
+        if path_exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
+
+
+class Staging:
+    """Complete copies of changed partitions, each published before the next is made.
+
+    A merge that stops while it publishes may leave the live table without some
+    partition.  Its copy is then still here, and the next merge publishes it
+    again before it reads the table.  A copy is removed once it is published;
+    one that an earlier run left behind is marked instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, publish: Callable[[DataFrame], None]):
+        self.spark, self.root, self.publish = spark, root, publish
+
+    def recover(self) -> None:
+        """Publish what a stopped merge has left."""
+        for name in list_folder(self.spark, self.root):
+            files = list_folder(self.spark, f"{self.root}/{name}")
+            if "_SUCCESS" in files and "_PUBLISHED" not in files:
+                self.publish(self.spark.read.parquet(f"{self.root}/{name}"))
+                system, marker = _on_file_system(self.spark, f"{self.root}/{name}/_PUBLISHED")
+                system.create(marker).close()
+
+    def write(self, df: DataFrame, partitions: list[str]) -> str:
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        df.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(path)
+        return path
+
+    def merge(self, df: DataFrame, partitions: list[str]) -> None:
+        """Stage ``df``, publish it and remove the copy."""
+        path = self.write(df, partitions)
+        staged = self.spark.read.schema(df.schema).parquet(path)
+        if not staged.isEmpty():
+            self.publish(staged)
+        remove_folder(self.spark, path)
 
 
 class ObservationStore:
@@ -70,89 +123,70 @@ class ObservationStore:
     def __init__(self, spark: SparkSession, root: str, stations: DataFrame,
                  partitions: tuple[str, ...] = ("year",)):
         self.spark = spark
-        self.PARTITIONS = tuple(partitions)
+        self.partitions = list(partitions)
         self.root = root.rstrip("/")
         self.stations = stations
         self.latest_path = f"{self.root}/latest"
         self.table_path = f"{self.root}/observations"
         self.quarantine_path = f"{self.root}/quarantine"
+        self.staging = Staging(spark, f"{self.root}/staging", self._publish)
 
-    def _read(self, path: str, schema) -> DataFrame:
+    def _read(self, path: str, schema: str) -> DataFrame:
+        """A stored table with its declared schema, also when it is empty or not there yet."""
+        schema += "".join(f", {p} int" for p in self.partitions)
         if path_exists(self.spark, path):
-            return self.spark.read.parquet(path)
-        fields = schema.fields
-        empty = self.spark.createDataFrame([], schema)
-        return empty.select(*[f.name for f in fields],
-                            *[F.lit(None).cast("int").alias(p) for p in self.PARTITIONS])
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
 
     def latest(self) -> DataFrame:
-        return self._read(self.latest_path, schemas.SNOW_READINGS)
+        return self._read(self.latest_path, _ddl(schemas.SNOW_READINGS))
+
+    def observations_by_partition(self) -> DataFrame:
+        """The curated table as stored, with the partition columns."""
+        return self._read(self.table_path, _ddl(schemas.OBSERVATIONS))
 
     def observations(self) -> DataFrame:
-        """The curated table as stored (without the partition columns)."""
-        return self._read(self.table_path, schemas.OBSERVATIONS).select(
-            *schemas.OBSERVATIONS.fieldNames())
-
-    def merge(self, batch: DataFrame, batch_id: str | int) -> None:
-        """Merge one batch of raw readings; safe to repeat and to restart."""
-        staging = f"{self.root}/staging/batch={batch_id}"
-        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
-            self._stage(batch, staging)
-        self._publish(staging, batch_id)
-
-    def _stage(self, batch: DataFrame, staging: str) -> None:
-        parts = list(self.PARTITIONS)
+        return self.observations_by_partition().select(*schemas.OBSERVATIONS.fieldNames())
+
+    def quarantine(self) -> DataFrame:
+        """The current winners that fail a rule; one row per station-day."""
+        return self._read(self.quarantine_path, _ddl(schemas.SNOW_READINGS) + ", failed_rules array<string>"
+                          ).drop(*self.partitions)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one batch of raw readings.
+
+        The latest arrival of a station-day wins in any order, so merging a
+        batch again, also after others, changes nothing.
+        """
+        self.staging.recover()
+        self.staging.merge(self.merged_partitions(batch), self.partitions)
+
+    def merged_partitions(self, batch: DataFrame) -> DataFrame:
+        """The winners of all partitions that ``batch`` touches, classified and cleaned."""
+        parts = self.partitions
         winners = latest_arrival(batch.select(*READING_COLUMNS)).withColumns(
             {"year": calendar_year(F.col("date")), "month": F.month("date").cast("int")}
         ).select(*READING_COLUMNS, *parts)
         touched = winners.select(*parts).distinct()
-        current = self.latest().join(F.broadcast(touched), parts, "left_semi") \
-            if path_exists(self.spark, self.latest_path) else None
-        combined = winners if current is None else current.select(
-            *READING_COLUMNS, *parts).unionByName(winners)
-        merged = latest_arrival(combined)
+        current = self.latest().join(F.broadcast(touched), parts, "left_semi")
+        merged = latest_arrival(current.select(*READING_COLUMNS, *parts).unionByName(winners))
         classified = classify_observations(merged.select(*READING_COLUMNS), self.stations)
-        keys = winners.select("station_id", "date").withColumn("__in_batch", F.lit(True))
-        staged = (merged.join(classified.select("station_id", "date", "failed_rules",
-                                                *[F.col(m).alias(f"__clean_{m}")
-                                                  for m in schemas.MEASURES]),
-                              ["station_id", "date"], "inner")
-                  .join(keys, ["station_id", "date"], "left"))
-        staged.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
-
-    def _publish(self, staging: str, batch_id: str | int) -> None:
-        parts = list(self.PARTITIONS)
-        staged = self.spark.read.parquet(staging)
-        (staged.select(*READING_COLUMNS, *parts).hint("rebalance", *parts)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.latest_path))
+        return merged.join(classified.select(
+            "station_id", "date", "failed_rules", *[F.col(m).alias(f"clean_{m}") for m in schemas.MEASURES]),
+            ["station_id", "date"])
+
+    def _publish(self, staged: DataFrame) -> None:
+        parts = self.partitions
+        touched = staged.select(*parts).distinct()
+        replace_partitions(staged.select(*READING_COLUMNS, *parts), self.latest_path, parts, touched)
         accepted = staged.filter(F.size("failed_rules") == 0).select(
-            "station_id", "date", *[F.col(f"__clean_{m}").alias(m) for m in schemas.MEASURES],
-            *parts)
-        # Every touched partition is rewritten, even one left with no accepted
-        # row, so a pair whose new reading was rejected disappears.
-        emptied = staged.select(*parts).distinct().join(accepted.select(*parts).distinct(),
-                                                        parts, "left_anti")
-        if emptied.limit(1).count() > 0:
-            self._clear_partitions(emptied)
-        (accepted.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.table_path))
-        rejected = staged.filter((F.size("failed_rules") > 0) & F.col("__in_batch").isNotNull())
-        (rejected.select(*READING_COLUMNS, "failed_rules")
-         .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}"))
-
-    def _clear_partitions(self, emptied: DataFrame) -> None:
-        """Replace partitions that lost all accepted rows with empty ones."""
-        schema = schemas.OBSERVATIONS
-        empty = self.spark.createDataFrame([], schema)
-        if not path_exists(self.spark, self.table_path):
-            return
-        for row in emptied.collect():
-            path = "/".join([self.table_path, *[f"{p}={row[p]}" for p in self.PARTITIONS]])
-            empty.write.mode("overwrite").parquet(path)
+            "station_id", "date", *[F.col(f"clean_{m}").alias(m) for m in schemas.MEASURES], *parts)
+        replace_partitions(accepted, self.table_path, parts, touched)
+        rejected = staged.filter(F.size("failed_rules") > 0)
+        replace_partitions(rejected.select(*READING_COLUMNS, "failed_rules", *parts),
+                           self.quarantine_path, parts, touched)
 
-    def quarantine(self) -> DataFrame:
-        if path_exists(self.spark, self.quarantine_path):
-            return self.spark.read.parquet(self.quarantine_path)
-        return self.spark.createDataFrame([], schemas.SNOW_READINGS).withColumn(
-            "failed_rules", F.array().cast("array<string>"))
+
+def _ddl(schema) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

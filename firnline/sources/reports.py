@@ -38,21 +38,18 @@ class ParsedReports(NamedTuple):
 
 def report_lines(reports: DataFrame) -> DataFrame:
     """Candidate data lines of every non-NULL body, with trimmed fields and parse results."""
+    # The generator splits and trims each line once; the filters read its finished columns.
+    trimmed = _TRIM.format("field")
     lines = reports.filter(F.col("body").isNotNull()).select(
         "report_id", "station_id", "station_name",
-        F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "line"))
-    f = [_TRIM.format(f"get(__fields, {i})") for i in range(5)]
-    parsed = lines.selectExpr(
-        "report_id", "station_id", "station_name",
-        "CAST(pos + 1 AS int) AS line_no", "line",
-        "split(line, ',', -1) AS __fields",
-    ).filter(
-        "NOT (startswith(line, '#') OR startswith(line, 'Date') "
-        f"OR {_TRIM.format('line')} = '')"
+        F.expr("inline(transform(split(body, '\n', -1), (line, i) -> struct("
+               "CAST(i + 1 AS int) AS line_no, line, "
+               f"transform(slice(split(line, ',', -1), 1, 5), field -> {trimmed}) AS fields)))"))
+    parsed = lines.filter(
+        "NOT (startswith(line, '#') OR startswith(line, 'Date')) AND fields[0] <> ''"
     ).selectExpr(
         "report_id", "station_id", "station_name", "line_no", "line",
-        *[f"nullif({expr}, '') AS __f{i}" for i, expr in enumerate(f)],
-    ).filter("__f0 IS NOT NULL")
+        *[f"nullif(get(fields, {i}), '') AS __f{i}" for i in range(5)])
     measures = schemas.MEASURES
     return parsed.selectExpr(
         "report_id", "line_no", "station_id", "station_name", "line",

@@ -9,8 +9,8 @@ kinds of sink are used:
   first-seen name of a station;
 * ``foreachBatch`` into an idempotent merge (``ObservationStore``,
   ``FlowStore``, ``BatchLanding``) where a reading replaces or deletes an
-  earlier result.  A batch replayed after a failure is merged again with
-  the same id, which changes nothing.
+  earlier result.  A batch replayed after a failure is merged again, which
+  changes nothing.
 
 No watermark drops late rows: telemetry may arrive years late and must
 still correct its own day.
@@ -26,7 +26,8 @@ from firnline import schemas
 from firnline.functions import calendar_year
 from firnline.plans import curate, flow as flow_plans, snow
 from firnline.sources.gauge_json import flatten_gauge_documents
-from firnline.sources.partitioned import ObservationStore, path_exists
+from firnline.sources.partitioned import (
+    ObservationStore, Staging, list_folder, path_exists, remove_folder, replace_partitions)
 from firnline.sources.reports import parse_station_reports
 from firnline.streaming.loaders import BatchLanding
 
@@ -54,7 +55,7 @@ def readings_stream_ingest(spark: SparkSession, feed_path: str, stations: DataFr
     """Keep the curated observation table current from the telemetry stream."""
     store = ObservationStore(spark, f"{root}/store", stations)
     feed = read_feed(spark, feed_path, schemas.SNOW_READINGS, files_per_batch)
-    writer = feed.writeStream.foreachBatch(lambda df, batch_id: store.merge(df, batch_id))
+    writer = feed.writeStream.foreachBatch(lambda df, _: store.merge(df))
     return _run(writer, f"{root}/checkpoint", available_now), store
 
 
@@ -69,24 +70,18 @@ class DailyTotals:
     def refresh(self, batch: DataFrame) -> None:
         """Recompute the totals of every year the batch touched, from the curated store."""
         touched = batch.select(calendar_year(F.col("date")).alias("year")).distinct()
-        if not path_exists(self.spark, self.store.table_path):
-            return
-        obs = (self.spark.read.parquet(self.store.table_path)
-               .join(F.broadcast(touched), "year", "left_semi")
+        obs = (self.store.observations_by_partition().join(F.broadcast(touched), "year", "left_semi")
                .select(*schemas.OBSERVATIONS.fieldNames()))
-        totals = snow.network_daily_swe_total(obs)
-        # Years whose last value was removed must be emptied as well.
-        emptied = touched.join(totals.select(F.col("yr").alias("year")).distinct(), "year",
-                               "left_anti").collect()
-        empty = self.spark.createDataFrame([], "date date, total_swe decimal(15,2), n_stations bigint")
-        for row in emptied:
-            if path_exists(self.spark, self.path):
-                empty.write.mode("overwrite").parquet(f"{self.path}/yr={row['year']}")
-        (totals.hint("rebalance", "yr").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("yr").parquet(self.path))
+        # Years whose last value was removed are emptied as well.
+        replace_partitions(snow.network_daily_swe_total(obs), self.path, ["yr"],
+                           touched.withColumnRenamed("year", "yr"))
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select("date", "yr", "total_swe", "n_stations")
+        columns = "date date, total_swe decimal(15,2), n_stations long, yr int"
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], columns).select("date", "yr", "total_swe", "n_stations")
+        return self.spark.read.schema(columns).parquet(self.path).select(
+            "date", "yr", "total_swe", "n_stations")
 
 
 def network_daily_total_stream(spark: SparkSession, feed_path: str, stations: DataFrame, root: str,
@@ -96,8 +91,8 @@ def network_daily_total_stream(spark: SparkSession, feed_path: str, stations: Da
     store = ObservationStore(spark, f"{root}/store", stations)
     totals = DailyTotals(spark, store, root)
 
-    def each(df: DataFrame, batch_id: int) -> None:
-        store.merge(df, batch_id)
+    def each(df: DataFrame, _: int) -> None:
+        store.merge(df)
         totals.refresh(df)
 
     feed = read_feed(spark, feed_path, schemas.SNOW_READINGS, files_per_batch)
@@ -114,34 +109,37 @@ class FlowStore:
     Both tables are partitioned by year; a batch rewrites only its years.
     """
 
+    FLOW = "site_no string, site_name string, date date, discharge_cfs decimal(18,4), yr int"
+    PEAKS = ("site_no string, site_name string, peak_date date, peak_discharge_cfs decimal(18,4), "
+             "n_values long, yr int")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.flow_path = f"{root}/streamflow"
         self.peaks_path = f"{root}/gauge_peaks"
-        self.root = root
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        staging = f"{self.root}/staging/batch={batch_id}"
-        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
-            kept = curate.curate_streamflow(batch).table.withColumn(
-                "yr", calendar_year(F.col("date")))
-            years = kept.select("yr").distinct()
-            if path_exists(self.spark, self.flow_path):
-                current = self.spark.read.parquet(self.flow_path).join(
-                    F.broadcast(years), "yr", "left_semi")
-                kept = kept.unionByName(current.select(*kept.columns))
-            merged = curate.curate_streamflow(kept.drop("yr")).table.withColumn(
-                "yr", calendar_year(F.col("date")))
-            merged.hint("rebalance", "yr").write.mode("overwrite").partitionBy("yr").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (staged.hint("rebalance", "yr").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("yr").parquet(self.flow_path))
-        peaks = flow_plans.gauge_annual_peak(staged.drop("yr"))
-        (peaks.hint("rebalance", "yr").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("yr").parquet(self.peaks_path))
+        self.staging = Staging(spark, f"{root}/staging", self._publish)
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        if path_exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one batch; days outside the study period leave the tables as they are."""
+        self.staging.recover()
+        new = curate.curate_streamflow(batch).table.withColumn("yr", calendar_year(F.col("date")))
+        current = self._read(self.flow_path, self.FLOW).join(
+            F.broadcast(new.select("yr").distinct()), "yr", "left_semi")
+        merged = curate.curate_streamflow(new.unionByName(current).drop("yr")).table
+        self.staging.merge(merged.withColumn("yr", calendar_year(F.col("date"))), ["yr"])
+
+    def _publish(self, staged: DataFrame) -> None:
+        touched = staged.select("yr").distinct()
+        replace_partitions(staged, self.flow_path, ["yr"], touched)
+        replace_partitions(flow_plans.gauge_annual_peak(staged.drop("yr")), self.peaks_path, ["yr"], touched)
 
     def peaks(self) -> DataFrame:
-        return self.spark.read.parquet(self.peaks_path).select(
+        return self._read(self.peaks_path, self.PEAKS).select(
             "site_no", "yr", "site_name", "peak_date", "peak_discharge_cfs", "n_values")
 
 
@@ -150,7 +148,7 @@ def gauge_peak_stream(spark: SparkSession, feed_path: str, root: str, available_
     """Keep each gauge's yearly peak current as gauge readings stream in."""
     store = FlowStore(spark, root)
     feed = read_feed(spark, feed_path, schemas.FLOW_READINGS, files_per_batch)
-    writer = feed.writeStream.foreachBatch(lambda df, batch_id: store.merge(df, batch_id))
+    writer = feed.writeStream.foreachBatch(lambda df, _: store.merge(df))
     return _run(writer, f"{root}/checkpoint", available_now), store
 
 
@@ -171,11 +169,12 @@ def station_latest_reading_stream(spark: SparkSession, feed_path: str, root: str
                                   ) -> tuple[StreamingQuery, str]:
     """Keep per station its most recent observation (state store, upserted by station)."""
     out = f"{root}/latest_by_station"
+    table = VersionedTable(spark, out)
     feed = read_feed(spark, feed_path, schemas.SNOW_READINGS, files_per_batch)
     cols = ["station_id", "reading_seq", "station_name", "date", *schemas.MEASURES, "received_at"]
     agg = latest_reading_per_station(feed).select(*cols)
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _upsert_by_key(spark, df, out, ["station_id"], batch_id))
+        lambda df, _: table.upsert(df, ["station_id"]))
     return _run(writer, f"{root}/checkpoint", available_now), out
 
 
@@ -190,35 +189,49 @@ def station_catalog_stream(spark: SparkSession, feed_path: str, root: str,
                            ) -> tuple[StreamingQuery, str]:
     """Keep the station dimension current, each station named as first seen."""
     out = f"{root}/stations"
+    table = VersionedTable(spark, out)
     feed = read_feed(spark, feed_path, schemas.SNOW_READINGS, files_per_batch)
     writer = first_seen_names(feed).writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _upsert_by_key(spark, df, out, ["station_id"], batch_id))
+        lambda df, _: table.upsert(df, ["station_id"]))
     return _run(writer, f"{root}/checkpoint", available_now), out
 
 
-def _upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                   batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` (versioned, restart-safe).
+class VersionedTable:
+    """A small table of which every change writes a complete new version.
 
-    Each batch writes a complete new version of the (small, per-station)
-    table, then a pointer file names it; readers follow the pointer.
+    The newest complete version counts, so a stop while one is written loses
+    nothing, and applying the same rows again gives an equal table.  Versions
+    that this object wrote are removed when two newer ones exist.
     """
-    version = f"{path}/v={batch_id}"
-    current = read_versioned(spark, path)
-    if current is not None:
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(int(batch_id),)], "v long").write.mode("overwrite").json(
-        f"{path}/_current")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.written: list[int] = []
+
+    def version(self) -> int | None:
+        """Number of the newest complete version."""
+        numbers = sorted((int(name[2:]) for name in list_folder(self.spark, self.path)
+                          if name.startswith("v=")), reverse=True)
+        return next((n for n in numbers if path_exists(self.spark, f"{self.path}/v={n}/_SUCCESS")), None)
+
+    def read(self) -> DataFrame | None:
+        newest = self.version()
+        return None if newest is None else self.spark.read.parquet(f"{self.path}/v={newest}")
+
+    def upsert(self, updates: DataFrame, keys: list[str]) -> None:
+        """Replace or add the rows with the keys of ``updates``."""
+        current = self.read()
+        if current is not None:
+            updates = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        number = 1 + (self.version() or 0)
+        updates.write.mode("overwrite").parquet(f"{self.path}/v={number}")
+        self.written.append(number)
+        if len(self.written) > 2:
+            remove_folder(self.spark, f"{self.path}/v={self.written.pop(0)}")
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, f"{path}/_current"):
-        return None
-    v = spark.read.json(f"{path}/_current").first()["v"]
-    return spark.read.parquet(f"{path}/v={v}")
+    return VersionedTable(spark, path).read()
 
 
 # Payload landing --------------------------------------------------------------

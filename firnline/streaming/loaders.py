@@ -55,6 +55,6 @@ class BatchLanding:
             return None
         committed = done.select(F.col("batch").cast("string").alias("__b")).distinct()
         rows = self.spark.read.parquet(path)
-        return (rows.join(F.broadcast(committed), F.col("batch").cast("string") == F.col("__b"),
+        return (rows.join(committed, F.col("batch").cast("string") == F.col("__b"),
                           "left_semi")
                 .drop("batch"))

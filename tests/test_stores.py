@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, same_rows
-from rows import readings, stations
+from rows import flow, readings, stations
 
 from firnline import schemas
 from firnline.plans import curate
@@ -18,14 +18,14 @@ from firnline.streaming import jobs as stream_jobs
 
 
 def test_csv_round_trip_with_quoted_names(spark, workdir):
-    cat = stations(spark, [(1, 'Comma, "Quoted" Peak', None, None), (2, "Plain", None, None)])
+    cat = stations(spark, [(1, 'Comma, "Quoted" Peak ', None, None), (2, "Plain", None, None)])
     feed = readings(spark, [(1, 1, "x", "2001-04-01", 7.5, None, 1, -3.25, None),
                             (2, 2, "y", "2001-04-02", 0, 0, 0, 0, None)])
     obs = curate.curate_observations(feed, cat).table
     path = os.path.join(workdir, "csv")
     csv_files.write_observation_csv(csv_files.observation_csv_rows(obs, cat), path)
     text = {r.station_id: r for r in csv_files.read_csv_text(spark, path).collect()}
-    assert text["1"].station_name == 'Comma, "Quoted" Peak'
+    assert text["1"].station_name == 'Comma, "Quoted" Peak '
     assert (text["1"].swe_in, text["1"].precip_in, text["1"].temp_avg_f) == ("7.50", None, "-3.25")
     loaded = csv_files.load_observation_csv(spark, path)
     expected = obs.join(cat.select("station_id", "station_name"), "station_id").select(
@@ -69,9 +69,9 @@ def _batches(spark, folder):
 def test_upsert_in_batches_equals_batch_curation(spark, workdir):
     raw, parts = _batches(spark, data_dir("sf0.001"))
     store = partitioned.ObservationStore(spark, workdir, raw.snow_stations)
-    # The newest batch first, then the older ones, then one again: order and repeats don't matter.
-    for i, part in enumerate([parts[2], parts[0], parts[1], parts[0]]):
-        store.merge(part, batch_id=i)
+    # The newest batch first, then the older ones, then two again: order and repeats don't matter.
+    for i in (2, 0, 1, 0, 2):
+        store.merge(parts[i])
     expected = curate.curate_observations(raw.snow_readings, raw.snow_stations).table
     ok, msg = same_rows([tuple(r) for r in store.observations().collect()],
                         [tuple(r) for r in expected.collect()])
@@ -81,17 +81,47 @@ def test_upsert_in_batches_equals_batch_curation(spark, workdir):
 def test_interrupted_merge_restarts_from_staging(spark, workdir):
     raw, parts = _batches(spark, data_dir("sf0.001"))
     store = partitioned.ObservationStore(spark, workdir, raw.snow_stations)
-    store.merge(parts[0], batch_id=0)
-    # Simulate a stop after staging batch 1 but before publishing it.
-    store._stage(parts[1], f"{store.root}/staging/batch=1")
-    store.merge(parts[1], batch_id=1)
-    store.merge(parts[2], batch_id=2)
+    store.merge(parts[0])
+    # Stop after staging the next batch, before it is published.
+    store.staging.write(store.merged_partitions(parts[1]), store.partitions)
+    store.merge(parts[2])
     expected = curate.curate_observations(raw.snow_readings, raw.snow_stations).table
     ok, msg = same_rows([tuple(r) for r in store.observations().collect()],
                         [tuple(r) for r in expected.collect()])
     assert ok, msg
 
 
+def test_quarantine_follows_the_current_winners(spark, workdir):
+    cat = stations(spark, [(1, "Pine Top", None, None)])
+    day = (1, "x", "2001-04-01")
+    store = partitioned.ObservationStore(spark, workdir, cat)
+    store.merge(readings(spark, [(1, *day, -1, None, None, None, "2001-04-02 00:00:00")]))
+    assert store.observations().count() == 0 and store.quarantine().count() == 1
+    store.merge(readings(spark, [(2, *day, -2, None, None, None, "2001-04-01 00:00:00")]))
+    assert [r.reading_seq for r in store.quarantine().collect()] == [1]
+    store.merge(readings(spark, [(3, *day, 2, None, None, None, "2001-04-03 00:00:00")]))
+    assert store.quarantine().count() == 0 and store.observations().count() == 1
+    assert os.listdir(os.path.join(workdir, "staging")) == []
+
+
+def test_gauge_peaks_survive_a_batch_outside_the_period(spark, workdir):
+    store = stream_jobs.FlowStore(spark, workdir)
+    outside = flow(spark, [("01", "A", "2025-12-01", 5)])
+    store.merge(outside)
+    assert store.peaks().count() == 0
+    store.merge(flow(spark, [("01", "A", "2001-05-01", 7), ("01", "A", "2001-05-02", 9)]))
+    store.merge(outside)
+    assert [(r.yr, float(r.peak_discharge_cfs)) for r in store.peaks().collect()] == [(2001, 9.0)]
+
+
+def test_a_replayed_update_keeps_the_versioned_table(spark, workdir):
+    table = stream_jobs.VersionedTable(spark, os.path.join(workdir, "t"))
+    rows = spark.range(20_000).selectExpr("id AS station_id", "'a' AS station_name")
+    for _ in range(4):
+        table.upsert(rows, ["station_id"])
+    assert table.read().count() == 20_000
+
+
 def test_incremental_report_load_skips_loaded_reports(spark, workdir):
     raw = RawTables(spark, data_dir("sf0.01"))
     landing = stream_jobs.report_landing(spark, workdir)
