@@ -57,7 +57,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int = 1 << 12) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1 << 10) -> Iterator[pa.RecordBatch]:
     """The batches in parts of at most so many rows, which bounds a task's working memory."""
     for batch in batches:
         for low in range(0, batch.num_rows, rows):
