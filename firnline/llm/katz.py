@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from firnline.llm.tables import held_out, read_table, stored
 from firnline.llm.text_arrays import slices, text_bytes, word_hashes
 
+#: Low bits of a packed term that number the row in its slice.
 ROW_BITS = 12
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x6A09E667F3BCC909) >> np.uint64(ROW_BITS)
@@ -140,7 +141,7 @@ def _messages(vocabulary: Vocabulary, parts: int):
     """For each batch and partition: distinct terms, and in which texts they stand how often."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in (batch.column(0) for batch in slices(batches, 1 << ROW_BITS)):
+        for column in (batch.column(0) for batch in slices(batches)):
             words, rows = _words(column)
             keys = np.array([xxhash.xxh3_64_intdigest(text or "") for text in column.to_pylist()], np.uint64)
             for first, terms in ((0, words), (parts, vocabulary.pairs(words, rows))):
