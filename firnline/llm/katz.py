@@ -35,7 +35,7 @@ ROW_BITS = 12
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x6A09E667F3BCC909) >> np.uint64(ROW_BITS)
 #: Terms of documents that one partition of the tables answers on average.
-PART_TERMS = 12_000_000
+PART_TERMS = 6_000_000
 #: Counts above this are not discounted.
 RELIABLE = 5
 BITS = 15
@@ -171,11 +171,13 @@ def _messages(vocabulary: Vocabulary, parts: int):
 
 def _answer(messages: pa.Table, values: pa.Table) -> pa.Table:
     """Per text the sums of the values of its terms."""
+    values = values.select(["term", "known", "base", "gain"])
     order = np.argsort(values["term"].to_numpy())
     terms = values["term"].to_numpy()[order].view(np.uint64)
     columns = [values[name].to_numpy()[order] for name in ("known", "base", "gain")]
     texts, sums = [], [[], [], []]
-    for row in (r for i in range(messages.num_rows) for r in messages.slice(i, 1).to_pylist()):
+    for i in range(messages.num_rows):
+        row = {name: messages[name][i].as_buffer() for name in messages.column_names if name != "part"}
         asked, keys = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["texts"], np.int64)
         texts.append(keys)
         at = np.minimum(np.searchsorted(terms, asked), max(0, len(terms) - 1))
