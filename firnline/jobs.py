@@ -54,6 +54,16 @@ def curate_streamflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(RawTables(spark, data_dir))
 
 
+def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return quality.observation_quarantine(t.snow_readings, t.snow_stations)
+
+
+def streamflow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    backfill = spark.read.parquet(f"{data_dir}/flow_backfill.parquet")
+    return quality.streamflow_quarantine(RawTables(spark, data_dir).flow_readings, backfill)
+
+
 def oni_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return _oni(RawTables(spark, data_dir))
 

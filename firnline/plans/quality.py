@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firnline import schemas
 from firnline.functions import calendar_year, days_in_year, epoch_day, is_month_day
 from firnline.operators.ranking import latest_arrival
+from firnline.plans import curate
 from firnline.plans.curate import SENSOR_MISSING, TEMP_RANGE, station_dimension
 
 
@@ -48,6 +49,24 @@ def observation_range_violations(readings: DataFrame, strict: bool = False) -> D
     return violations
 
 
+def observation_quarantine(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The latest reading of each station-day that curation rejects, as sent, with all rules it breaks."""
+    fields = schemas.SNOW_READINGS.fieldNames()
+    latest = latest_arrival(readings.select(*fields)).withColumn("sent", F.struct(*fields))
+    known = stations.select("station_id").distinct().withColumn("known", F.lit(True))
+    checked = curate.clean_measures(latest).join(known, "station_id", "left")
+    rules = curate.observation_rules(checked, F.coalesce("known", F.lit(False)))
+    return checked.withColumn("failed_rules", rules).filter(F.size("failed_rules") > 0).select(
+        "sent.*", "failed_rules")
+
+
+def streamflow_quarantine(flow: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Gauge rows of both feeds that curation rejects, each as often as it was sent."""
+    fields = schemas.FLOW_READINGS.fieldNames()
+    rejects = curate.curate_streamflow(flow.select(*fields).unionByName(backfill.select(*fields))).rejects
+    return rejects.select(*fields, F.col("failed_rules")[0].alias("failed_rule"))
+
+
 def assert_no_violations(violations: DataFrame, what: str) -> None:
     """Strict mode: fail when the violation report has any row."""
     if violations.limit(1).count() > 0:

@@ -2,6 +2,7 @@ from decimal import Decimal as D
 
 from rows import d, flow, readings, stations
 
+import rows
 from firnline.plans import curate
 from firnline import schemas
 
@@ -106,3 +107,19 @@ def test_index_type_rejects(spark):
     assert got == [("oni_seasons", "anom", "x", "DJF,1990,1000,x"),
                    ("oni_seasons", "total", "1000", "DJF,1990,1000,x"),
                    ("pdo_wide", "year", "19x0", ",".join(["19x0"] + ["1.0"] * 12))]
+
+
+def test_quarantine_reports_keep_rows_as_sent(spark):
+    from firnline.plans import quality
+
+    day = (1, "x", "2001-04-01")
+    feed = rows.readings(spark, [(1, *day, -1, -99.9, None, 200, "2001-04-03 00:00:00"),
+                                 (2, *day, 5, None, None, None, "2001-04-02 00:00:00"),
+                                 (3, 9, "y", "2001-04-01", 1, 1, 1, 1, None)])
+    got = quality.observation_quarantine(feed, rows.stations(spark, [(1, "A", None, None)])).collect()
+    assert {r.reading_seq: r.failed_rules for r in got} == {1: ["swe_negative"], 3: ["unknown_station"]}
+    assert {float(r.temp_avg_f) for r in got} == {200, 1}
+    sent = rows.flow(spark, [("01", "A", "2001-05-01", -5), ("01", "A", "2001-05-01", -999999),
+                             ("01", "A", "1970-05-01", -5)])
+    again = quality.streamflow_quarantine(sent, sent).collect()
+    assert [(float(r.discharge_cfs), r.failed_rule) for r in again] == [(-5, "discharge_negative")] * 2
