@@ -9,11 +9,11 @@ unigram probability, with a weight that makes the sum exactly one:
     P(w | h) = d(c(h, w)) * c(h, w) / c(h)          if c(h, w) > 0
                backoff(h) * P(w)                    otherwise
 
-Word and pair counts grow with the corpus and stay in stored tables.  Only what
-the vocabulary bounds, one number for each word and each history, goes to every
-task.  A task scores its documents as if no pair had been seen.  It then sends
-their distinct terms to the partitions of the tables, and each partition sends
-back, for every document, the sum of what its terms change.
+Word and pair counts grow with the corpus and stay in stored tables.  What a
+parameter bounds goes to every task: the vocabulary, each history's back-off
+weight, and the most frequent of the other words and pairs.  A task scores its
+documents with these and lists the terms that it did not find.  The lists are
+joined to the rest of the tables, at most one row for each word and pair of a text.
 """
 
 from __future__ import annotations
@@ -23,19 +23,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.llm.tables import held_out, read_table, stored
 from firnline.llm.text_arrays import slices, text_bytes, word_hashes
 
-#: Low bits of a packed term that number the row in its slice.
-ROW_BITS = 12
+#: Bits dropped from word hashes, so that a word and a pair are never the same term.
+SPARE_BITS = 12
 #: Stands for the end of a text among the word hashes.
-END = np.uint64(0x6A09E667F3BCC909) >> np.uint64(ROW_BITS)
-#: Terms of documents that one partition of the tables answers on average.
-PART_TERMS = 6_000_000
+END = np.uint64(0x6A09E667F3BCC909) >> np.uint64(SPARE_BITS)
+#: Most words, and most pairs, whose values every task holds (16 bytes each).
+AT_HAND = 1 << 20
 #: Counts above this are not discounted.
 RELIABLE = 5
 BITS = 15
@@ -45,7 +44,7 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """52-bit word hashes of all rows, each row closed by END, and the row of each."""
     words, rows = word_hashes(*text_bytes(column))
     lengths = np.diff(rows) + 1
-    return (np.insert(words >> np.uint64(ROW_BITS), rows[1:], END),
+    return (np.insert(words >> np.uint64(SPARE_BITS), rows[1:], END),
             np.repeat(np.arange(len(lengths)), lengths))
 
 
@@ -53,13 +52,14 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Vocabulary:
     """Numbers of the frequent words: their place in sorted order plus 2.
 
-    0 is the start of a text and 1 any other word.  ``log_p`` and ``log_backoff``
-    are by number.
+    0 is the start of a text and 1 any other word.  ``log_p``, ``log_backoff`` and
+    ``log_count`` (of one more than the count) are by number.
     """
 
     words: np.ndarray
     log_p: np.ndarray
     log_backoff: np.ndarray
+    log_count: np.ndarray
 
     def pairs(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """For each word the number of its history << BITS | its own number."""
@@ -106,9 +106,10 @@ def good_turing(count_of_counts: dict[int, int]) -> list[float]:
 
 
 def _pair_probabilities(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """log10 P(word | history) of all seen ``pairs`` (term, n), and each history's back-off weight.
+    """What having been seen adds to the log10 probability of each of ``pairs`` (term, n).
 
-    ``words`` (word, p) has the unigram probabilities.
+    ``words`` (word, p) has the unigram probabilities.  Returns (term, n, gain)
+    and each history's back-off weight.
     """
     sizes = dict(pairs.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect())
     factors = F.array(*map(F.lit, good_turing(sizes)))
@@ -128,68 +129,43 @@ def _pair_probabilities(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame,
         ).alias("backoff")), "histories")
     chance = F.when(F.col("full"), F.col("n")).otherwise(F.col("kept")) / F.col("total")
     seen = seen.join(F.broadcast(sums), "history").select(
-        "term", (F.log10(chance) - F.log10("backoff") - F.log10("p")).alias("gain"))
+        "term", "n", (F.log10(chance) - F.log10("backoff") - F.log10("p")).alias("gain"))
     return seen, sums.select("history", "backoff")
 
 
-def _part(term: Column | np.ndarray, parts: int) -> Column | np.ndarray:
-    """The partition that answers for a term."""
-    return term % 1_000_003 % parts
-
-
-def _messages(vocabulary: Vocabulary, parts: int):
-    """For each batch and partition: distinct terms, and in which texts they stand how often."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in (batch.column(0) for batch in slices(batches)):
-            words, rows = _words(column)
-            keys = np.array([xxhash.xxh3_64_intdigest(text or "") for text in column.to_pylist()], np.uint64)
-            for first, terms in ((0, words), (parts, vocabulary.pairs(words, rows))):
-                places = np.sort(terms << np.uint64(ROW_BITS) | rows.astype(np.uint64))
-                start = _runs(places)
-                times = np.diff(np.append(start, len(places))).astype(np.uint32)
-                terms = places[start] >> np.uint64(ROW_BITS)
-                owners = (places[start] & np.uint64((1 << ROW_BITS) - 1)).astype(np.uint16)
-                part = _part(terms.view(np.int64), parts)
-                order = np.argsort(part.astype(np.uint16 if parts < 65536 else np.int64), kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                found = []
-                for p in range(parts):
-                    inside = order[edges[p]:edges[p + 1]]
-                    if len(inside):
-                        begin = _runs(terms[inside])
-                        used, owner = np.unique(owners[inside], return_inverse=True)
-                        found.append((first + p, terms[inside][begin].tobytes(),
-                                      np.diff(np.append(begin, len(inside))).astype(np.uint16).tobytes(),
-                                      keys[used].tobytes(), owner.astype(np.uint16).tobytes(),
-                                      times[inside].tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)],
-                                                 ["part", "terms", "holders", "texts", "owners", "times"])
-
-    return send
-
-
-def _answer(messages: pa.Table, values: pa.Table) -> pa.Table:
-    """Per text the sums of the values of its terms."""
-    values = values.select(["term", "known", "base", "gain"])
-    order = np.argsort(values["term"].to_numpy())
-    terms = values["term"].to_numpy()[order].view(np.uint64)
-    columns = [values[name].to_numpy()[order] for name in ("known", "base", "gain")]
-    texts, sums = [], [[], [], []]
-    for i in range(messages.num_rows):
-        row = {name: messages[name][i].as_buffer() for name in messages.column_names if name != "part"}
-        asked, keys = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["texts"], np.int64)
-        texts.append(keys)
-        at = np.minimum(np.searchsorted(terms, asked), max(0, len(terms) - 1))
-        found = terms[at] == asked if len(terms) else np.zeros(len(asked), bool)
-        holders = np.frombuffer(row["holders"], np.uint16)
-        owners, times = np.frombuffer(row["owners"], np.uint16), np.frombuffer(row["times"], np.uint32)
-        for column, total in zip(columns, sums):
-            value = np.where(found, column[at], 0) if len(terms) else np.zeros(len(asked))
-            total.append(np.bincount(owners, np.repeat(value, holders) * times, len(keys)))
-    empty = [np.zeros(0)]
-    return pa.table([np.concatenate(texts or [np.zeros(0, np.int64)]),
-                     *(np.concatenate(s or empty) for s in sums)], ["text_key", "known", "base", "gain"])
+@dataclass
+class Values:
+    """Values of the most frequent terms, by term in sorted order."""
+
+    terms: np.ndarray
+    values: np.ndarray
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``terms`` are here, and their values (0 for the others)."""
+        if not len(self.terms):
+            return np.zeros(len(terms), bool), np.zeros(len(terms))
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        found = self.terms[at] == terms
+        return found, np.where(found, self.values[at], 0)
+
+
+def _split_frequent(table: DataFrame, most: int) -> tuple[Values, DataFrame]:
+    """At most ``most`` frequent terms of ``table`` (term, n, value), and the table of the others.
+
+    The border is a count that no term of the first part falls below.  It is read
+    from a histogram with sixteen steps to each doubling of the count.
+    """
+    step = F.floor(F.log2("n") * 16)
+    least, room = None, most
+    for row in table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.step
+    if least is None:
+        return Values(np.zeros(0, np.int64), np.zeros(0)), table
+    found = table.filter(step >= least).select("term", "value").toArrow().sort_by("term")
+    return Values(found["term"].to_numpy(), found["value"].to_numpy()), table.filter(step < least)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 30_000) -> DataFrame:
@@ -209,58 +185,62 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 30_
     sizes = np.array([0, rest + 1, *(n + 1 for n in known.values())], float)
     chances = sizes / sizes.sum()
     vocabulary = Vocabulary(np.array([*known], np.uint64), np.log10(np.maximum(chances, 1e-300)),
-                            np.zeros(1 << BITS))
+                            np.zeros(1 << BITS), np.log10(np.maximum(sizes, 1)))
     spark = docs.sparkSession
-    words = spark.createDataFrame([(i, float(p)) for i, p in enumerate(chances) if i], "word long, p double")
-    pairs = stored(_count(training, vocabulary.pairs), "pair_counts")
-    gains, histories = _pair_probabilities(pairs, words)
+    chance = spark.createDataFrame([(i, float(p)) for i, p in enumerate(chances) if i], "word long, p double")
+    gains, histories = _pair_probabilities(stored(_count(training, vocabulary.pairs), "pair_counts"), chance)
     for history, backoff in histories.collect():
         vocabulary.log_backoff[history] = np.log10(backoff)
 
-    base, other = np.log10(total + distinct + 1), np.log10(rest + distinct - len(known) + 1)
+    in_vocabulary = F.broadcast(spark.createDataFrame([(w,) for w in known], "term long"))
+    words, other_words = _split_frequent(
+        counts.join(in_vocabulary, "term", "left_anti").withColumn("value", F.log10(F.col("n") + 1)), AT_HAND)
+    pairs, other_pairs = _split_frequent(gains.withColumnRenamed("gain", "value"), AT_HAND)
+    base, other = np.log10(total + distinct + 1), np.log10(max(1, rest + distinct - len(known) + 1))
+    trained = total > 0
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found, rows = _words(batch.column(0))
             pair = vocabulary.pairs(found, rows).astype(np.int64)
-            word = pair & ((1 << BITS) - 1)
-            logs = vocabulary.log_p[word] + vocabulary.log_backoff[pair >> BITS] - other * (word == 1)
-            keys = [xxhash.xxh3_64_intdigest(text or "") for text in batch.column(0).to_pylist()]
-            n = np.bincount(rows, minlength=batch.num_rows)
+            number = pair & ((1 << BITS) - 1)
+            rare = number == 1
+            at_hand, count = words.find(found.view(np.int64))
+            count = np.where(rare, count, vocabulary.log_count[number])
+            seen, gain = pairs.find(pair)
+            logs = (vocabulary.log_p[number] + vocabulary.log_backoff[pair >> BITS] + gain
+                    + np.where(rare, count - other, 0))
+            missing = np.concatenate([~found[rare & ~at_hand].view(np.int64), pair[~seen]])
+            owner = np.concatenate([rows[rare & ~at_hand], rows[~seen]])
+            n = batch.num_rows
+            ends = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(n),
-                 pa.array(np.bincount(rows, logs, batch.num_rows))],
-                [*batch.schema.names[1:], "text_key", "n_tokens", "unseen_score"])
+                [*batch.columns[1:], pa.array(np.bincount(rows, minlength=n)),
+                 pa.array(np.bincount(rows, trained & (at_hand | ~rare), n).astype(np.int64)),
+                 pa.array(np.bincount(rows, count - base, n)), pa.array(np.bincount(rows, logs, n)),
+                 pa.ListArray.from_arrays(ends, missing[np.argsort(owner, kind="stable")])],
+                [*batch.schema.names[1:], "n_tokens", "n_known", "base_score", "score", "missing"])
 
     columns = [c for c in docs.columns if c != "text"]
     kept = docs.select("text", *columns)
-    schema = ", ".join(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in columns)
+    schema = "".join(f"`{c}` {kept.schema[c].dataType.simpleString()}, " for c in columns)
     described = stored(kept.mapInArrow(
-        describe, f"{schema}, text_key long, n_tokens long, unseen_score double"), "text_lengths")
-    copies = described.groupBy("text_key").agg(F.count("*").alias("copies"))
-    tokens = described.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    parts = 1 + tokens // PART_TERMS
-
-    frequent_words = F.broadcast(spark.createDataFrame([(w, True) for w in known], "term long, frequent boolean"))
-    count = F.log10(F.col("n") + 1)
-    values = counts.join(frequent_words, "term", "left").select(
-        _part(F.col("term"), parts).alias("part"), "term", F.lit(1.0).alias("known"), count.alias("base"),
-        F.when(F.col("frequent"), 0.0).otherwise(count).alias("gain"))
-    values = values.unionByName(gains.select(
-        (_part(F.col("term"), parts) + parts).alias("part"), "term", F.lit(0.0).alias("known"),
-        F.lit(0.0).alias("base"), "gain"))
-    messages = docs.select("text").mapInArrow(
-        _messages(vocabulary, parts),
-        "part long, terms binary, holders binary, texts binary, owners binary, times binary")
-    sums = stored(messages.groupBy("part").cogroup(values.groupBy("part")).applyInArrow(
-        _answer, "text_key long, known double, base double, gain double")
-        .groupBy("text_key").agg(*[F.sum(c).alias(c) for c in ("known", "base", "gain")])
-        .join(copies, "text_key"), "text_sums")
-    return described.join(sums, "text_key").select(
-        *columns, "n_tokens", F.round(F.col("known") / F.col("copies")).cast("long").alias("n_known"),
+        describe, schema + "n_tokens long, n_known long, base_score double, score double, missing array<long>")
+        .withColumn("text_row", F.monotonically_increasing_id()), "text_scores")
+
+    # Words stand in the lists as negative numbers, pairs as positive ones.
+    table = other_words.select(F.bitwise_not("term").alias("term"), "value").unionByName(
+        other_pairs.select("term", "value"))
+    is_word = F.col("term") < 0
+    sums = (described.select("text_row", F.explode("missing").alias("term")).join(table, "term")
+            .groupBy("text_row").agg(F.count_if(is_word).alias("words"),
+                                     F.sum(F.when(is_word, F.col("value")).otherwise(0.0)).alias("counts"),
+                                     F.sum("value").alias("gain")))
+    return described.join(sums, "text_row", "left").select(
+        *columns, "n_tokens", (F.col("n_known") + F.coalesce("words", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("copies") - F.col("n_tokens") * F.lit(float(base))).alias("base_score"),
-        (F.col("unseen_score") + F.col("gain") / F.col("copies")).alias("score"))
+        (F.col("base_score") + F.coalesce("counts", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Corpus jobs on small made-up documents, against plain Python versions."""
 
+import math
 import os
 import random
 import re
@@ -33,6 +34,11 @@ def table(spark, texts, lang=None, source=None):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def plain_words(text):
+    lower = re.sub("[A-Z]+", lambda found: found[0].lower(), text or "")
+    return re.findall(r"[^\x20\x09-\x0D]+", lower)
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Invented words: near copies, exact copies, empty and long texts, odd white space."""
@@ -176,6 +182,24 @@ def test_katz_probabilities_sum_to_one(spark, texts):
         assert sum(backoff * p * gains.get((h, w), 1) for w, p in words.items()) == pytest.approx(1)
 
 
+def test_katz_scores_do_not_depend_on_what_tasks_hold(spark, texts, monkeypatch):
+    docs = table(spark, texts)
+    training = docs.filter("doc_id % 3 > 0")
+    learned = [w for i, t in enumerate(texts) if i % 3 for w in [*plain_words(t), None]]
+    counts = Counter(learned)
+    scores = []
+    for at_hand in (0, 40, 1 << 20):
+        monkeypatch.setattr(katz, "AT_HAND", at_hand)
+        got = {r.doc_id: r for r in score_texts(docs, training, vocabulary_size=20).collect()}
+        for i, text in enumerate(texts):
+            words = [*plain_words(text), None]
+            assert (got[i].n_known, got[i].train_tokens) == (sum(w in counts for w in words), len(learned))
+            assert got[i].base_score == pytest.approx(
+                sum(math.log10((counts[w] + 1) / (len(learned) + len(counts) + 1)) for w in words))
+        scores.append([got[i].score for i in range(len(texts))])
+    assert scores[0] == pytest.approx(scores[1]) and scores[0] == pytest.approx(scores[2])
+
+
 @pytest.mark.parametrize("job", [
     exact_duplicates, without_duplicates, near_duplicates, pack_documents, token_file_index, mix_sources,
     find_licenses, lambda docs: score_texts(docs.select("doc_id", "text"), docs)])
