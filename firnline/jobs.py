@@ -204,6 +204,10 @@ def summer_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.summer_flow_forecast(_obs(t), _flow(t), _indices(t))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow.forecast_skill(summer_flow_forecast(spark, data_dir))
+
+
 # Data quality and coverage ----------------------------------------------------
 
 def readings_dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:

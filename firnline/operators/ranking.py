@@ -10,12 +10,16 @@ station resending its record) is reduced before it crosses the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions.dates import epoch_day
 
+#: More than the days between any two dates.
+DAY_SPAN = 10**7
+
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each ``keys`` group under ``order``.
@@ -39,22 +43,28 @@ def peak_per_group(df: DataFrame, keys: Sequence[str], value: str, date: str = "
                    date_alias: str | None = None) -> DataFrame:
     """Largest non-NULL ``value`` per group with its date, the earliest date on ties.
 
-    One aggregation (partial on the map side, then final after one shuffle)
-    returns ``keys``, ``value``, the winning ``date`` (renamed ``date_alias``
-    if given), the ``carry`` columns of the winning row and, with
-    ``count_alias``, the number of non-NULL values.  Rows with a NULL value
-    never win and groups with none are absent.  Within a group the dates must
-    be distinct for the carried columns to be determined.
+    Returns ``keys``, ``value``, the winning ``date`` (renamed ``date_alias`` if
+    given), the ``carry`` columns of the winning row and, with ``count_alias``,
+    the number of non-NULL values.  Rows with a NULL value never win and groups
+    with none are absent.  Within a group the dates must be distinct for the
+    carried columns to be determined.
+
+    ``value`` is a decimal.  It is packed with the day into one number, whose
+    maximum a hash aggregation finds without sorting the rows.  Carried columns
+    are chosen afterwards, among one row for each of their values.
     """
+    unit = F.lit(DAY_SPAN * Decimal(10) ** df.schema[value].dataType.scale)
     present = df.filter(F.col(value).isNotNull())
-    order = F.struct(F.col(value), F.negative(epoch_day(F.col(date))))
-    winner = F.max_by(F.struct(*[F.col(c) for c in (date, *carry)]), order)
-    aggs = [F.max(value).alias(value), winner.alias("__win")]
-    if count_alias:
-        aggs.append(F.count(F.lit(1)).alias(count_alias))
-    out = present.groupBy(*keys).agg(*aggs)
-    cols = [*keys, value, F.col(f"__win.{date}").alias(date_alias or date)]
-    cols += [F.col(f"__win.{c}").alias(c) for c in carry]
+    best = present.groupBy(*keys, *carry).agg(
+        F.max(value).alias(value), F.max(F.col(value) * unit - epoch_day(F.col(date))).alias("__place"),
+        F.count(F.lit(1)).alias("__n"))
+    if carry:
+        best = best.groupBy(*keys).agg(
+            F.max_by(F.struct(*carry), "__place").alias("__carried"), F.max(value).alias(value),
+            F.max("__place").alias("__place"), F.sum("__n").alias("__n"))
+    day = (F.col(value) * unit - F.col("__place")).cast("int")
+    cols = [*keys, value, F.date_from_unix_date(day).alias(date_alias or date)]
+    cols += [F.col(f"__carried.{c}").alias(c) for c in carry]
     if count_alias:
-        cols.append(count_alias)
-    return out.select(*cols)
+        cols.append(F.col("__n").alias(count_alias))
+    return best.select(*cols)

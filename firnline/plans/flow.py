@@ -7,7 +7,7 @@ per-gauge tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions import as_double_mean, calendar_year, is_summer
@@ -102,40 +102,60 @@ FORECAST_PREDICTORS = ("swe_in", "w_oni", "w_pdo")
 
 
 def summer_flow_forecast(obs: DataFrame, flow: DataFrame, indices: DataFrame) -> DataFrame:
-    """Leave-one-year-out forecast of each gauge's mean summer discharge.
-
-    Predictors are known by April 1: the network April 1 mean SWE and the
-    winter (January-February) means of ONI and PDO.  For every gauge-year
-    with all predictors, the linear fit is re-solved from the gauge's moment
-    sums with that year's own row removed, so each forecast is made without
-    the year it predicts; comparing it with the observed mean measures
-    held-out skill.  A gauge-year whose summer values are all missing gets
-    a forecast from all of the gauge's observed years.
+    """Forecast of each gauge's mean summer discharge from what is known by April 1.
+
+    Predictors are the network April 1 mean SWE and the winter (January-February)
+    means of ONI and PDO.  A gauge gets a row for each year with all of them from
+    its first summer on, also for coming summers.  The linear fit is solved from
+    the gauge's earlier years alone.  Where it has no unique solution, a line on SWE
+    takes its place, and then the mean of the earlier summers; a gauge's first year
+    has no forecast.  ``n_train`` counts the years that the fit has learned from.
     """
     xs = list(FORECAST_PREDICTORS)
     predictors = (april1_annual_mean(obs)
                   .join(winter_means(indices, "oni", "w_oni"), "year")
                   .join(winter_means(indices, "pdo", "w_pdo"), "year")
-                  .filter(F.col("swe_in").isNotNull() & F.col("w_oni").isNotNull()
-                          & F.col("w_pdo").isNotNull()))
+                  .dropna(subset=xs))
     summer = summer_rows(flow).groupBy("site_no", "year").agg(
         as_double_mean("discharge_cfs").alias("y"))
-    rows = summer.join(F.broadcast(predictors), "year", "inner")
-    terms = moment_terms(xs, "y")
-    names = moment_names(xs, "y")
-    observed = rows.filter(F.col("y").isNotNull()).withColumns(
-        {f"__{k}": terms[k] for k in names})
-    totals = observed.groupBy("site_no").agg(*[F.sum(f"__{k}").alias(f"t_{k}") for k in names])
-    scored = rows.join(totals, "site_no", "inner").withColumns(
-        {f"__{k}": F.when(F.col("y").isNotNull(), terms[k]).otherwise(F.lit(0.0))
-         for k in names})
-    held_out = {k: F.col(f"t_{k}") - F.col(f"__{k}") for k in names}
-    coefs, intercept, ok = solve_from_moments(held_out, xs, "y")
-    forecast = intercept
-    for c, x in zip(coefs, xs):
-        forecast = forecast + c * F.col(x)
-    return scored.select(
-        "site_no", "year", "swe_in", "w_oni", "w_pdo",
-        F.col("y").alias("observed_cfs"),
-        (F.col("t_n") - F.col("__n")).cast("long").alias("n_train"),
-        F.when(ok, forecast).alias("forecast_cfs"))
+    newest = predictors.select(F.max("year")).scalar()
+    years = summer.groupBy("site_no").agg(
+        F.explode(F.sequence(F.min("year"), F.greatest(F.max("year"), newest))).alias("year"))
+    rows = years.join(F.broadcast(predictors), "year").join(summer, ["site_no", "year"], "left")
+
+    earlier = Window.partitionBy("site_no").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    terms, names = moment_terms(xs, "y"), moment_names(xs, "y")
+    known = rows.withColumns({f"t_{k}": F.when(F.col("y").isNotNull(), terms[k]) for k in names})
+    fitted = known.withColumns({f"t_{k}": F.sum(f"t_{k}").over(earlier) for k in names})
+    moments = {k: F.col(f"t_{k}") for k in names}
+
+    def fit(used: list[str]) -> Column:
+        coefs, forecast, ok = solve_from_moments(moments, used, "y")
+        for c, x in zip(coefs, used):
+            forecast = forecast + c * F.col(x)
+        return F.when(ok, forecast)
+
+    return fitted.select(
+        "site_no", "year", *xs, F.col("y").alias("observed_cfs"),
+        F.coalesce("t_n", F.lit(0.0)).cast("long").alias("n_train"),
+        F.coalesce(fit(xs), fit(["swe_in"]), F.col("t_s_y") / F.col("t_n")).alias("forecast_cfs"))
+
+
+def forecast_skill(forecasts: DataFrame, min_years: int = 10) -> DataFrame:
+    """Per gauge, how far the forecasts of past summers beat the mean of the summers before.
+
+    Scored are the observed years with at least ``min_years`` years to learn
+    from.  Skill is 1 for perfect forecasts, 0 for those no better than the mean,
+    and NULL where the mean itself is never wrong.
+    """
+    earlier = Window.partitionBy("site_no").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    scored = forecasts.withColumn("mean_cfs", F.avg("observed_cfs").over(earlier)).filter(
+        F.col("observed_cfs").isNotNull() & (F.col("n_train") >= max(1, min_years)))
+
+    def rmse(forecast: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(forecast) - F.col("observed_cfs"), 2)))
+
+    return scored.groupBy("site_no").agg(
+        F.count("*").alias("n_years"), rmse("forecast_cfs").alias("rmse_cfs"),
+        rmse("mean_cfs").alias("mean_rmse_cfs")).withColumn(
+        "skill", F.when(F.col("mean_rmse_cfs") > 0, 1 - F.pow(F.col("rmse_cfs") / F.col("mean_rmse_cfs"), 2)))

@@ -54,6 +54,24 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def read_named_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headed CSV files with the columns of ``schema``, found by their names in the header.
+
+    Names match in any case and order, and other columns are ignored.  A missing
+    column fails at once; a file whose header differs from the first one's, or a
+    value that does not convert to its declared type, fails the job.
+    """
+    options = CSV_OPTIONS | {"enforceSchema": "false"}
+    header = spark.read.options(**options).csv(path).columns
+    places = {name.strip().lower(): name for name in header}
+    if missing := [name for name in schema.fieldNames() if name.lower() not in places]:
+        raise MalformedInput(f"{path}: no column {', '.join(missing)}")
+    text = spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).options(
+        **options, mode="FAILFAST").csv(path)
+    return text.select(*[
+        text[f"`{places[f.name.lower()]}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def load_observation_csv(spark: SparkSession, path: str) -> DataFrame:
     """Bulk-load a headed observation CSV folder by column position; fail on any bad field.
 

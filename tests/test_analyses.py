@@ -101,22 +101,39 @@ def test_regressions_match_numpy(spark):
     assert (c.n, c.slope, c.r2) == (5, None, None)
 
 
-def test_forecast_is_leave_one_out(spark):
-    rng = np.random.default_rng(3)
-    years = list(range(1981, 2001))
-    swe, w1, w2 = rng.uniform(5, 30, 20), rng.normal(size=20), rng.normal(size=20)
-    flows = 100 + 20 * swe + 5 * w1 - 3 * w2 + rng.normal(scale=2, size=20)
-    o = spark.createDataFrame([(1, d(f"{y}-04-01"), D(f"{s:.2f}"), None, None, None)
-                               for y, s in zip(years, swe)], schemas.OBSERVATIONS)
+def forecast_inputs(spark, swe, w1, w2, flows):
+    """Yearly values from 1981 on; there may be fewer summers than winters."""
+    o = obs(spark, [(1, f"{1981 + i}-04-01", f"{s:.2f}") for i, s in enumerate(swe)])
     idx = spark.createDataFrame(
-        [(y, 1, D(f"{a:.2f}"), D(f"{b:.2f}")) for y, a, b in zip(years, w1, w2)],
+        [(1981 + i, 1, D(f"{a:.2f}"), D(f"{b:.2f}")) for i, (a, b) in enumerate(zip(w1, w2))],
         "year int, month int, oni decimal(5,2), pdo decimal(5,2)")
-    fl = flow(spark, [("09", "G", f"{y}-07-01", f"{f:.4f}") for y, f in zip(years, flows)])
-    got = {r.year: r.forecast_cfs for r in flow_plans.summer_flow_forecast(o, fl, idx).collect()}
-    X = np.c_[np.ones(20), [float(f"{s:.2f}") for s in swe], [float(f"{a:.2f}") for a in w1],
-              [float(f"{b:.2f}") for b in w2]]
-    yv = np.array([float(f"{f:.4f}") for f in flows])
-    for i, year in enumerate(years):
-        keep = np.arange(20) != i
-        coef, *_ = np.linalg.lstsq(X[keep], yv[keep], rcond=None)
-        assert math.isclose(got[year], X[i] @ coef, rel_tol=1e-6)
+    return o, flow(spark, [("09", "G", f"{1981 + i}-07-01", f"{f:.2f}") for i, f in enumerate(flows)]), idx
+
+
+def test_forecast_learns_from_earlier_years_and_reaches_the_coming_summer(spark):
+    rng = np.random.default_rng(3)
+    swe, w1, w2 = (np.round(v, 2) for v in (rng.uniform(5, 30, 20), rng.normal(size=20), rng.normal(size=20)))
+    flows = np.round(100 + 20 * swe + 5 * w1 - 3 * w2 + rng.normal(scale=2, size=20), 2)[:19]
+    got = flow_plans.summer_flow_forecast(*forecast_inputs(spark, swe, w1, w2, flows)).orderBy("year").collect()
+    assert [r.year for r in got] == list(range(1981, 2001))
+    assert [r.n_train for r in got] == list(range(20))
+    assert got[0].forecast_cfs is None and got[-1].observed_cfs is None
+    X = np.c_[np.ones(20), swe, w1, w2]
+    for i in range(6, 20):
+        coef, *_ = np.linalg.lstsq(X[:i], flows[:i], rcond=None)
+        assert math.isclose(got[i].forecast_cfs, X[i] @ coef, rel_tol=1e-6)
+    flows[12:] = 7
+    changed = flow_plans.summer_flow_forecast(*forecast_inputs(spark, swe, w1, w2, flows)).orderBy("year").collect()
+    assert [r.forecast_cfs for r in changed[:13]] == [r.forecast_cfs for r in got[:13]]
+
+
+def test_forecast_skill(spark):
+    swe = np.arange(16) * 1.5 % 11 + np.arange(16) / 10
+    rising = flow_plans.summer_flow_forecast(*forecast_inputs(spark, swe, [0.5] * 16, [1] * 16, 3 + 2 * swe))
+    [r] = flow_plans.forecast_skill(rising).collect()
+    observed = np.round(3 + 2 * swe, 2)
+    errors = [observed[:i].mean() - observed[i] for i in range(10, 16)]
+    assert r.n_years == 6 and r.skill > 0.999
+    assert math.isclose(r.mean_rmse_cfs, np.sqrt(np.mean(np.square(errors))))
+    level = flow_plans.summer_flow_forecast(*forecast_inputs(spark, swe, [0.5] * 16, [1] * 16, [5] * 16))
+    assert [r.skill for r in flow_plans.forecast_skill(level).collect()] == [None]

@@ -2,8 +2,12 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
+import pytest
+from pyspark.sql.types import StructType
+
 from firnline import schemas
 from firnline.plans.ingest import audit_totals, ingest_audit
+from firnline.sources.csv_files import MalformedInput, read_named_csv
 from firnline.sources.gauge_json import flatten_gauge_documents
 from firnline.sources.reports import parse_station_reports
 
@@ -74,3 +78,15 @@ def test_gauge_documents_read_only_the_first_block(spark):
     totals = {r.kind: (r.n_ok, r.n_timeout, r.n_http, r.total_rows)
               for r in audit_totals(audit).collect()}
     assert totals == {"report": (2, 1, 0, 2), "gauge": (3, 0, 1, 3)}
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ANOM,note,YR,SEAS\n-1.53,x,1950,DJF\n,\"a, b\",1951,JFM\n")
+    schema = "seas string, yr int, anom decimal(5,2)"
+    got = read_named_csv(spark, str(tmp_path), StructType.fromDDL(schema))
+    assert sorted(map(tuple, got.collect())) == [("DJF", 1950, D("-1.53")), ("JFM", 1951, None)]
+    with pytest.raises(MalformedInput, match="total"):
+        read_named_csv(spark, str(tmp_path), StructType.fromDDL("total string"))
+    (tmp_path / "b.csv").write_text("YR,note,ANOM,SEAS\n1952,x,1,DJF\n")
+    with pytest.raises(Exception, match="header"):
+        read_named_csv(spark, str(tmp_path), StructType.fromDDL(schema)).collect()

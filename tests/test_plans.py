@@ -34,3 +34,10 @@ def test_april1_filter_reaches_the_scan_and_dedupe_is_partial(spark):
     assert "(month(date" in scan and "dayofmonth(date" in scan
     assert "temp_avg_f" not in scan.split("]")[0]
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["station_annual_peak", "network_peak_swe_day"])
+def test_peaks_need_no_sorted_aggregation_of_readings(spark, name):
+    plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    largest = [line for line in plan.splitlines() if "Aggregate" in line and "swe_in" in line]
+    assert largest and not any("SortAggregate" in line for line in largest)
