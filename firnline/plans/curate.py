@@ -253,9 +253,13 @@ def climate_indices_monthly(oni: DataFrame, pdo_long: DataFrame) -> DataFrame:
 
 
 def station_catalog_extract(readings: DataFrame) -> DataFrame:
-    """Station dimension from the feed: each id named by its first reading (smallest sequence)."""
-    return readings.groupBy("station_id").agg(
-        F.min_by("station_name", "reading_seq").alias("station_name"))
+    """Station dimension from the feed: each id named by its first reading (smallest sequence).
+
+    The feed is first reduced to one row for each name of a station, by hashing;
+    only these few rows are sorted to choose a name.
+    """
+    names = readings.groupBy("station_id", "station_name").agg(F.min("reading_seq").alias("first_seq"))
+    return names.groupBy("station_id").agg(F.min_by("station_name", "first_seq").alias("station_name"))
 
 
 def with_year(df: DataFrame, date: str = "date", alias: str = "yr") -> DataFrame:

@@ -40,6 +40,26 @@ def source_manifest(stations: DataFrame, flow: DataFrame, report_template: str =
             .unionByName(gauges.withColumn("url", url(gauge_template))))
 
 
+def _audit(fetches: DataFrame, rows: DataFrame, kind: str, id_column: str, source: str, name: str) -> DataFrame:
+    counts = rows.groupBy(id_column).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (fetches.select(id_column, source, name, "error")
+            .join(counts, id_column, "left")
+            .select(F.lit(kind).alias("kind"), F.col(id_column).alias("fetch_id"),
+                    F.col(source).cast("string").alias("source_id"), F.col(name).alias("name"),
+                    F.coalesce("error", F.lit("ok")).alias("status"),
+                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+
+
+def report_audit(reports: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per station report: status ('ok' or the error) and parsed ``rows``."""
+    return _audit(reports, rows, "report", "report_id", "station_id", "station_name")
+
+
+def gauge_audit(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per gauge document: status ('ok' or the error) and parsed ``rows``."""
+    return _audit(documents, rows, "gauge", "doc_id", "site_no", "site_name")
+
+
 def ingest_audit(reports: DataFrame, report_rows: DataFrame, documents: DataFrame,
                  gauge_rows: DataFrame) -> DataFrame:
     """One row per landed fetch: status ('ok' or the error) and rows produced.
@@ -47,22 +67,7 @@ def ingest_audit(reports: DataFrame, report_rows: DataFrame, documents: DataFram
     ``report_rows`` and ``gauge_rows`` are the parsed outputs keyed by
     ``report_id`` and ``doc_id``; a fetch that produced nothing counts 0.
     """
-    report_counts = report_rows.groupBy("report_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    gauge_counts = gauge_rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    r = (reports.select("report_id", "station_id", "station_name", "error")
-         .join(report_counts, "report_id", "left")
-         .select(F.lit("report").alias("kind"), F.col("report_id").alias("fetch_id"),
-                 F.col("station_id").cast("string").alias("source_id"),
-                 F.col("station_name").alias("name"),
-                 F.coalesce("error", F.lit("ok")).alias("status"),
-                 F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
-    g = (documents.select("doc_id", "site_no", "site_name", "error")
-         .join(gauge_counts, "doc_id", "left")
-         .select(F.lit("gauge").alias("kind"), F.col("doc_id").alias("fetch_id"),
-                 F.col("site_no").alias("source_id"), F.col("site_name").alias("name"),
-                 F.coalesce("error", F.lit("ok")).alias("status"),
-                 F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
-    return r.unionByName(g)
+    return report_audit(reports, report_rows).unionByName(gauge_audit(documents, gauge_rows))
 
 
 def audit_totals(audit: DataFrame) -> DataFrame:

@@ -101,10 +101,12 @@ def streamflow_key_duplicates(flow: DataFrame) -> DataFrame:
 
 def observation_orphan_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations sending readings but absent from the catalogue, with their first-seen name."""
-    per_station = readings.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.min_by("station_name", "reading_seq").alias("any_name"))
+    names = readings.groupBy("station_id", "station_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"), F.min("reading_seq").alias("first_seq"))
+    per_station = names.groupBy("station_id").agg(
+        F.sum("n").alias("n_readings"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"), F.min_by("station_name", "first_seq").alias("any_name"))
     return per_station.join(stations.select("station_id"), "station_id", "left_anti")
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firnline import schemas
 from firnline.functions import calendar_year
 from firnline.plans import curate, flow as flow_plans, snow
+from firnline.plans.ingest import gauge_audit, report_audit
 from firnline.sources.gauge_json import flatten_gauge_documents
 from firnline.sources.partitioned import (
     ObservationStore, Staging, list_folder, path_exists, remove_folder, replace_partitions)
@@ -239,13 +240,15 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
 def report_landing(spark: SparkSession, root: str) -> BatchLanding:
     def parse(reports: DataFrame) -> dict[str, DataFrame]:
         parsed = parse_station_reports(reports)
-        return {"rows": parsed.rows, "rejects": parsed.rejects}
+        return {"rows": parsed.rows, "rejects": parsed.rejects, "audit": report_audit(reports, parsed.rows)}
     return BatchLanding(spark, root, "report_id", parse)
 
 
 def gauge_landing(spark: SparkSession, root: str) -> BatchLanding:
-    return BatchLanding(spark, root, "doc_id",
-                        lambda docs: {"rows": flatten_gauge_documents(docs)})
+    def parse(documents: DataFrame) -> dict[str, DataFrame]:
+        rows = flatten_gauge_documents(documents)
+        return {"rows": rows, "audit": gauge_audit(documents, rows)}
+    return BatchLanding(spark, root, "doc_id", parse)
 
 
 def report_file_stream_ingest(spark: SparkSession, feed_path: str, root: str,

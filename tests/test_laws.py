@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from firnline import jobs
 from firnline.sources.tables import RawTables
+from firnline.streaming import jobs as stream_jobs
 
 
 def test_report_lines_are_accounted_for_exactly_once(spark):
@@ -105,3 +106,21 @@ def test_ingest_audit_accounts_for_every_fetch_and_row(spark):
         assert r.status == "ok" or r.n_rows == 0
     assert by_kind.get("report", 0) == jobs.station_report_ingest(spark, folder).count()
     assert by_kind.get("gauge", 0) == jobs.gauge_document_ingest(spark, folder).count()
+
+
+def test_payload_streams_land_rows_and_audit_counts_once(spark, tmp_path):
+    tables = RawTables(spark, data_dir("sf0.001"))
+    audit, rows = [], {}
+    for table, start in (("station_reports", stream_jobs.report_file_stream_ingest),
+                         ("gauge_documents", stream_jobs.gauge_document_stream_ingest)):
+        feed = str(tmp_path / table)
+        getattr(tables, table).repartition(2).write.parquet(feed)
+        for _ in range(2):  # the second start meets payloads that were sent again
+            query, landing = start(spark, feed, str(tmp_path / f"{table}_store"), files_per_batch=1)
+            query.awaitTermination()
+            spark.read.parquet(feed).limit(5).write.mode("append").parquet(feed)
+        audit += map(tuple, landing.output("audit").select("kind", "fetch_id", "status", "n_rows").collect())
+        rows[table] = landing.output("rows").count()
+    expected = jobs.ingest_audit(spark, data_dir("sf0.001")).select("kind", "fetch_id", "status", "n_rows")
+    assert sorted(audit) == sorted(map(tuple, expected.collect()))
+    assert sum(rows.values()) == sum(n for *_, n in audit)
