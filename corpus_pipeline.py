@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firnline.llm.cleaning import in_mixed_order, with_known_language, without_near_duplicates
 from firnline.llm.exact_dedup import without_duplicates
-from firnline.llm.packing import pack_documents
-from firnline.llm.tables import read_table, stored
+from firnline.llm.packing import pack_in_order
+from firnline.llm.tables import in_stored_order, read_table, stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs)
+    """Pack the documents' tokens into training sequences that follow the stored order."""
+    return pack_in_order(in_stored_order(docs, "doc_id", "text"), "place")
 
 
 STAGES = [

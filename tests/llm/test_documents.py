@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from firnline.llm import katz
+from firnline.llm import katz, packing
 from firnline.llm.exact_dedup import exact_duplicates, without_duplicates
 from firnline.llm.grammar_codec import compress
 from firnline.llm.jaccard_join import near_duplicates
@@ -218,3 +218,23 @@ def test_pipeline_stages_keep_the_columns(spark, texts, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(spark, docs, str(tmp_path)).checkpoint()
         assert docs.columns == before.columns and 0 < docs.count() <= before.count()
+
+
+def test_packed_sequences_follow_the_mixture(spark, tmp_path, monkeypatch):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    monkeypatch.setattr(packing, "STRETCH", 100)
+    # Made-up texts: those of source a are longer, so that packing by length alone would part the sources.
+    names = ["a", "b"] * 500
+    docs = table(spark, ["one two three " * (90 if s == "a" else 20) for s in names], source=names)
+    path = os.path.join(tmp_path, "mixed")
+    corpus_pipeline.source_mix(spark, docs, "").write.parquet(path)
+    got = corpus_pipeline.packing(spark, spark.read.parquet(path), "").collect()
+    assert sorted(r.doc_id for r in got) == list(range(1000))
+    fill = Counter()
+    for r in got:
+        fill[r.sequence_id] += r.length
+    assert max(fill.values()) <= 1024 and sorted(fill) == list(range(len(fill)))
+    done = Counter()
+    for n, r in enumerate(sorted(got, key=lambda r: r.sequence_id), 1):
+        done[names[r.doc_id]] += 1
+        assert abs(done["a"] - n / 2) <= 66
