@@ -4,62 +4,56 @@ Time runs in slots, one block of documents each.  A source with share w may
 start its block i at slot floor(i / w) and must have placed it by slot
 ceil((i + 1) / w).  In each slot the released block with the earliest deadline
 goes next, so every source stays less than one block from its exact share at
-every moment.  Shares are multiples of 1 / period, hence the schedule repeats:
-it is worked out for one period and applies to any number of documents.
+every moment.  The shares are exact fractions and the schedule covers the whole
+run.  It is worked out on the driver, from the number of documents alone, with
+one step and eight bytes for each block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from fractions import Fraction
+from heapq import heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firnline.llm.tables import read_table
 
 
-def source_shares(weights: DataFrame, period: int) -> DataFrame:
-    """Round positive weights (source, weight) to whole slots of a period.
-
-    Every source gets one slot at least; the rest follows the weights, largest
-    remainder first.  Returns one row: an array of (source, slots), and the
-    period, which is longer than asked for if there are many sources.
-    """
-    alone = Window.partitionBy()
-    length = F.greatest(F.lit(period), 4 * F.count("*").over(alone))
-    exact = F.col("weight") / F.sum("weight").over(alone) * (length - F.count("*").over(alone))
-    parts = weights.select("source", length.alias("period"), (F.floor(exact) + 1).alias("whole"),
-                           (exact - F.floor(exact)).alias("part"))
-    more = F.row_number().over(Window.orderBy(F.desc("part"), "source")) <= (
-        F.col("period") - F.sum("whole").over(alone))
-    slots = (F.col("whole") + more.cast("long")).alias("slots")
-    return parts.select("source", "period", slots).agg(
-        F.sort_array(F.collect_list(F.struct("source", "slots"))).alias("shares"),
-        F.max("period").alias("period"))
-
-
-def earliest_deadline_first(shares: Column, period: Column) -> Column:
-    """For each slot of the period the index of the source whose block goes there."""
-
-    def place(state: Column, slot: Column) -> Column:
-        def urgency(share: Column, i: Column) -> Column:
-            done = F.get(state["done"], i)
-            released = F.floor(done * period / share["slots"]) <= slot
-            deadline = F.ceil((done + 1) * period / share["slots"])
-            return F.when(released & (done < share["slots"]), F.struct(deadline.alias("at"), i.alias("i")))
-
-        chosen = F.array_min(F.transform(shares, urgency))["i"]
-        done = F.transform(state["done"], lambda n, i: n + (i == chosen).cast("long"))
-        return F.struct(done.alias("done"), F.concat(state["order"], F.array(chosen)).alias("order"))
-
-    start = F.struct(F.transform(shares, lambda _: F.lit(0).cast("long")).alias("done"),
-                     F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), start, place, lambda s: s["order"])
+def earliest_deadline_first(weights: Sequence[float], blocks: Sequence[int]) -> list[np.ndarray]:
+    """For each source, with its weight and number of blocks, the slots of its blocks."""
+    if not all(w > 0 for w in weights):
+        raise ValueError("weights must be positive")
+    total = sum(map(Fraction, weights))
+    turns = [(total / Fraction(w)).as_integer_ratio() for w in weights]
+    slots = [np.empty(n, np.int64) for n in blocks]
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]
+    released: list[tuple[int, int, int]] = []
+    slot = 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, block = heappop(waiting)
+            long, parts = turns[i]
+            heappush(released, (-(-(block + 1) * long // parts), i, block))
+        _, i, block = heappop(released)
+        slots[i][block] = slot
+        slot += 1
+        if block + 1 < blocks[i]:
+            long, parts = turns[i]
+            heappush(waiting, ((block + 1) * long // parts, i, block + 1))
+    return slots
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = 16,
-                period: int = 1000, smoothing: float = 0.5) -> DataFrame:
+                smoothing: float = 0.5) -> DataFrame:
     """Give all ``docs`` (doc_id, source) a place in the mixture.
 
-    ``weights`` (source, weight) sets the target proportions of documents.
+    ``weights`` (source, weight), all positive, sets the target proportions of documents.
     Without it, or for a source that it lacks, the weight is the source's
     number of documents to the power ``smoothing``.  Within a source documents
     come in an order shuffled by a hash of their id.  No document is left out
@@ -72,37 +66,36 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     names = docs.withColumns({"source_name": F.coalesce("source", F.lit("")),
                               "shuffle": F.xxhash64("doc_id")})
     names = names.withColumn("bucket", F.shiftrightunsigned("shuffle", 56))
-    counts = names.groupBy("source_name", "bucket").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("source_name").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = counts.select("source_name", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-
-    sizes = counts.groupBy(F.col("source_name").alias("source")).agg(
-        F.pow(F.sum("n"), F.lit(smoothing)).alias("weight"))
-    if weights is not None:
-        wanted = weights.select(F.coalesce("source", F.lit("")).alias("source"),
-                                F.col("weight").alias("wanted"))
-        sizes = sizes.join(wanted, "source", "left").select(
-            "source", F.coalesce("wanted", "weight").alias("weight"))
-    plan = source_shares(sizes, period)
-    slots = plan.select("shares", "period", F.posexplode(
-        earliest_deadline_first(F.col("shares"), F.col("period"))).alias("slot_in_period", "i"))
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot_in_period")) - 1
-    slots = slots.select(F.get("shares", F.col("i"))["source"].alias("source_name"), "period",
-                         F.get("shares", F.col("i"))["slots"].alias("slots"),
-                         "slot_in_period", turn.cast("long").alias("turn"))
+    counts: dict[str, list[tuple[int, int]]] = {}
+    for name, bucket, n in sorted(names.groupBy("source_name", "bucket").count().collect()):
+        counts.setdefault(name, []).append((bucket, n))
+    sizes = {name: sum(n for _, n in buckets) for name, buckets in counts.items()}
+    wanted = {name or "": weight for name, weight in weights.select("source", "weight").collect()
+              if weight is not None} if weights is not None else {}
+    schedule = earliest_deadline_first([wanted.get(name, n ** smoothing) for name, n in sizes.items()],
+                                       [-(-n // block_rows) for n in sizes.values()])
+
+    # A bucket holds consecutive documents of its source, hence consecutive blocks.
+    rows, parts = [], [np.zeros(0, np.int64)]
+    for (name, buckets), slots in zip(counts.items(), schedule):
+        before = 0
+        for bucket, n in buckets:
+            rows.append((name, bucket, before))
+            parts.append(slots[before // block_rows:(before + n - 1) // block_rows + 1])
+            before += n
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()),
+                                              (pa.string(), pa.int64(), pa.int64()))]
+    ends = pa.array(np.cumsum([len(p) for p in parts]), pa.int32())
+    plan = docs.sparkSession.createDataFrame(pa.table(
+        [*columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts)))],
+        ["source_name", "bucket", "before", "slots"]))
 
     place = Window.partitionBy("source_name", "bucket").orderBy("shuffle", "doc_id")
-    placed = (names.withColumn("number", F.row_number().over(place))
-              .join(before, ["source_name", "bucket"])
-              .withColumn("block", F.floor((F.col("before") + F.col("number") - 1) / block_rows)))
-    shares = slots.select("source_name", "slots", "period").distinct()
-    return (placed.join(F.broadcast(shares), "source_name")
-            .withColumn("turn", F.col("block") % F.col("slots"))
-            .join(F.broadcast(slots.drop("slots", "period")), ["source_name", "turn"])
-            .withColumn("slot", F.floor(F.col("block") / F.col("slots")) * F.col("period")
-                        + F.col("slot_in_period"))
-            .select(*docs.columns, "block", "slot"))
+    block = F.floor((F.col("before") + F.col("number") - 1) / block_rows)
+    first = F.floor(F.col("before") / block_rows)
+    return (names.withColumn("number", F.row_number().over(place))
+            .join(plan, ["source_name", "bucket"])
+            .select(*docs.columns, block.alias("block"), F.get("slots", (block - first).cast("int")).alias("slot")))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

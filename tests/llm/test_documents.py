@@ -150,7 +150,7 @@ def test_languages_are_told_apart(spark):
 def test_sources_stay_within_a_block_of_their_share(spark):
     names = ["a"] * 600 + ["b"] * 300 + [None] * 100
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("", 0.2)], "source string, weight double")
-    got = mix_sources(table(spark, ["t"] * 1000, source=names), weights, block_rows=5, period=100).collect()
+    got = mix_sources(table(spark, ["t"] * 1000, source=names), weights, block_rows=5).collect()
     assert len(got) == 1000
     slots = {r.slot: r.source for r in got}
     done, last = Counter(), min(max(r.slot for r in got if r.source == s) for s in ("a", "b", None))
@@ -160,6 +160,20 @@ def test_sources_stay_within_a_block_of_their_share(spark):
             assert abs(done[source] - share * (slot + 1)) < 1.5
 
 
+def test_shares_are_not_rounded_over_a_long_run(spark):
+    weights = {"a": 0.9, "b": 0.05, "c": 0.04999, "d": 0.00001}
+    names = ["a"] * 9000 + ["b"] * 500 + ["c"] * 500 + ["d"] * 3
+    got = mix_sources(table(spark, ["t"] * len(names), source=names),
+                      spark.createDataFrame([*weights.items()], "source string, weight double"), block_rows=1)
+    slots = dict(got.select("slot", "source").collect())
+    assert len(slots) == len(names)
+    last = min(max(t for t, s in slots.items() if s == source) for source in "abc")
+    done = Counter()
+    for slot in range(last):
+        done[slots[slot]] += 1
+        assert all(abs(done[s] - w * (slot + 1)) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_license_notices(spark):
     found = find_licenses(table(spark, [
         "Some prose.\nReleased under the MIT license!\nMore.", "licensed under cc by-nc 4.0", None, "",
