@@ -1,25 +1,29 @@
-"""Scoring text with a Katz back-off bigram model.
+"""Scoring text with a Katz back-off model of word trigrams.
 
-The model's vocabulary is the most frequent training words; all others share
-one place in it, and are told apart by their own counts.  For a history h the
-probability of a seen word is its Good-Turing discounted count over the count
-of h; the mass left over goes to the unseen words in proportion to their
-unigram probability, with a weight that makes the sum exactly one:
+A text is its words between a start and an end.  For a history h the probability
+of a seen word is its Good-Turing discounted count over the count of h; the mass
+left over goes to the unseen words in proportion to their probability after the
+shorter history h', with a weight that makes the sum exactly one:
 
     P(w | h) = d(c(h, w)) * c(h, w) / c(h)          if c(h, w) > 0
-               backoff(h) * P(w)                    otherwise
+               backoff(h) * P(w | h')               otherwise
 
-Word and pair counts grow with the corpus and stay in stored tables.  What a
-parameter bounds goes to every task: the vocabulary, each history's back-off
-weight, and the most frequent of the other words and pairs.  A task scores its
-documents with these and lists the terms that it did not find.  The lists are
-joined to the rest of the tables, at most one row for each word and pair of a text.
+Without a history each word has one more than its count, and one unknown word
+has the rest.  The log probability of a text is then a sum over all its words,
+pairs and triples: each adds what having been seen gains over backing off, and
+its own back-off weight as a history.
+
+Every word, pair and triple is counted.  The counts grow with the corpus and stay
+in stored tables; a task holds only the values of the most frequent terms.  It scores
+its documents with these and lists the terms that it did not find, which are then
+joined to the rest of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,64 +33,71 @@ from pyspark.sql import functions as F
 from firnline.llm.tables import held_out, read_table, stored
 from firnline.llm.text_arrays import slices, text_bytes, word_hashes
 
-#: Bits dropped from word hashes, so that a word and a pair are never the same term.
-SPARE_BITS = 12
-#: Stands for the end of a text among the word hashes.
-END = np.uint64(0x6A09E667F3BCC909) >> np.uint64(SPARE_BITS)
-#: Most words, and most pairs, whose values every task holds (16 bytes each).
+#: Stand for the start and the end of a text among the word hashes.
+START, END = np.uint64(0xBB67AE8584CAA73B), np.uint64(0x6A09E667F3BCC909)
+#: Most terms whose values every task holds (24 bytes each).
 AT_HAND = 1 << 20
 #: Counts above this are not discounted.
 RELIABLE = 5
-BITS = 15
-
+_XX = [np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                              0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """52-bit word hashes of all rows, each row closed by END, and the row of each."""
-    words, rows = word_hashes(*text_bytes(column))
-    lengths = np.diff(rows) + 1
-    return (np.insert(words >> np.uint64(SPARE_BITS), rows[1:], END),
-            np.repeat(np.arange(len(lengths)), lengths))
 
+def joint_hashes(*columns: np.ndarray) -> np.ndarray:
+    """Spark's xxhash64 of columns of 64-bit values."""
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
 
-@dataclass
-class Vocabulary:
-    """Numbers of the frequent words: their place in sorted order plus 2.
+    h = np.full(len(columns[0]), 42, np.uint64)
+    for x in columns:
+        h = (h + _XX[4] + np.uint64(8)) ^ turned(x * _XX[1], 31) * _XX[0]
+        h = turned(h, 27) * _XX[0] + _XX[3]
+        h = (h ^ h >> np.uint64(33)) * _XX[1]
+        h = (h ^ h >> np.uint64(29)) * _XX[2]
+        h = h ^ h >> np.uint64(32)
+    return h
 
-    0 is the start of a text and 1 any other word.  ``log_p``, ``log_backoff`` and
-    ``log_count`` (of one more than the count) are by number.
-    """
 
-    words: np.ndarray
-    log_p: np.ndarray
-    log_backoff: np.ndarray
-    log_count: np.ndarray
+@dataclass
+class Grams:
+    """All runs of ``size`` words: their hash, that of all but the last word and of all but the first."""
 
-    def pairs(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """For each word the number of its history << BITS | its own number."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        numbers = np.where(self.words[at] == words, at + 2, 1)
-        history = np.append(0, numbers[:-1])
-        history[np.append(True, rows[1:] != rows[:-1])] = 0
-        return (history << BITS | numbers).astype(np.uint64)
+    size: int
+    terms: np.ndarray
+    histories: np.ndarray
+    suffixes: np.ndarray
+    rows: np.ndarray
 
 
-def _runs(values: np.ndarray) -> np.ndarray:
-    """Where a new value begins in a sorted array."""
-    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
+def _grams(column: pa.Array, order: int) -> list[Grams]:
+    """The words, pairs and so on of all rows; START and END count as words."""
+    words, ends = word_hashes(*text_bytes(column))
+    n = len(ends) - 1
+    terms = np.insert(words, np.column_stack([ends[:-1], ends[1:]]).ravel(), np.tile([START, END], n))
+    rows = np.repeat(np.arange(n), np.diff(ends) + 2)
+    found = [Grams(1, terms, np.zeros(len(terms), np.uint64), terms, rows)]
+    for size in range(2, order + 1):
+        inside = rows[1:] == rows[:-1]
+        histories, suffixes, rows = terms[:-1][inside], terms[1:][inside], rows[1:][inside]
+        terms = joint_hashes(histories, suffixes)
+        found.append(Grams(size, terms, histories, suffixes, rows))
+    return found
 
 
-def _count(docs: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each term occurs in ``docs`` (text)."""
+def _count(docs: DataFrame, order: int) -> DataFrame:
+    """How often each run of up to ``order`` words occurs in ``docs`` (text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = np.sort(terms(*_words(batch.column(0))))
-            first = _runs(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[first].view(np.int64)), pa.array(np.diff(np.append(first, len(found))))],
-                ["term", "n"])
+            for grams in _grams(batch.column(0), order):
+                _, first, n = np.unique(grams.terms, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), grams.size, np.int32)), pa.array(grams.histories[first].view(np.int64)),
+                     pa.array(grams.suffixes[first].view(np.int64)), pa.array(n)],
+                    ["size", "history", "suffix", "n"])
 
-    return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "size int, history long, suffix long, n long").groupBy(
+        "size", "history", "suffix").agg(F.sum("n").alias("n"))
 
 
 def good_turing(count_of_counts: dict[int, int]) -> list[float]:
@@ -105,17 +116,17 @@ def good_turing(count_of_counts: dict[int, int]) -> list[float]:
     return [(r - 0.5) / r for r in range(1, RELIABLE + 1)]
 
 
-def _pair_probabilities(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What having been seen adds to the log10 probability of each of ``pairs`` (term, n).
+def _seen_probabilities(grams: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of the last words of ``grams`` (history, suffix, n) after their histories.
 
-    ``words`` (word, p) has the unigram probabilities.  Returns (term, n, gain)
-    and each history's back-off weight.
+    ``shorter`` (suffix, p) has those after the history without its first word.
+    Returns (history, suffix, n, chance, gain), where gain is what having been seen
+    adds to the log10 probability, and (history, total, backoff).
     """
-    sizes = dict(pairs.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect())
+    sizes = dict(grams.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect())
     factors = F.array(*map(F.lit, good_turing(sizes)))
-    seen = (pairs.withColumns({"history": F.shiftright("term", BITS), "word": F.col("term") % (1 << BITS)})
-            .join(F.broadcast(words), "word")
-            .withColumn("kept", F.col("n") * F.coalesce(F.get(factors, F.col("n").cast("int") - 1), F.lit(1.0))))
+    seen = grams.join(shorter, "suffix").withColumn(
+        "kept", F.col("n") * F.coalesce(F.get(factors, F.least("n", F.lit(RELIABLE + 1)).cast("int") - 1), F.lit(1.0)))
     sums = seen.groupBy("history").agg(F.sum("n").alias("total"), F.sum("kept").alias("kept"),
                                        F.sum("p").alias("covered"),
                                        (F.min("n") > RELIABLE).alias("certain"))
@@ -128,9 +139,27 @@ def _pair_probabilities(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame,
             (1 - F.col("kept") / (F.col("total") + F.col("certain").cast("long"))) / (1 - F.col("covered"))
         ).alias("backoff")), "histories")
     chance = F.when(F.col("full"), F.col("n")).otherwise(F.col("kept")) / F.col("total")
-    seen = seen.join(F.broadcast(sums), "history").select(
-        "term", "n", (F.log10(chance) - F.log10("backoff") - F.log10("p")).alias("gain"))
-    return seen, sums.select("history", "backoff")
+    seen = seen.join(sums, "history").select(
+        "history", "suffix", "n", chance.alias("chance"),
+        (F.log10(chance) - F.log10("backoff") - F.log10("p")).alias("gain"))
+    return seen, sums.select("history", "total", "backoff")
+
+
+def _term_values(counts: DataFrame, order: int, tokens: int) -> DataFrame:
+    """For each term its count n, the log10 of one more for words, and what it adds to a text's score."""
+    words = counts.filter("size = 1")
+    shorter = words.select("suffix", ((F.col("n") + 1) / tokens).alias("p"))
+    parts = [words.select(F.col("suffix").alias("term"), "n", F.log10(F.col("n") + 1).alias("count"),
+                          F.lit(0.0).alias("value"))]
+    for size in range(2, order + 1):
+        seen, histories = _seen_probabilities(counts.filter(F.col("size") == size).drop("size"), shorter)
+        seen = stored(seen.withColumn("term", F.xxhash64("history", "suffix")).drop("history", "suffix"), "seen_terms")
+        shorter = seen.select(F.col("term").alias("suffix"), F.col("chance").alias("p"))
+        parts += [seen.select("term", "n", F.lit(0.0).alias("count"), F.col("gain").alias("value")),
+                  histories.select(F.col("history").alias("term"), F.col("total").alias("n"),
+                                   F.lit(0.0).alias("count"), F.log10("backoff").alias("value"))]
+    return reduce(DataFrame.unionByName, parts).groupBy("term").agg(
+        F.max("n").alias("n"), F.sum("count").alias("count"), F.sum("value").alias("value"))
 
 
 @dataclass
@@ -138,19 +167,20 @@ class Values:
     """Values of the most frequent terms, by term in sorted order."""
 
     terms: np.ndarray
+    counts: np.ndarray
     values: np.ndarray
 
-    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``terms`` are here, and their values (0 for the others)."""
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of ``terms`` are here, and their count and value (0 for the others)."""
         if not len(self.terms):
-            return np.zeros(len(terms), bool), np.zeros(len(terms))
+            return np.zeros(len(terms), bool), np.zeros(len(terms)), np.zeros(len(terms))
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         found = self.terms[at] == terms
-        return found, np.where(found, self.values[at], 0)
+        return found, np.where(found, self.counts[at], 0), np.where(found, self.values[at], 0)
 
 
 def _split_frequent(table: DataFrame, most: int) -> tuple[Values, DataFrame]:
-    """At most ``most`` frequent terms of ``table`` (term, n, value), and the table of the others.
+    """At most ``most`` frequent terms of ``table`` (term, n, count, value), and the table of the others.
 
     The border is a count that no term of the first part falls below.  It is read
     from a histogram with sixteen steps to each doubling of the count.
@@ -163,61 +193,40 @@ def _split_frequent(table: DataFrame, most: int) -> tuple[Values, DataFrame]:
             break
         least = row.step
     if least is None:
-        return Values(np.zeros(0, np.int64), np.zeros(0)), table
-    found = table.filter(step >= least).select("term", "value").toArrow().sort_by("term")
-    return Values(found["term"].to_numpy(), found["value"].to_numpy()), table.filter(step < least)
+        return Values(np.zeros(0, np.int64), np.zeros(0), np.zeros(0)), table
+    found = table.filter(step >= least).select("term", "count", "value").toArrow().sort_by("term")
+    return Values(*(found[c].to_numpy() for c in ("term", "count", "value"))), table.filter(step < least)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 30_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, order: int = 3) -> DataFrame:
     """Score all whole texts of ``docs`` (text, other columns) with a model of ``training`` (text).
 
     Adds n_tokens (words and one end), n_known (tokens that occur in training),
-    train_tokens, base_score (add-one unigram) and score (Katz bigram), both the
-    log10 probability of the text.  Null text counts as empty.  Without any
-    training text each token has probability one half, as both models then hold
-    one unknown word and the end.  ``vocabulary_size`` is at most 32,000.
+    train_tokens, base_score (add-one unigram) and score (Katz model of runs of
+    ``order`` words), both the log10 probability of the text.  Null text counts as
+    empty.  Without any training text all tokens are the one unknown word, which
+    is then certain.
     """
-    counts = stored(_count(training, lambda words, rows: words), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "term").limit(min(vocabulary_size, 32_000)).collect()
-    known = dict(sorted((row.term, row.n) for row in frequent)) or {int(END): 0}
-    rest = total - sum(known.values())
-    sizes = np.array([0, rest + 1, *(n + 1 for n in known.values())], float)
-    chances = sizes / sizes.sum()
-    vocabulary = Vocabulary(np.array([*known], np.uint64), np.log10(np.maximum(chances, 1e-300)),
-                            np.zeros(1 << BITS), np.log10(np.maximum(sizes, 1)))
-    spark = docs.sparkSession
-    chance = spark.createDataFrame([(i, float(p)) for i, p in enumerate(chances) if i], "word long, p double")
-    gains, histories = _pair_probabilities(stored(_count(training, vocabulary.pairs), "pair_counts"), chance)
-    for history, backoff in histories.collect():
-        vocabulary.log_backoff[history] = np.log10(backoff)
-
-    in_vocabulary = F.broadcast(spark.createDataFrame([(w,) for w in known], "term long"))
-    words, other_words = _split_frequent(
-        counts.join(in_vocabulary, "term", "left_anti").withColumn("value", F.log10(F.col("n") + 1)), AT_HAND)
-    pairs, other_pairs = _split_frequent(gains.withColumnRenamed("gain", "value"), AT_HAND)
-    base, other = np.log10(total + distinct + 1), np.log10(max(1, rest + distinct - len(known) + 1))
-    trained = total > 0
+    counts = stored(_count(training, order).filter(
+        (F.col("size") > 1) | (F.col("suffix") != int(START.view(np.int64)))), "gram_counts")
+    total, distinct = counts.filter("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens = total + distinct + 1
+    values, others = _split_frequent(stored(_term_values(counts, order, tokens), "term_values"), AT_HAND)
+    base = np.log10(tokens)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found, rows = _words(batch.column(0))
-            pair = vocabulary.pairs(found, rows).astype(np.int64)
-            number = pair & ((1 << BITS) - 1)
-            rare = number == 1
-            at_hand, count = words.find(found.view(np.int64))
-            count = np.where(rare, count, vocabulary.log_count[number])
-            seen, gain = pairs.find(pair)
-            logs = (vocabulary.log_p[number] + vocabulary.log_backoff[pair >> BITS] + gain
-                    + np.where(rare, count - other, 0))
-            missing = np.concatenate([~found[rare & ~at_hand].view(np.int64), pair[~seen]])
-            owner = np.concatenate([rows[rare & ~at_hand], rows[~seen]])
-            n = batch.num_rows
+            n, grams = batch.num_rows, _grams(batch.column(0), order)
+            terms = np.concatenate([g.terms for g in grams]).view(np.int64)
+            rows = np.concatenate([g.rows for g in grams])
+            found, count, value = values.find(terms)
+            n_tokens = np.bincount(grams[0].rows, minlength=n) - 1
+            base_score = np.bincount(rows, count, n) - n_tokens * base
+            missing, owner = terms[~found], rows[~found]
             ends = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(np.bincount(rows, minlength=n)),
-                 pa.array(np.bincount(rows, trained & (at_hand | ~rare), n).astype(np.int64)),
-                 pa.array(np.bincount(rows, count - base, n)), pa.array(np.bincount(rows, logs, n)),
+                [*batch.columns[1:], pa.array(n_tokens), pa.array(np.bincount(rows[count > 0], minlength=n)),
+                 pa.array(base_score), pa.array(base_score + np.bincount(rows, value, n)),
                  pa.ListArray.from_arrays(ends, missing[np.argsort(owner, kind="stable")])],
                 [*batch.schema.names[1:], "n_tokens", "n_known", "base_score", "score", "missing"])
 
@@ -227,20 +236,14 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 30_
     described = stored(kept.mapInArrow(
         describe, schema + "n_tokens long, n_known long, base_score double, score double, missing array<long>")
         .withColumn("text_row", F.monotonically_increasing_id()), "text_scores")
-
-    # Words stand in the lists as negative numbers, pairs as positive ones.
-    table = other_words.select(F.bitwise_not("term").alias("term"), "value").unionByName(
-        other_pairs.select("term", "value"))
-    is_word = F.col("term") < 0
-    sums = (described.select("text_row", F.explode("missing").alias("term")).join(table, "term")
-            .groupBy("text_row").agg(F.count_if(is_word).alias("words"),
-                                     F.sum(F.when(is_word, F.col("value")).otherwise(0.0)).alias("counts"),
-                                     F.sum("value").alias("gain")))
+    sums = (described.select("text_row", F.explode("missing").alias("term")).join(others, "term")
+            .groupBy("text_row").agg(F.count_if(F.col("count") > 0).alias("words"),
+                                     F.sum("count").alias("counts"), F.sum("value").alias("gain")))
+    counted = F.coalesce("counts", F.lit(0.0))
     return described.join(sums, "text_row", "left").select(
         *columns, "n_tokens", (F.col("n_known") + F.coalesce("words", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("counts", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + counted).alias("base_score"),
+        (F.col("score") + counted + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Corpus jobs on small made-up documents, against plain Python versions."""
 
+import functools
 import math
 import os
 import random
@@ -188,29 +189,64 @@ def test_katz_probabilities_sum_to_one(spark, texts):
     assert (got[80].n_tokens, got[85].n_tokens) == (got[0].n_tokens, 1)
     words = {1: 0.1, 2: 0.4, 3: 0.3, 4: 0.2}
     pairs = [(0, 2, 9), (1, 2, 1), (1, 3, 4), (2, 1, 1), (2, 2, 2), (2, 3, 3), (2, 4, 8), (3, 4, 1)]
-    seen, histories = katz._pair_probabilities(
-        spark.createDataFrame([(h << katz.BITS | w, n) for h, w, n in pairs], "term long, n long"),
-        spark.createDataFrame([*words.items()], "word long, p double"))
-    gains = {divmod(r.term, 1 << katz.BITS): 10 ** r.gain for r in seen.collect()}
-    for h, backoff in histories.collect():
+    seen, histories = katz._seen_probabilities(
+        spark.createDataFrame(pairs, "history long, suffix long, n long"),
+        spark.createDataFrame([*words.items()], "suffix long, p double"))
+    gains = {(r.history, r.suffix): 10 ** r.gain for r in seen.collect()}
+    for h, _, backoff in histories.collect():
         assert sum(backoff * p * gains.get((h, w), 1) for w, p in words.items()) == pytest.approx(1)
 
 
+def plain_katz(learned):
+    """A trigram model of lists of words as a function of a word and the two before it."""
+    counts = [Counter(tuple(t[i:i + k]) for t in learned for i in range(len(t) - k + 1)) for k in (1, 2, 3)]
+    del counts[0]["<s>",]
+    size = sum(counts[0].values()) + len(counts[0]) + 1
+    after = defaultdict(dict)
+    for grams in counts[1:]:
+        factors = katz.good_turing(Counter(grams.values()))
+        for gram, n in grams.items():
+            after[gram[:-1]][gram[-1]] = n, n * (factors[n - 1] if n <= katz.RELIABLE else 1)
+
+    @functools.cache
+    def mass(history):
+        """What the seen words are divided by, and the back-off weight."""
+        seen = after[history].items()
+        total, kept = sum(n for _, (n, _) in seen), sum(k for _, (_, k) in seen)
+        total += min(n for _, (n, _) in seen) > katz.RELIABLE
+        return total, (1 - kept / total) / (1 - sum(chance(w, history[1:]) for w, _ in seen))
+
+    def chance(word, history):
+        if not history:
+            return (counts[0][word,] + 1) / size
+        if history not in after:
+            return chance(word, history[1:])
+        total, backoff = mass(history)
+        return after[history][word][1] / total if word in after[history] else backoff * chance(word, history[1:])
+
+    return chance
+
+
 def test_katz_scores_do_not_depend_on_what_tasks_hold(spark, texts, monkeypatch):
     docs = table(spark, texts)
     training = docs.filter("doc_id % 3 > 0")
     learned = [w for i, t in enumerate(texts) if i % 3 for w in [*plain_words(t), None]]
     counts = Counter(learned)
+    chance = plain_katz([["<s>", *plain_words(t), None] for i, t in enumerate(texts) if i % 3])
     scores = []
     for at_hand in (0, 40, 1 << 20):
         monkeypatch.setattr(katz, "AT_HAND", at_hand)
-        got = {r.doc_id: r for r in score_texts(docs, training, vocabulary_size=20).collect()}
+        got = {r.doc_id: r for r in score_texts(docs, training).collect()}
         for i, text in enumerate(texts):
             words = [*plain_words(text), None]
             assert (got[i].n_known, got[i].train_tokens) == (sum(w in counts for w in words), len(learned))
             assert got[i].base_score == pytest.approx(
                 sum(math.log10((counts[w] + 1) / (len(learned) + len(counts) + 1)) for w in words))
         scores.append([got[i].score for i in range(len(texts))])
+    for text, score in zip(texts, scores[0]):
+        words = ["<s>", *plain_words(text), None]
+        assert score == pytest.approx(sum(math.log10(chance(words[i], tuple(words[max(0, i - 2):i])))
+                                          for i in range(1, len(words))))
     assert scores[0] == pytest.approx(scores[1]) and scores[0] == pytest.approx(scores[2])
 
 
