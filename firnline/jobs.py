@@ -50,6 +50,12 @@ def curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _obs(RawTables(spark, data_dir))
 
 
+def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    rows = parse_station_reports(t.station_reports, carry=["fetched_at"]).rows
+    return curate.observation_gap_fill(_obs(t), rows, t.snow_stations)
+
+
 def curate_streamflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(RawTables(spark, data_dir))
 
@@ -120,6 +126,20 @@ def station_decade_mean_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return snow.station_decade_mean_peak(snow.station_annual_peak(_obs(RawTables(spark, data_dir))))
 
 
+def snowpack_decline(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return snow.snowpack_decline(_obs(t), t.snow_stations)
+
+
+def station_snow_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snow.station_snow_season(_obs(RawTables(spark, data_dir)))
+
+
+def basin_percent_of_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return snow.basin_percent_of_normal(_obs(t), t.snow_stations)
+
+
 def basin_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return snow.basin_decade_matrix(_obs(t), t.snow_stations)
@@ -293,8 +313,7 @@ def gauge_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingest.ingest_audit(t.station_reports, parse_station_reports(t.station_reports).rows,
-                               t.gauge_documents, flatten_gauge_documents(t.gauge_documents))
+    return ingest.ingest_audit(t.station_reports, t.gauge_documents)
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,19 +350,25 @@ def observation_partitioned_write(spark: SparkSession, data_dir: str) -> DataFra
         F.col("year").cast("int").alias("year"))
 
 
-def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the telemetry feed into a stored curated table; return the stored table."""
+def readings_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the telemetry feed into a stored curated table; return the stored table.
+
+    ``store_dir`` is the lasting table's folder; without it a new table is begun.
+    """
     t = RawTables(spark, data_dir)
-    store = partitioned.ObservationStore(spark, new_work_dir(spark, "observation_store"),
+    store = partitioned.ObservationStore(spark, store_dir or new_work_dir(spark, "observation_store"),
                                          t.snow_stations)
     store.merge(t.snow_readings)
     return store.observations()
 
 
-def report_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load station reports not loaded before; return the committed landing rows."""
-    landing = stream_jobs.report_landing(spark, new_work_dir(spark, "report_landing"))
-    landing.load(RawTables(spark, data_dir).station_reports, batch_id=0)
+def report_incremental_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load station reports not loaded before; return all rows loaded so far.
+
+    ``store_dir`` is the lasting landing folder; without it a new one is begun.
+    """
+    landing = stream_jobs.report_landing(spark, store_dir or new_work_dir(spark, "report_landing"))
+    landing.load(RawTables(spark, data_dir).station_reports)
     return landing.output("rows").select(*schemas.REPORT_OBSERVATIONS.fieldNames())
 
 
@@ -415,3 +440,13 @@ def gauge_document_stream_ingest(spark: SparkSession, data_dir: str) -> DataFram
         spark, table_glob(data_dir, "gauge_documents"), _stream_root(spark, "gauge_stream"))
     q.awaitTermination()
     return landing.output("rows").select(*schemas.GAUGE_READINGS.fieldNames())
+
+
+def source_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every expected source, from reports and documents read as streams."""
+    t = RawTables(spark, data_dir)
+    q, latest = stream_jobs.source_status_stream(
+        spark, table_glob(data_dir, "station_reports"), table_glob(data_dir, "gauge_documents"),
+        _stream_root(spark, "source_status_stream"))
+    q.awaitTermination()
+    return ingest.source_status(ingest.source_manifest(t.snow_stations, t.flow_readings), latest.read())

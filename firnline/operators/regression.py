@@ -115,7 +115,7 @@ def solve_from_moments(moment: dict[str, Column], xs: Sequence[str], y: str,
     """Coefficients and intercept of the OLS fit given moment-sum columns (Cramer's rule).
 
     Returns (coefficients, intercept, ok) where ``ok`` is false for a
-    singular system or fewer rows than parameters + 1.
+    singular system, a constant regressor or fewer rows than parameters + 1.
     """
     n = moment["n"]
 
@@ -138,4 +138,7 @@ def solve_from_moments(moment: dict[str, Column], xs: Sequence[str], y: str,
     for j, a in enumerate(xs):
         intercept = intercept - coefs[j] * moment[f"s_{a}"] / n
     ok = (n >= k + 2) & (F.abs(det) > F.lit(tolerance) * F.abs(scale))
+    # The variance of a constant is rounding noise, tiny next to its sum of squares.
+    for i, a in enumerate(xs):
+        ok = ok & (c[i][i] > F.lit(tolerance) * moment[f"s_{a}{a}"])
     return coefs, intercept, ok

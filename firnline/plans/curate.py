@@ -82,8 +82,12 @@ def observation_rules(df: DataFrame, known: Column) -> Column:
 
 def classify_observations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Latest reading per station-day, cleaned, with its ``failed_rules`` array."""
-    latest = latest_arrival(readings.select(
-        "reading_seq", "station_id", "date", *schemas.MEASURES, "received_at"))
+    return check_observations(latest_arrival(readings.select(
+        "reading_seq", "station_id", "date", *schemas.MEASURES, "received_at")), stations)
+
+
+def check_observations(latest: DataFrame, stations: DataFrame) -> DataFrame:
+    """Readings, one for each station-day, cleaned and with the ``failed_rules`` of each."""
     known_ids = stations.select("station_id").distinct().withColumn("__known", F.lit(True))
     cleaned = clean_measures(latest).join(known_ids, "station_id", "left")
     known = F.coalesce(F.col("__known"), F.lit(False))
@@ -110,6 +114,28 @@ def curate_observations(readings: DataFrame, stations: DataFrame) -> Curated:
     return Curated(table, rejects)
 
 
+def observation_gap_fill(obs: DataFrame, report_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """OBS, completed with station-days that only landed station reports hold.
+
+    ``report_rows`` are parsed report rows with their report's ``fetched_at``.  Of those
+    for one station-day the latest fetched counts, then the larger report and line number;
+    it is cleaned and checked as a reading of the feed.  Any OBS row stands as it is, even
+    with NULLs; ``source`` says where a row comes from ('feed' or 'report').
+
+    Both sides are grouped by station-day already, so the join moves no rows again.
+    """
+    key = ["station_id", "date"]
+    latest = first_per_group(report_rows.select(*key, *schemas.MEASURES, "fetched_at", "report_id", "line_no"), key,
+                             [F.desc("fetched_at"), F.desc("report_id"), F.desc("line_no")])
+    accepted = check_observations(latest, stations).filter(F.size("failed_rules") == 0)
+
+    def packed(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select(*key, F.struct(*schemas.MEASURES, F.lit(source).alias("source")).alias(source))
+
+    both = packed(obs, "feed").join(packed(accepted, "report"), key, "full")
+    return both.select(*key, F.coalesce("feed", "report").alias("row")).select(*key, "row.*")
+
+
 def curate_streamflow(flow: DataFrame, period: tuple[str, str] = FLOW_PERIOD) -> Curated:
     """The curated streamflow table: one row per gauge and day of the study period.
 

@@ -6,9 +6,12 @@ Fetching happens outside the library; it lands one row per fetch in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firnline.sources import gauge_json
+from firnline.sources import reports as reports_source
+
 # Default request templates; '{id}' is replaced by the station id or gauge
 # number.  Station reports ask for the full period of record of four daily
 # elements (SWE, accumulated precipitation, snow depth, mean air
@@ -40,34 +43,57 @@ def source_manifest(stations: DataFrame, flow: DataFrame, report_template: str =
             .unionByName(gauges.withColumn("url", url(gauge_template))))
 
 
-def _audit(fetches: DataFrame, rows: DataFrame, kind: str, id_column: str, source: str, name: str) -> DataFrame:
-    counts = rows.groupBy(id_column).agg(F.count(F.lit(1)).alias("n_rows"))
-    return (fetches.select(id_column, source, name, "error")
-            .join(counts, id_column, "left")
-            .select(F.lit(kind).alias("kind"), F.col(id_column).alias("fetch_id"),
-                    F.col(source).cast("string").alias("source_id"), F.col(name).alias("name"),
-                    F.coalesce("error", F.lit("ok")).alias("status"),
-                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+def _fetches(payloads: DataFrame, kind: str, fetch_id: str, source_id: str, name: str, n_rows: Column) -> DataFrame:
+    return payloads.select(
+        F.lit(kind).alias("kind"), F.col(fetch_id).alias("fetch_id"),
+        F.col(source_id).cast("string").alias("source_id"), F.col(name).alias("name"), "fetched_at",
+        F.coalesce("error", F.lit("ok")).alias("status"), F.col("error").isNotNull().alias("failed"),
+        n_rows.alias("n_rows"))
+
+
+def report_fetches(reports: DataFrame) -> DataFrame:
+    """One row per station report: source, time, status ('ok' or the error) and how many rows its body gives.
+
+    The rows are counted within the report, so this also works on a stream.
+    """
+    return _fetches(reports, "report", "report_id", "station_id", "station_name", reports_source.count_rows())
+
+
+def gauge_fetches(documents: DataFrame) -> DataFrame:
+    """The same for gauge documents."""
+    return _fetches(documents, "gauge", "doc_id", "site_no", "site_name", gauge_json.count_readings())
+
+
+AUDIT_COLUMNS = ("kind", "fetch_id", "source_id", "name", "status", "n_rows")
 
 
-def report_audit(reports: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per station report: status ('ok' or the error) and parsed ``rows``."""
-    return _audit(reports, rows, "report", "report_id", "station_id", "station_name")
+def ingest_audit(reports: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row per landed fetch: status ('ok' or the error) and rows produced."""
+    return report_fetches(reports).unionByName(gauge_fetches(documents)).select(*AUDIT_COLUMNS)
 
 
-def gauge_audit(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per gauge document: status ('ok' or the error) and parsed ``rows``."""
-    return _audit(documents, rows, "gauge", "doc_id", "site_no", "site_name")
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """Per source its latest fetch, by time and then by number, with how many there were and failed.
+
+    All parts are folds that don't depend on the order of rows, so a stream can keep them.
+    """
+    latest = F.max_by(F.struct("status", "fetched_at", "n_rows"), F.struct("fetched_at", "fetch_id"))
+    return fetches.groupBy("kind", "source_id").agg(
+        latest.alias("latest"), F.count(F.lit(1)).alias("n_fetches"), F.count_if("failed").alias("n_failed")
+    ).select("kind", "source_id", "latest.*", "n_fetches", "n_failed")
 
 
-def ingest_audit(reports: DataFrame, report_rows: DataFrame, documents: DataFrame,
-                 gauge_rows: DataFrame) -> DataFrame:
-    """One row per landed fetch: status ('ok' or the error) and rows produced.
+def source_status(manifest: DataFrame, latest: DataFrame) -> DataFrame:
+    """Every source of the manifest with its latest fetch; status 'missing' where there was none.
 
-    ``report_rows`` and ``gauge_rows`` are the parsed outputs keyed by
-    ``report_id`` and ``doc_id``; a fetch that produced nothing counts 0.
+    Fetches of sources that the manifest doesn't list are left out.
     """
-    return report_audit(reports, report_rows).unionByName(gauge_audit(documents, gauge_rows))
+    def or_zero(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    return manifest.select("kind", "source_id", "name").join(latest, ["kind", "source_id"], "left").select(
+        "kind", "source_id", "name", F.coalesce("status", F.lit("missing")).alias("status"), "fetched_at",
+        or_zero("n_rows"), or_zero("n_fetches"), or_zero("n_failed"))
 
 
 def audit_totals(audit: DataFrame) -> DataFrame:
@@ -81,5 +107,5 @@ def audit_totals(audit: DataFrame) -> DataFrame:
 
 
 def failed_sources(audit: DataFrame) -> DataFrame:
-    """Sources whose fetch failed, for a rerun."""
+    """Sources to fetch again: those of an audit or a status table with any status but 'ok'."""
     return audit.filter(F.col("status") != "ok").select("kind", "source_id", "name", "status")

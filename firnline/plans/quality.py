@@ -78,25 +78,20 @@ def observation_key_duplicates(readings: DataFrame) -> DataFrame:
 
     Two NULLs count as equal when tuples are compared.
     """
-    versions = F.struct(*[F.col(m) for m in schemas.MEASURES])
-    counts = readings.groupBy("station_id", "date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("received_at").alias("first_received"),
+    versions = readings.groupBy("station_id", "date", *schemas.MEASURES).agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
-    distinct_versions = (readings.select("station_id", "date", versions.alias("v")).distinct()
-                         .groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n_versions")))
-    return (counts.filter(F.col("n") > 1)
-            .join(distinct_versions, ["station_id", "date"], "inner")
-            .select("station_id", "date", "n", "n_versions", "first_received", "last_received"))
+    return versions.groupBy("station_id", "date").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_versions"),
+        F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")
+    ).filter(F.col("n") > 1)
 
 
 def streamflow_key_duplicates(flow: DataFrame) -> DataFrame:
     """Gauge-days appended more than once, with the number of distinct (name, value) pairs."""
-    counts = flow.groupBy("site_no", "date").agg(F.count(F.lit(1)).alias("n"))
-    versions = (flow.select("site_no", "date", "site_name", "discharge_cfs").distinct()
-                .groupBy("site_no", "date").agg(F.count(F.lit(1)).alias("n_versions")))
-    return (counts.filter(F.col("n") > 1).join(versions, ["site_no", "date"], "inner")
-            .select("site_no", "date", "n", "n_versions"))
+    versions = flow.groupBy("site_no", "date", "site_name", "discharge_cfs").agg(F.count(F.lit(1)).alias("n"))
+    return versions.groupBy("site_no", "date").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_versions")).filter(F.col("n") > 1)
 
 
 def observation_orphan_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:

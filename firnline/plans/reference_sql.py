@@ -424,6 +424,52 @@ def _source_manifest_sql() -> str:
     return SOURCE_MANIFEST_SQL.replace("@REPORT@", REPORT_TEMPLATE).replace("@GAUGE@", GAUGE_TEMPLATE)
 
 
+SNOWPACK_DECLINE_SQL = BASE + """,
+pairs AS (
+  SELECT d.huc, a.station_id, (b.swe_in - a.swe_in)::DOUBLE / (b.yr - a.yr) AS slope
+  FROM april1 a JOIN april1 b ON a.station_id = b.station_id AND a.yr < b.yr
+  LEFT JOIN dim d ON d.station_id = a.station_id),
+counted AS (SELECT * FROM pairs WHERE huc IS NOT NULL UNION ALL SELECT NULL, station_id, slope FROM pairs)
+SELECT huc, count(DISTINCT station_id) AS n_stations, count(*) AS n_pairs, 10 * median(slope) AS in_per_decade,
+  sum(sign(slope)) / count(*) AS tau
+FROM counted GROUP BY huc
+"""
+
+STATION_SNOW_SEASON_SQL = BASE + """,
+days AS (
+  SELECT station_id, date, swe_in, CAST(year(date) + (month(date) >= 10)::INTEGER AS INTEGER) AS water_year
+  FROM obs WHERE swe_in IS NOT NULL),
+tops AS (SELECT station_id, water_year, max(swe_in) AS peak_swe FROM days GROUP BY ALL HAVING max(swe_in) > 0),
+peaks AS (
+  SELECT t.*, min(d.date) AS peak_date FROM tops t JOIN days d USING (station_id, water_year)
+  WHERE d.swe_in = t.peak_swe GROUP BY ALL),
+bare AS (
+  SELECT p.station_id, p.water_year, max(d.date) FILTER (d.date < p.peak_date) AS last_before,
+    min(d.date) FILTER (d.date > p.peak_date) AS melt_out_date
+  FROM peaks p LEFT JOIN days d ON d.station_id = p.station_id AND d.water_year = p.water_year AND d.swe_in = 0
+  GROUP BY ALL)
+SELECT p.station_id, p.water_year,
+  (SELECT min(d.date) FROM days d WHERE d.station_id = p.station_id AND d.water_year = p.water_year
+    AND d.date > coalesce(b.last_before, DATE '0001-01-01')) AS onset_date,
+  p.peak_date, p.peak_swe, b.melt_out_date, CAST(b.melt_out_date - p.peak_date AS INTEGER) AS melt_days
+FROM peaks p JOIN bare b USING (station_id, water_year)
+"""
+
+BASIN_PERCENT_OF_NORMAL_SQL = BASE + """,
+rows AS (
+  SELECT o.station_id, d.huc, o.date, o.swe_in FROM obs o JOIN dim d USING (station_id)
+  WHERE o.swe_in IS NOT NULL AND d.huc IS NOT NULL),
+normals AS (
+  SELECT station_id, month(date) AS m, day(date) AS d, median(swe_in::DOUBLE) AS normal FROM rows GROUP BY ALL),
+sums AS (
+  SELECT r.huc, r.date, count(*) AS n_stations, CAST(sum(r.swe_in) AS DECIMAL(18,2)) AS swe_total_in,
+    sum(n.normal) AS normal_total_in
+  FROM rows r JOIN normals n ON n.station_id = r.station_id AND n.m = month(r.date) AND n.d = day(r.date)
+  GROUP BY r.huc, r.date)
+SELECT *, CASE WHEN normal_total_in <> 0 THEN 100 * swe_total_in::DOUBLE / normal_total_in END AS pct_of_normal
+FROM sums
+"""
+
 REFERENCE_SQL = {
     "station_trend": STATION_TREND_SQL,
     "april1_network_mean": APRIL1_NETWORK_MEAN_SQL,
@@ -439,6 +485,9 @@ REFERENCE_SQL = {
     "station_annual_peak": STATION_ANNUAL_PEAK_SQL,
     "station_decade_mean_peak": STATION_DECADE_MEAN_PEAK_SQL,
     "basin_decade_matrix": BASIN_DECADE_MATRIX_SQL,
+    "snowpack_decline": SNOWPACK_DECLINE_SQL,
+    "station_snow_season": STATION_SNOW_SEASON_SQL,
+    "basin_percent_of_normal": BASIN_PERCENT_OF_NORMAL_SQL,
     "gauge_annual_peak": GAUGE_ANNUAL_PEAK_SQL,
     "gauge_summer_mean": GAUGE_SUMMER_MEAN_SQL,
     "summer_flow_volume": SUMMER_FLOW_VOLUME_SQL,

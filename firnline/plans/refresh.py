@@ -92,11 +92,10 @@ def full_refresh(raw: RawTables, out_dir: str, strict: bool = False) -> DataFram
     """
     w = RunWriter(raw.spark, out_dir)
     reports = parse_station_reports(raw.station_reports)
-    report_rows = w.write("report_observations", reports.rows)
+    w.write("report_observations", reports.rows)
     w.write("report_rejects", reports.rejects)
-    gauge_rows = w.write("gauge_readings", flatten_gauge_documents(raw.gauge_documents))
-    audit = w.write("ingest_audit", ingest.ingest_audit(
-        raw.station_reports, report_rows, raw.gauge_documents, gauge_rows))
+    w.write("gauge_readings", flatten_gauge_documents(raw.gauge_documents))
+    audit = w.write("ingest_audit", ingest.ingest_audit(raw.station_reports, raw.gauge_documents))
     w.write("ingest_totals", ingest.audit_totals(audit))
 
     t = _curate(raw, w, strict)

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions import (
-    as_double_mean, calendar_year, decade_label, exact_mean, first_word, is_month_day,
+    as_double_mean, calendar_year, decade_label, epoch_day, exact_mean, first_word, is_month_day,
 )
 from firnline.operators.ranking import peak_per_group
 from firnline.operators.trend import add_trend
@@ -130,3 +130,80 @@ def basin_decade_matrix(obs: DataFrame, stations: DataFrame,
     return (per_decade.groupBy("basin").pivot("decade", list(decades))
             .agg(F.first("mean_peak"))
             .select("basin", *[F.col(d).cast("double") for d in decades]))
+
+
+def snowpack_decline(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """How fast April 1 SWE falls or rises, for each watershed code (huc) and for the whole network (huc NULL).
+
+    Each station's April 1 values are compared with one another, never with those
+    of another station, so stations that join or leave don't look like a change.
+    ``in_per_decade`` is the median slope of all pairs (Theil-Sen), and ``tau`` the
+    share of rising pairs less that of falling ones.  A station without two
+    values adds nothing.
+
+    A station has one value a year, so its pairs are bounded by the calendar.
+    They are counted by slope before the median is taken.
+    """
+    hundredths = (F.col("swe_in") * 100).cast("int")
+    series = april1_readings(obs).groupBy("station_id").agg(
+        F.array_sort(F.collect_list(F.struct("yr", hundredths.alias("swe")))).alias("years"))
+    hucs = station_dimension(stations).select("station_id", "huc")
+    pairs = series.filter(F.size("years") > 1).join(hucs, "station_id", "left").select(
+        "huc", F.posexplode(F.expr("""flatten(transform(years, (a, i) -> transform(
+            slice(years, i + 2, size(years)), b -> (b.swe - a.swe) / (b.yr - a.yr))))""")).alias("place", "slope"))
+    slopes = pairs.groupBy("huc", "slope").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("place") == 0).alias("n_stations"))
+    # Every slope counts for its watershed and for the network.
+    network = F.lit(None).cast("string")
+    return (slopes.withColumn("huc", F.explode(F.array_distinct(F.array("huc", network))))
+            .groupBy("huc").agg(
+                F.sum("n_stations").alias("n_stations"), F.sum("n").alias("n_pairs"),
+                (F.percentile("slope", F.lit(0.5), F.col("n")) / 10).alias("in_per_decade"),
+                (F.sum(F.signum("slope") * F.col("n")) / F.sum("n")).alias("tau")))
+
+
+def station_snow_season(obs: DataFrame) -> DataFrame:
+    """Per station and winter, when its snow cover set in, peaked and melted out.
+
+    A winter belongs to the water year in which it ends (October 1 to September 30).
+    The peak is the earliest day with the largest SWE.  The cover set in with the first
+    reading after the last bare one before the peak, and melted out on the first
+    bare one after it (NULL if there is none).  Days without a value are skipped, and winters
+    without snow left out.
+    """
+    season = ["station_id", "water_year"]
+    day = epoch_day(F.col("date"))
+    rows = obs.filter(F.col("swe_in").isNotNull()).select(
+        "station_id", "date", "swe_in", F.year(F.add_months("date", 3)).alias("water_year"))
+    by_season = Window.partitionBy(*season)
+    snow = F.col("swe_in") > 0
+    bare_before = F.coalesce(F.lag("swe_in").over(by_season.orderBy("date")) == 0, F.lit(True))
+    marked = rows.select(
+        *season, "date", "swe_in", (snow & bare_before).alias("sets_in"),
+        F.max(F.struct("swe_in", (-day).alias("earliest"))).over(by_season).alias("peak"))
+    peak_date = F.date_from_unix_date(-F.col("peak.earliest"))
+    found = marked.filter("peak.swe_in > 0").groupBy(*season).agg(
+        F.max(F.when(F.col("sets_in") & (F.col("date") <= peak_date), F.col("date"))).alias("onset_date"),
+        F.any_value(peak_date).alias("peak_date"), F.any_value("peak.swe_in").alias("peak_swe"),
+        F.min(F.when((F.col("swe_in") == 0) & (F.col("date") > peak_date), F.col("date"))).alias("melt_out_date"))
+    return found.withColumn("melt_days", F.datediff("melt_out_date", "peak_date"))
+
+
+def basin_percent_of_normal(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per watershed code (huc) and day, its SWE as a percentage of what is normal for that calendar day.
+
+    A station's normal is the median of its values on the same month and day over all
+    years; February 29 is a day of its own.  Only stations that report on a day count
+    for it, in the total as in the normal, so a silent station changes neither.
+    The percentage is NULL where the normal is 0.
+    """
+    hucs = station_dimension(stations).filter(F.col("huc").isNotNull()).select("station_id", "huc")
+    same_day = Window.partitionBy("station_id", F.month("date"), F.dayofmonth("date"))
+    # Medians of two-place values have at most three places, so their sum is exact.
+    readings = obs.filter(F.col("swe_in").isNotNull()).select(
+        "station_id", "date", "swe_in", F.median("swe_in").over(same_day).cast("decimal(8,3)").alias("normal"))
+    return readings.join(hucs, "station_id").groupBy("huc", "date").agg(
+        F.count(F.lit(1)).alias("n_stations"), F.sum("swe_in").cast("decimal(18,2)").alias("swe_total_in"),
+        F.sum("normal").cast("double").alias("normal_total_in")).withColumn(
+        "pct_of_normal", F.when(F.col("normal_total_in") != 0,
+                                100 * F.col("swe_total_in").cast("double") / F.col("normal_total_in")))

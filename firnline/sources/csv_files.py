@@ -8,7 +8,10 @@ file; readers skip the first line of each file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,15 +64,43 @@ def read_named_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     column fails at once; a file whose header differs from the first one's, or a
     value that does not convert to its declared type, fails the job.
     """
-    options = CSV_OPTIONS | {"enforceSchema": "false"}
-    header = spark.read.options(**options).csv(path).columns
-    places = {name.strip().lower(): name for name in header}
-    if missing := [name for name in schema.fieldNames() if name.lower() not in places]:
+    header, rows = _below_header(spark, path, "FAILFAST")
+    places = {name.strip().lower(): i for i, name in reversed([*enumerate(header)])}
+    columns = _found(rows, places, [name.lower() for name in schema.fieldNames()], path)
+    return rows.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, schema.fields)])
+
+
+def read_text_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The columns ``names`` of headed CSV files as text, an empty field as NULL.
+
+    Names must match exactly, in any order, and other columns are ignored.  A missing column fails
+    at once, and a file whose header differs from the first one's fails the job.  Fields
+    that a short line lacks are NULL.
+    """
+    header, rows = _below_header(spark, path, "PERMISSIVE")
+    places = {name: i for i, name in reversed([*enumerate(header)])}
+    return rows.select(*[c.alias(name) for c, name in zip(_found(rows, places, names, path), names)])
+
+
+def _below_header(spark: SparkSession, path: str, mode: str) -> tuple[list[str], DataFrame]:
+    """The first file's header and the lines of all files below their headers, as text by position."""
+    lines = spark.read.options(**CSV_OPTIONS | {"header": "false", "emptyValue": "", "multiLine": "true"})
+    first = lines.csv(path).first()
+    if first is None:
+        raise MalformedInput(f"{path}: no header")
+    rows = lines.schema(T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(first))])).option(
+        "mode", mode).csv(path)
+    is_header = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(rows.columns, first)])
+    same_names = F.array_sort(F.array(*rows.columns)) == F.array_sort(F.array(*map(F.lit, first)))
+    other = F.raise_error(F.lit(f"{path}: a file has another header")).cast("boolean")
+    return [name or "" for name in first], rows.filter(
+        F.when(is_header, F.lit(False)).when(same_names, other).otherwise(F.lit(True)))
+
+
+def _found(rows: DataFrame, places: dict[str, int], names: Sequence[str], path: str) -> list[Column]:
+    if missing := [name for name in names if name not in places]:
         raise MalformedInput(f"{path}: no column {', '.join(missing)}")
-    text = spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).options(
-        **options, mode="FAILFAST").csv(path)
-    return text.select(*[
-        text[f"`{places[f.name.lower()]}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return [F.col(rows.columns[places[name]]) for name in names]
 
 
 def load_observation_csv(spark: SparkSession, path: str) -> DataFrame:

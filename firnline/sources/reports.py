@@ -21,14 +21,18 @@ Rules, in order:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline import schemas
+from firnline.functions import strict_iso_date, strip_ws
 
-_TRIM = r"regexp_replace({}, '^\\s+|\\s+$', '')"
+# The first five fields of a ``line``, trimmed.
+_FIELDS = (r"transform(slice(split(line, ',', -1), 1, 5), "
+           r"field -> regexp_replace(field, '^\\s+|\\s+$', ''))")
 
 
 class ParsedReports(NamedTuple):
@@ -36,23 +40,31 @@ class ParsedReports(NamedTuple):
     rejects: DataFrame
 
 
-def report_lines(reports: DataFrame) -> DataFrame:
+def count_rows(body: Column | str = "body") -> Column:
+    """How many observation rows ``parse_station_reports`` makes of a body; 0 for NULL."""
+    lines = F.filter(F.split(body, "\n", -1), lambda line: ~(line.startswith("#") | line.startswith("Date")))
+    fields = F.transform(lines, lambda line: F.transform(F.slice(F.split(line, ",", -1), 1, 5), strip_ws))
+    rows = F.filter(fields, lambda f: strict_iso_date(f[0]).isNotNull() & F.forall(
+        F.slice(f, 2, 4), lambda number: (number == "") | number.try_cast(schemas.MEASURE).isNotNull()))
+    return F.coalesce(F.array_size(rows), F.lit(0)).cast("long")
+
+
+def report_lines(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Candidate data lines of every non-NULL body, with trimmed fields and parse results."""
     # The generator splits and trims each line once; the filters read its finished columns.
-    trimmed = _TRIM.format("field")
     lines = reports.filter(F.col("body").isNotNull()).select(
-        "report_id", "station_id", "station_name",
+        "report_id", "station_id", "station_name", *carry,
         F.expr("inline(transform(split(body, '\n', -1), (line, i) -> struct("
                "CAST(i + 1 AS int) AS line_no, line, "
-               f"transform(slice(split(line, ',', -1), 1, 5), field -> {trimmed}) AS fields)))"))
+               f"{_FIELDS} AS fields)))"))
     parsed = lines.filter(
         "NOT (startswith(line, '#') OR startswith(line, 'Date')) AND fields[0] <> ''"
     ).selectExpr(
-        "report_id", "station_id", "station_name", "line_no", "line",
+        "report_id", "station_id", "station_name", *carry, "line_no", "line",
         *[f"nullif(get(fields, {i}), '') AS __f{i}" for i in range(5)])
     measures = schemas.MEASURES
     return parsed.selectExpr(
-        "report_id", "line_no", "station_id", "station_name", "line",
+        "report_id", "line_no", "station_id", "station_name", *carry, "line",
         "CASE WHEN __f0 RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_cast(__f0 AS date) END AS date",
         *[f"try_cast(__f{i + 1} AS decimal(5,2)) AS {m}" for i, m in enumerate(measures)],
         "(" + " OR ".join(f"(__f{i + 1} IS NOT NULL AND try_cast(__f{i + 1} AS decimal(5,2)) IS NULL)"
@@ -60,11 +72,11 @@ def report_lines(reports: DataFrame) -> DataFrame:
     )
 
 
-def parse_station_reports(reports: DataFrame) -> ParsedReports:
-    """Typed observation rows and quarantined lines of the landed reports."""
-    lines = report_lines(reports)
+def parse_station_reports(reports: DataFrame, carry: Sequence[str] = ()) -> ParsedReports:
+    """Typed observation rows (with the ``carry`` columns of their report) and quarantined lines."""
+    lines = report_lines(reports, carry)
     good = F.col("date").isNotNull() & ~F.col("__bad_number")
-    rows = lines.filter(good).select(*schemas.REPORT_OBSERVATIONS.fieldNames())
+    rows = lines.filter(good).select(*schemas.REPORT_OBSERVATIONS.fieldNames(), *carry)
     rejects = lines.filter(~good).select(
         "report_id", "line_no",
         F.regexp_replace("line", "\r$", "").alias("line"),

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firnline import schemas
 from firnline.functions import calendar_year
 from firnline.plans import curate, flow as flow_plans, snow
-from firnline.plans.ingest import gauge_audit, report_audit
+from firnline.plans.ingest import AUDIT_COLUMNS, gauge_fetches, latest_fetches, report_fetches
 from firnline.sources.gauge_json import flatten_gauge_documents
 from firnline.sources.partitioned import (
     ObservationStore, Staging, list_folder, path_exists, remove_folder, replace_partitions)
@@ -240,14 +240,15 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
 def report_landing(spark: SparkSession, root: str) -> BatchLanding:
     def parse(reports: DataFrame) -> dict[str, DataFrame]:
         parsed = parse_station_reports(reports)
-        return {"rows": parsed.rows, "rejects": parsed.rejects, "audit": report_audit(reports, parsed.rows)}
+        return {"rows": parsed.rows, "rejects": parsed.rejects,
+                "audit": report_fetches(reports).select(*AUDIT_COLUMNS)}
     return BatchLanding(spark, root, "report_id", parse)
 
 
 def gauge_landing(spark: SparkSession, root: str) -> BatchLanding:
     def parse(documents: DataFrame) -> dict[str, DataFrame]:
-        rows = flatten_gauge_documents(documents)
-        return {"rows": rows, "audit": gauge_audit(documents, rows)}
+        return {"rows": flatten_gauge_documents(documents),
+                "audit": gauge_fetches(documents).select(*AUDIT_COLUMNS)}
     return BatchLanding(spark, root, "doc_id", parse)
 
 
@@ -269,3 +270,23 @@ def gauge_document_stream_ingest(spark: SparkSession, feed_path: str, root: str,
     feed = read_feed(spark, feed_path, schemas.GAUGE_DOCUMENTS, files_per_batch)
     writer = feed.writeStream.foreachBatch(lambda df, batch_id: landing.load(df, batch_id))
     return _run(writer, f"{root}/checkpoint", available_now), landing
+
+
+# Source status ------------------------------------------------------------------
+
+def source_status_stream(spark: SparkSession, reports_path: str, documents_path: str, root: str,
+                         available_now: bool = True, files_per_batch: int | None = None
+                         ) -> tuple[StreamingQuery, VersionedTable]:
+    """Keep per source its latest fetch and the numbers of fetches and failures.
+
+    Reports and documents are two streams that end in one state, keyed by kind and
+    source and stored with the progress of both.  A batch that is run again starts from
+    the state before it, so no fetch counts twice; a late fetch never replaces a newer one.
+    """
+    table = VersionedTable(spark, f"{root}/latest_by_source")
+    reports = read_feed(spark, reports_path, schemas.STATION_REPORTS, files_per_batch)
+    documents = read_feed(spark, documents_path, schemas.GAUGE_DOCUMENTS, files_per_batch)
+    latest = latest_fetches(report_fetches(reports).unionByName(gauge_fetches(documents)))
+    writer = latest.writeStream.outputMode("update").foreachBatch(
+        lambda df, _: table.upsert(df, ["kind", "source_id"]))
+    return _run(writer, f"{root}/checkpoint", available_now), table

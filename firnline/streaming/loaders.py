@@ -1,21 +1,20 @@
 """Exactly-once landing of parsed payloads, for batch reruns and streams alike.
 
-A ``BatchLanding`` writes each batch's outputs under ``batch=<id>``
-partitions and then records the batch's source ids in a ``loaded`` table;
-that last write is the commit.  Readers see only committed batches, so a
-batch stopped midway leaves nothing visible, and rerunning it overwrites
-its own partitions.  Sources already loaded are skipped, so a payload that
-lands twice is parsed once.
+Each load writes its outputs under a new name and then records the ids of its
+sources under that name in a ``loaded`` table; that last write is the commit.
+Readers see only committed loads, so one that stopped midway leaves nothing
+visible and is simply run again.  Sources already loaded are skipped, so a
+payload that lands twice is parsed once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from firnline.sources.partitioned import path_exists
+from firnline.sources.partitioned import list_folder, path_exists
 
 
 class BatchLanding:
@@ -29,32 +28,33 @@ class BatchLanding:
         self.parse = parse
         self.loaded_path = f"{self.root}/loaded"
 
+    def committed(self) -> list[str]:
+        """Folder names of all complete loads."""
+        return [name for name in list_folder(self.spark, self.loaded_path)
+                if path_exists(self.spark, f"{self.loaded_path}/{name}/_SUCCESS")]
+
+    def _read(self, name: str) -> DataFrame | None:
+        folders = [f"{self.root}/{name}/{load}" for load in self.committed()]
+        return self.spark.read.parquet(*folders) if folders else None
+
     def loaded_ids(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.loaded_path):
-            return None
-        return self.spark.read.parquet(self.loaded_path)
+        return self._read("loaded")
 
-    def load(self, sources: DataFrame, batch_id: str | int) -> None:
-        """Parse and land the sources not loaded yet, then commit them."""
+    def load(self, sources: DataFrame, batch_id: str | int = "load") -> None:
+        """Parse and land the sources not loaded yet, then commit them.
+
+        ``batch_id`` only makes the load's folders easier to find: it may come again,
+        as it does when a stream begins anew, without touching earlier loads.
+        """
         done = self.loaded_ids()
         if done is not None:
-            # A rerun of this batch must see its own ids as not loaded yet.
-            done = done.filter(F.col("batch").cast("string") != str(batch_id)).select(self.id_column)
             sources = sources.join(done, self.id_column, "left_anti")
         sources = sources.dropDuplicates([self.id_column])
+        load = f"batch={batch_id}-{uuid.uuid4().hex}"
         for name, df in self.parse(sources).items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
-        (sources.select(self.id_column).write.mode("overwrite")
-         .parquet(f"{self.loaded_path}/batch={batch_id}"))
+            df.write.parquet(f"{self.root}/{name}/{load}")
+        sources.select(self.id_column).write.parquet(f"{self.loaded_path}/{load}")
 
     def output(self, name: str) -> DataFrame | None:
-        """Rows of committed batches only."""
-        path = f"{self.root}/{name}"
-        done = self.loaded_ids()
-        if done is None or not path_exists(self.spark, path):
-            return None
-        committed = done.select(F.col("batch").cast("string").alias("__b")).distinct()
-        rows = self.spark.read.parquet(path)
-        return (rows.join(committed, F.col("batch").cast("string") == F.col("__b"),
-                          "left_semi")
-                .drop("batch"))
+        """Rows of committed loads only."""
+        return self._read(name)

@@ -66,11 +66,7 @@ def test_gauge_documents_read_only_the_first_block(spark):
                    (1, 1, "0901", "G", dt.date(2020, 6, 2), D("-999999.0000")),
                    (1, 2, "0901", "G", dt.date(2020, 6, 3), None)]
     audit = ingest_audit(reports(spark, [("2001-01-01,1\n2001-01-02,2", None), ("# empty", None),
-                                         (None, "timeout")]),
-                         parse_station_reports(reports(spark, [("2001-01-01,1\n2001-01-02,2", None),
-                                                               ("# empty", None),
-                                                               (None, "timeout")])).rows,
-                         docs, flatten_gauge_documents(docs))
+                                         (None, "timeout")]), docs)
     got = {(r.kind, r.fetch_id): (r.status, r.n_rows) for r in audit.collect()}
     assert got == {("report", 1): ("ok", 2), ("report", 2): ("ok", 0), ("report", 3): ("timeout", 0),
                    ("gauge", 1): ("ok", 3), ("gauge", 2): ("ok", 0), ("gauge", 3): ("ok", 0),
