@@ -17,6 +17,21 @@ def is_month_day(date: Column, month: int = 4, day: int = 1) -> Column:
     return (F.month(date) == month) & (F.dayofmonth(date) == day)
 
 
+#: Years of which ``on_month_day`` names the day to the file reader.
+NAMED_YEARS = range(1980, 2031)
+
+
+def on_month_day(name: str = "date", month: int = 4, day: int = 1) -> Column:
+    """The filter ``is_month_day`` on a column, written so that a Parquet reader can skip what lies between these days.
+
+    Readers compare a column's range in each part of a file with literal values only.
+    The days of NAMED_YEARS are therefore also given as such; all other years pass.
+    """
+    days = [f"DATE'{year}-{month:02}-{day:02}'" for year in NAMED_YEARS]
+    named = " OR ".join([f"{name} < {days[0]}", f"{name} > {days[-1]}", *(f"{name} = {d}" for d in days)])
+    return is_month_day(F.col(name), month, day) & F.expr(f"({named})")
+
+
 def is_summer(date: Column, first_month: int = 6, last_month: int = 8) -> Column:
     """True from the first day of ``first_month`` to the last of ``last_month``."""
     return F.month(date).between(first_month, last_month)

@@ -2,13 +2,15 @@
 
 ``data_dir`` is the folder holding the raw tables as ``<name>.parquet``.
 Each function reads the raw tables it needs, builds the curated tables it
-depends on (observations, streamflow, indices) and returns the job's result
-as a lazy DataFrame.  Jobs that write tables put them under a fresh folder
+depends on (observations, streamflow, indices) or reads them where they are
+stored (``CURATED_DIR``), and returns the job's result as a lazy DataFrame.  Jobs that write tables put them under a fresh folder
 beneath the session's checkpoint root and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +26,48 @@ from firnline.sources.tables import RawTables, table_glob
 from firnline.streaming import jobs as stream_jobs
 
 
-def _obs(t: RawTables) -> DataFrame:
+#: Session setting: the folder that ``curate_all_tables`` has written.  With it the analyses
+#: read the stored curated tables; without it they curate the raw tables each time.
+CURATED_DIR = "spark.firnline.curatedDir"
+
+
+def _curated(t: RawTables, name: str, build: Callable[[RawTables], DataFrame]) -> DataFrame:
+    folder = t.spark.conf.get(CURATED_DIR, None)
+    return t.spark.read.parquet(f"{folder.rstrip('/')}/{name}") if folder else build(t)
+
+
+def _build_obs(t: RawTables) -> DataFrame:
     return curate.curate_observations(t.snow_readings, t.snow_stations).table
 
 
-def _flow(t: RawTables) -> DataFrame:
+def _build_flow(t: RawTables) -> DataFrame:
     return curate.curate_streamflow(t.flow_readings).table
 
 
-def _oni(t: RawTables) -> DataFrame:
+def _build_oni(t: RawTables) -> DataFrame:
     return curate.oni_normalize(t.oni_seasons).table
 
 
-def _pdo(t: RawTables) -> DataFrame:
+def _build_pdo(t: RawTables) -> DataFrame:
     return curate.pdo_normalize(t.pdo_wide).table
 
 
+def _obs(t: RawTables) -> DataFrame:
+    return _curated(t, "observations", _build_obs)
+
+
+def _flow(t: RawTables) -> DataFrame:
+    return _curated(t, "streamflow", _build_flow)
+
+
+def _oni(t: RawTables) -> DataFrame:
+    return _curated(t, "oni", _build_oni)
+
+
+def _pdo(t: RawTables) -> DataFrame:
+    return _curated(t, "pdo_long", _build_pdo)
+
+
 def _indices(t: RawTables) -> DataFrame:
     return curate.climate_indices_monthly(_oni(t), _pdo(t))
 
@@ -47,7 +75,7 @@ def _indices(t: RawTables) -> DataFrame:
 # Curated tables ------------------------------------------------------------
 
 def curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _obs(RawTables(spark, data_dir))
+    return _build_obs(RawTables(spark, data_dir))
 
 
 def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +85,7 @@ def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_streamflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(RawTables(spark, data_dir))
+    return _build_flow(RawTables(spark, data_dir))
 
 
 def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +99,11 @@ def streamflow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oni_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _oni(RawTables(spark, data_dir))
+    return _build_oni(RawTables(spark, data_dir))
 
 
 def pdo_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pdo(RawTables(spark, data_dir))
+    return _build_pdo(RawTables(spark, data_dir))
 
 
 def pdo_wide_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,11 @@ def curate_observations(readings: DataFrame, stations: DataFrame) -> Curated:
     Superseded readings are discarded, not quarantined, so accepted plus
     rejected pairs are exactly the distinct station-days of the feed.
     """
-    classified = classify_observations(readings, stations)
+    return split_observations(classify_observations(readings, stations))
+
+
+def split_observations(classified: DataFrame) -> Curated:
+    """The accepted and the rejected rows of classified readings."""
     ok = F.size("failed_rules") == 0
     table = classified.filter(ok).select(*schemas.OBSERVATIONS.fieldNames())
     rejects = classified.filter(~ok).select(

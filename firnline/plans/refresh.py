@@ -9,6 +9,7 @@ one row per written table with its row count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +48,20 @@ class RunWriter:
 
 
 def _curate(raw: RawTables, w: RunWriter, strict: bool) -> dict[str, DataFrame]:
-    """Write the five curated tables and their quarantines; return them read back."""
+    """Write the five curated tables and their quarantines; return them read back.
+
+    Observations are stored by day, so that readers of some days or years skip the other files.
+    """
     stations = w.write("stations", curate.station_dimension(raw.snow_stations))
-    obs = curate.curate_observations(raw.snow_readings, stations)
+    # Both tables come from one curation of the feed, which waits on the executors' disks.
+    checked = curate.classify_observations(raw.snow_readings, stations).persist(StorageLevel.DISK_ONLY)
+    obs = curate.split_observations(checked)
     if strict:
         quality.assert_no_violations(obs.rejects, "observations")
-    obs_table = w.write("observations", obs.table)
+    obs_table = w.write("observations", obs.table.repartitionByRange("date", "station_id").sortWithinPartitions(
+        "date", "station_id"))
     w.write("observations_quarantine", obs.rejects)
+    checked.unpersist()
     streamflow = curate.curate_streamflow(raw.flow_readings)
     flow_table = w.write("streamflow", streamflow.table)
     w.write("streamflow_quarantine", streamflow.rejects)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions import (
-    as_double_mean, calendar_year, decade_label, epoch_day, exact_mean, first_word, is_month_day,
+    as_double_mean, calendar_year, decade_label, epoch_day, exact_mean, first_word, on_month_day,
 )
 from firnline.operators.ranking import peak_per_group
 from firnline.operators.trend import add_trend
@@ -25,7 +25,7 @@ DECADES = ("1970s", "1980s", "1990s", "2000s", "2010s", "2020s")
 
 def april1_readings(obs: DataFrame, non_null: bool = True) -> DataFrame:
     """OBS rows dated April 1 (with a SWE value unless ``non_null`` is False), with ``yr``."""
-    rows = obs.filter(is_month_day(F.col("date")))
+    rows = obs.filter(on_month_day("date"))
     if non_null:
         rows = rows.filter(F.col("swe_in").isNotNull())
     return rows.withColumn("yr", calendar_year(F.col("date")))
