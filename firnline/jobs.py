@@ -21,6 +21,7 @@ from firnline.plans import curate, enso, flow, ingest, quality, refresh, snow
 from firnline.session import new_work_dir
 from firnline.sources import csv_files, partitioned
 from firnline.sources.gauge_json import flatten_gauge_documents
+from firnline.sources.observation_store import ObservationStore
 from firnline.sources.reports import parse_station_reports
 from firnline.sources.tables import RawTables, table_glob
 from firnline.streaming import jobs as stream_jobs
@@ -384,8 +385,7 @@ def readings_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
     ``store_dir`` is the lasting table's folder; without it a new table is begun.
     """
     t = RawTables(spark, data_dir)
-    store = partitioned.ObservationStore(spark, store_dir or new_work_dir(spark, "observation_store"),
-                                         t.snow_stations)
+    store = ObservationStore(spark, store_dir or new_work_dir(spark, "observation_store"), t.snow_stations)
     store.merge(t.snow_readings)
     return store.observations()
 

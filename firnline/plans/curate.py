@@ -94,6 +94,13 @@ def check_observations(latest: DataFrame, stations: DataFrame) -> DataFrame:
     return cleaned.withColumn("failed_rules", observation_rules(cleaned, known)).drop("__known")
 
 
+def rejected_readings(latest: DataFrame, stations: DataFrame) -> DataFrame:
+    """The readings that break a rule, as sent, with all rules that each breaks."""
+    fields = schemas.SNOW_READINGS.fieldNames()
+    checked = check_observations(latest.select(*fields, F.struct(*fields).alias("sent")), stations)
+    return checked.filter(F.size("failed_rules") > 0).select("sent.*", "failed_rules")
+
+
 def curate_observations(readings: DataFrame, stations: DataFrame) -> Curated:
     """The curated observation table: one row per accepted station-day.
 

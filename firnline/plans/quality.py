@@ -51,13 +51,8 @@ def observation_range_violations(readings: DataFrame, strict: bool = False) -> D
 
 def observation_quarantine(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The latest reading of each station-day that curation rejects, as sent, with all rules it breaks."""
-    fields = schemas.SNOW_READINGS.fieldNames()
-    latest = latest_arrival(readings.select(*fields)).withColumn("sent", F.struct(*fields))
-    known = stations.select("station_id").distinct().withColumn("known", F.lit(True))
-    checked = curate.clean_measures(latest).join(known, "station_id", "left")
-    rules = curate.observation_rules(checked, F.coalesce("known", F.lit(False)))
-    return checked.withColumn("failed_rules", rules).filter(F.size("failed_rules") > 0).select(
-        "sent.*", "failed_rules")
+    latest = latest_arrival(readings.select(*schemas.SNOW_READINGS.fieldNames()))
+    return curate.rejected_readings(latest, stations)
 
 
 def streamflow_quarantine(flow: DataFrame, backfill: DataFrame) -> DataFrame:

@@ -3,19 +3,8 @@
 ``write_by_year`` stores observations partitioned by calendar year with
 dynamic partition overwrite: rewriting replaces only the years written.
 
-``ObservationStore`` keeps the curated observation table current as
-telemetry arrives in batches, without rebuilding it.  It stores three tables
-partitioned by calendar year (``partitions`` can add the month for finer
-rewrites when a year is very large):
-
-* ``latest``  the winning (latest-arriving) reading of every station-day
-  seen so far, rejected or not, so an older reading arriving afterwards
-  can never resurrect a pair whose newer reading was rejected;
-* ``observations``  the curated table: accepted latest readings, cleaned;
-* ``quarantine``  the rejected latest readings with the rules they fail.
-
-A merge touches only the partitions holding the batch's station-days, and
-``Staging`` makes it safe to stop and to repeat at any point.
+``Staging`` replaces partitions of a stored table safely, and ``VersionedTable``
+keeps a small table of which every change is a new version.
 """
 
 from __future__ import annotations
@@ -26,12 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline import schemas
 from firnline.functions import calendar_year
-from firnline.operators.ranking import latest_arrival
-from firnline.plans.curate import classify_observations
-
-READING_COLUMNS = schemas.SNOW_READINGS.fieldNames()
 
 
 def write_by_year(obs: DataFrame, path: str) -> None:
@@ -117,76 +101,39 @@ class Staging:
         remove_folder(self.spark, path)
 
 
-class ObservationStore:
-    """Curated observations maintained by merging batches of telemetry."""
-
-    def __init__(self, spark: SparkSession, root: str, stations: DataFrame,
-                 partitions: tuple[str, ...] = ("year",)):
-        self.spark = spark
-        self.partitions = list(partitions)
-        self.root = root.rstrip("/")
-        self.stations = stations
-        self.latest_path = f"{self.root}/latest"
-        self.table_path = f"{self.root}/observations"
-        self.quarantine_path = f"{self.root}/quarantine"
-        self.staging = Staging(spark, f"{self.root}/staging", self._publish)
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        """A stored table with its declared schema, also when it is empty or not there yet."""
-        schema += "".join(f", {p} int" for p in self.partitions)
-        if path_exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
-
-    def latest(self) -> DataFrame:
-        return self._read(self.latest_path, _ddl(schemas.SNOW_READINGS))
-
-    def observations_by_partition(self) -> DataFrame:
-        """The curated table as stored, with the partition columns."""
-        return self._read(self.table_path, _ddl(schemas.OBSERVATIONS))
-
-    def observations(self) -> DataFrame:
-        return self.observations_by_partition().select(*schemas.OBSERVATIONS.fieldNames())
-
-    def quarantine(self) -> DataFrame:
-        """The current winners that fail a rule; one row per station-day."""
-        return self._read(self.quarantine_path, _ddl(schemas.SNOW_READINGS) + ", failed_rules array<string>"
-                          ).drop(*self.partitions)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of raw readings.
-
-        The latest arrival of a station-day wins in any order, so merging a
-        batch again, also after others, changes nothing.
-        """
-        self.staging.recover()
-        self.staging.merge(self.merged_partitions(batch), self.partitions)
-
-    def merged_partitions(self, batch: DataFrame) -> DataFrame:
-        """The winners of all partitions that ``batch`` touches, classified and cleaned."""
-        parts = self.partitions
-        winners = latest_arrival(batch.select(*READING_COLUMNS)).withColumns(
-            {"year": calendar_year(F.col("date")), "month": F.month("date").cast("int")}
-        ).select(*READING_COLUMNS, *parts)
-        touched = winners.select(*parts).distinct()
-        current = self.latest().join(F.broadcast(touched), parts, "left_semi")
-        merged = latest_arrival(current.select(*READING_COLUMNS, *parts).unionByName(winners))
-        classified = classify_observations(merged.select(*READING_COLUMNS), self.stations)
-        return merged.join(classified.select(
-            "station_id", "date", "failed_rules", *[F.col(m).alias(f"clean_{m}") for m in schemas.MEASURES]),
-            ["station_id", "date"])
-
-    def _publish(self, staged: DataFrame) -> None:
-        parts = self.partitions
-        touched = staged.select(*parts).distinct()
-        replace_partitions(staged.select(*READING_COLUMNS, *parts), self.latest_path, parts, touched)
-        accepted = staged.filter(F.size("failed_rules") == 0).select(
-            "station_id", "date", *[F.col(f"clean_{m}").alias(m) for m in schemas.MEASURES], *parts)
-        replace_partitions(accepted, self.table_path, parts, touched)
-        rejected = staged.filter(F.size("failed_rules") > 0)
-        replace_partitions(rejected.select(*READING_COLUMNS, "failed_rules", *parts),
-                           self.quarantine_path, parts, touched)
-
-
-def _ddl(schema) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+class VersionedTable:
+    """A small table of which every change writes a complete new version.
+
+    The newest complete version counts, so a stop while one is written loses
+    nothing, and applying the same rows again gives an equal table.  Versions
+    that this object wrote are removed when two newer ones exist.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.written: list[int] = []
+
+    def version(self) -> int | None:
+        """Number of the newest complete version."""
+        numbers = sorted((int(name[2:]) for name in list_folder(self.spark, self.path)
+                          if name.startswith("v=")), reverse=True)
+        return next((n for n in numbers if path_exists(self.spark, f"{self.path}/v={n}/_SUCCESS")), None)
+
+    def read(self) -> DataFrame | None:
+        newest = self.version()
+        return None if newest is None else self.spark.read.parquet(f"{self.path}/v={newest}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        number = 1 + (self.version() or 0)
+        rows.write.mode("overwrite").parquet(f"{self.path}/v={number}")
+        self.written.append(number)
+        if len(self.written) > 2:
+            remove_folder(self.spark, f"{self.path}/v={self.written.pop(0)}")
+
+    def upsert(self, updates: DataFrame, keys: list[str]) -> None:
+        """Replace or add the rows with the keys of ``updates``."""
+        current = self.read()
+        if current is not None:
+            updates = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        self.replace(updates)

@@ -27,8 +27,8 @@ from firnline.functions import calendar_year
 from firnline.plans import curate, flow as flow_plans, snow
 from firnline.plans.ingest import AUDIT_COLUMNS, gauge_fetches, latest_fetches, report_fetches
 from firnline.sources.gauge_json import flatten_gauge_documents
-from firnline.sources.partitioned import (
-    ObservationStore, Staging, list_folder, path_exists, remove_folder, replace_partitions)
+from firnline.sources.observation_store import ObservationStore
+from firnline.sources.partitioned import Staging, VersionedTable, path_exists, replace_partitions
 from firnline.sources.reports import parse_station_reports
 from firnline.streaming.loaders import BatchLanding
 
@@ -61,28 +61,27 @@ def readings_stream_ingest(spark: SparkSession, feed_path: str, stations: DataFr
 
 
 class DailyTotals:
-    """Network daily SWE totals recomputed for the months a batch touched."""
+    """Network daily SWE totals, computed anew for the days that a batch touched."""
 
     def __init__(self, spark: SparkSession, store: ObservationStore, root: str):
         self.spark = spark
         self.store = store
-        self.path = f"{root}/daily_totals"
+        self.totals = VersionedTable(spark, f"{root}/daily_totals")
 
     def refresh(self, batch: DataFrame) -> None:
-        """Recompute the totals of every year the batch touched, from the curated store."""
-        touched = batch.select(calendar_year(F.col("date")).alias("year")).distinct()
-        obs = (self.store.observations_by_partition().join(F.broadcast(touched), "year", "left_semi")
-               .select(*schemas.OBSERVATIONS.fieldNames()))
-        # Years whose last value was removed are emptied as well.
-        replace_partitions(snow.network_daily_swe_total(obs), self.path, ["yr"],
-                           touched.withColumnRenamed("year", "yr"))
+        """Take the totals of all days of the batch from the curated store."""
+        days = batch.select("date").distinct()
+        years = [r.year for r in days.select(calendar_year(F.col("date")).alias("year")).distinct().collect()]
+        obs = self.store.observations(years).join(days, "date", "left_semi")
+        # A day whose last value was removed keeps a row without a total.
+        self.totals.upsert(days.join(snow.network_daily_swe_total(obs), "date", "left"), ["date"])
 
     def table(self) -> DataFrame:
-        columns = "date date, total_swe decimal(15,2), n_stations long, yr int"
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], columns).select("date", "yr", "total_swe", "n_stations")
-        return self.spark.read.schema(columns).parquet(self.path).select(
-            "date", "yr", "total_swe", "n_stations")
+        columns = ["date", "yr", "total_swe", "n_stations"]
+        found = self.totals.read()
+        if found is None:
+            return self.spark.createDataFrame([], "date date, yr int, total_swe decimal(15,2), n_stations long")
+        return found.filter("n_stations is not null").select(*columns)
 
 
 def network_daily_total_stream(spark: SparkSession, feed_path: str, stations: DataFrame, root: str,
@@ -197,40 +196,6 @@ def station_catalog_stream(spark: SparkSession, feed_path: str, root: str,
     return _run(writer, f"{root}/checkpoint", available_now), out
 
 
-class VersionedTable:
-    """A small table of which every change writes a complete new version.
-
-    The newest complete version counts, so a stop while one is written loses
-    nothing, and applying the same rows again gives an equal table.  Versions
-    that this object wrote are removed when two newer ones exist.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-        self.written: list[int] = []
-
-    def version(self) -> int | None:
-        """Number of the newest complete version."""
-        numbers = sorted((int(name[2:]) for name in list_folder(self.spark, self.path)
-                          if name.startswith("v=")), reverse=True)
-        return next((n for n in numbers if path_exists(self.spark, f"{self.path}/v={n}/_SUCCESS")), None)
-
-    def read(self) -> DataFrame | None:
-        newest = self.version()
-        return None if newest is None else self.spark.read.parquet(f"{self.path}/v={newest}")
-
-    def upsert(self, updates: DataFrame, keys: list[str]) -> None:
-        """Replace or add the rows with the keys of ``updates``."""
-        current = self.read()
-        if current is not None:
-            updates = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        number = 1 + (self.version() or 0)
-        updates.write.mode("overwrite").parquet(f"{self.path}/v={number}")
-        self.written.append(number)
-        if len(self.written) > 2:
-            remove_folder(self.spark, f"{self.path}/v={self.written.pop(0)}")
-
-
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     return VersionedTable(spark, path).read()
 

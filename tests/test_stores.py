@@ -1,6 +1,7 @@
 """Writes, merges, restarts and streams reproduce the batch results."""
 
 import datetime
+import glob
 import os
 import shutil
 
@@ -13,6 +14,7 @@ from rows import flow, readings, stations
 from firnline import schemas
 from firnline.plans import curate
 from firnline.sources import csv_files, partitioned
+from firnline.sources.observation_store import ObservationStore
 from firnline.sources.tables import RawTables
 from firnline.streaming import jobs as stream_jobs
 
@@ -68,7 +70,7 @@ def _batches(spark, folder):
 
 def test_upsert_in_batches_equals_batch_curation(spark, workdir):
     raw, parts = _batches(spark, data_dir("sf0.001"))
-    store = partitioned.ObservationStore(spark, workdir, raw.snow_stations)
+    store = ObservationStore(spark, workdir, raw.snow_stations)
     # The newest batch first, then the older ones, then two again: order and repeats don't matter.
     for i in (2, 0, 1, 0, 2):
         store.merge(parts[i])
@@ -78,30 +80,70 @@ def test_upsert_in_batches_equals_batch_curation(spark, workdir):
     assert ok, msg
 
 
-def test_interrupted_merge_restarts_from_staging(spark, workdir):
+def test_stopped_merges_and_compactions_are_invisible_and_can_be_repeated(spark, workdir):
     raw, parts = _batches(spark, data_dir("sf0.001"))
-    store = partitioned.ObservationStore(spark, workdir, raw.snow_stations)
+    store = ObservationStore(spark, workdir, raw.snow_stations, compact_after=2)
     store.merge(parts[0])
-    # Stop after staging the next batch, before it is published.
-    store.staging.write(store.merged_partitions(parts[1]), store.partitions)
-    store.merge(parts[2])
+    first = store.observations().count()
+    # A merge that stopped while it wrote: its folder isn't complete.
+    stopped = store._write(parts[1], "changes")
+    os.remove(os.path.join(workdir, "changes", stopped, "_SUCCESS"))
+    # A compaction that stopped before its manifest: nothing names its folder.
+    store._write(parts[2].withColumn("year", F.year("date")), "years", partition_by=["year"])
+    assert store.observations().count() == first
+    for part in (parts[2], parts[1]):
+        store = ObservationStore(spark, workdir, raw.snow_stations, compact_after=2)  # as a new run would
+        store.merge(part)
     expected = curate.curate_observations(raw.snow_readings, raw.snow_stations).table
     ok, msg = same_rows([tuple(r) for r in store.observations().collect()],
                         [tuple(r) for r in expected.collect()])
     assert ok, msg
 
 
+def test_compaction_changes_no_row_and_a_late_reading_rewrites_no_year(spark, workdir):
+    raw, parts = _batches(spark, data_dir("sf0.001"))
+    store = ObservationStore(spark, workdir, raw.snow_stations, compact_after=3)
+    expected = [tuple(r) for r in curate.curate_observations(raw.snow_readings, raw.snow_stations).table.collect()]
+    for i, part in enumerate([*parts, *parts, parts[1]]):
+        store.merge(part)
+        if i == 2:
+            assert store._files()[1] == []  # compacted
+            before = store.observations()
+    assert same_rows([tuple(r) for r in before.collect()], expected)[0]  # still readable after a compaction
+    assert same_rows([tuple(r) for r in store.observations().collect()], expected)[0]
+    some = {2001, 2010}
+    assert same_rows([tuple(r) for r in store.observations(some).collect()],
+                     [r for r in expected if r[1].year in some])[0]
+    store.compact()
+
+    def files():
+        return {f: os.path.getsize(f) for f in glob.glob(f"{workdir}/**/*.parquet", recursive=True)}
+
+    had = files()
+    late = parts[0].filter("station_id is not null").limit(1).withColumns(
+        {"received_at": F.lit("2030-01-01").cast("timestamp"), "swe_in": F.lit(1.25).cast("decimal(5,2)")})
+    late = spark.createDataFrame(late.collect(), schemas.SNOW_READINGS)
+    store.merge(late)
+    new = {f: size for f, size in files().items() if f not in had}
+    assert len(files()) == len(had) + len(new) and sum(new.values()) < 20_000
+    key = late.first()
+    day = (F.col("station_id") == key.station_id) & (F.col("date") == key.date)
+    assert [float(r.swe_in) for r in store.observations().filter(day).collect()] in ([1.25], [])
+    assert store.latest().filter(day).first().received_at.year == 2030
+
+
 def test_quarantine_follows_the_current_winners(spark, workdir):
     cat = stations(spark, [(1, "Pine Top", None, None)])
     day = (1, "x", "2001-04-01")
-    store = partitioned.ObservationStore(spark, workdir, cat)
+    store = ObservationStore(spark, workdir, cat)
     store.merge(readings(spark, [(1, *day, -1, None, None, None, "2001-04-02 00:00:00")]))
     assert store.observations().count() == 0 and store.quarantine().count() == 1
     store.merge(readings(spark, [(2, *day, -2, None, None, None, "2001-04-01 00:00:00")]))
     assert [r.reading_seq for r in store.quarantine().collect()] == [1]
     store.merge(readings(spark, [(3, *day, 2, None, None, None, "2001-04-03 00:00:00")]))
     assert store.quarantine().count() == 0 and store.observations().count() == 1
-    assert os.listdir(os.path.join(workdir, "staging")) == []
+    store.compact()
+    assert store.quarantine().count() == 0 and store.observations().count() == 1
 
 
 def test_gauge_peaks_survive_a_batch_outside_the_period(spark, workdir):
