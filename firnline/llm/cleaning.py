@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firnline.llm.jaccard_join import near_duplicates
-from firnline.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from firnline.llm.language_id import UNDETERMINED, fit_language_model, predicted_language
 from firnline.llm.source_mix import mix_sources
-from firnline.llm.tables import stored
+from firnline.llm.tables import free_name, stored
 
 
 def with_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
@@ -19,8 +20,9 @@ def with_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
     model = fit_language_model(docs)
     if not model.languages:
         return docs
-    return identify_languages(docs, model).filter(
-        f"lang_pred <> '{UNDETERMINED}' and score >= {least}").select(*docs.columns)
+    found = free_name(docs, "prediction")
+    return docs.withColumn(found, predicted_language(model)).filter(
+        f"{found}.lang_pred <> '{UNDETERMINED}' and {found}.score >= {least}").drop(found)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -36,4 +38,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
     """All rows, in the order in which the mixture of sources takes them."""
-    return mix_sources(docs).orderBy("slot", "doc_id").select(*docs.columns)
+    packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
+    return mix_sources(packed).orderBy("slot", "doc_id").select("document.*")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firnline.llm.tables import read_table, stored
+from firnline.llm.tables import free_name, read_table, stored
 from firnline.llm.text_arrays import SEGMENT, byte_codes, text_bytes
 
 MIN_CHUNK, MEAN_BITS, MAX_CHUNK = 512, 11, 16384
@@ -171,7 +171,9 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     once, often = keys.filter("copies = 1"), keys.filter("copies > 1")
     if often.isEmpty():
         return matching(once)
-    return matching(once).unionByName(matching(often).dropDuplicates(["doc_id", "text"]))
+    whole = free_name(docs, "whole_text")
+    repeated = matching(often).withColumn(whole, F.coalesce("text", F.lit("")))
+    return matching(once).unionByName(repeated.dropDuplicates(["doc_id", whole]).drop(whole))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

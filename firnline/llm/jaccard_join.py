@@ -130,15 +130,35 @@ def _arrays(blobs: list[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(blob, np.uint64) for blob in blobs]
 
 
+def spanning_links(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of some true cells that join all that the true cells of a matrix join.
+
+    There are fewer of them than rows and columns together, however many cells are true.
+    """
+    found: list[tuple[int, int]] = []
+    new = [np.ones(n, bool) for n in similar.shape]
+    for start in range(len(similar)):
+        reached = [(0, start)] if new[0][start] else []
+        new[0][start] = False
+        while reached:
+            side, i = reached.pop()
+            others = np.flatnonzero((similar[:, i] if side else similar[i]) & new[1 - side])
+            new[1 - side][others] = False
+            reached += [(1 - side, j) for j in others.tolist()]
+            found += [(j, i) if side else (i, j) for j in others.tolist()]
+    rows, columns = np.array(found, np.int64).reshape(-1, 2).T
+    return rows, columns
+
+
 def _links(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each set of the second block one similar set of each group in the first block."""
+        """Links that join all similar sets of two blocks, at most one for each set."""
         for row in (row for batch in batches for i in range(batch.num_rows)
                     for row in batch.slice(i, 1).to_pylist()):
             left, right = _arrays(row["sets"]), _arrays(row["other_sets"])
             shared = overlaps(left, right)
             union = np.array([[len(s)] for s in left]) + np.array([len(s) for s in right]) - shared
-            i, j = np.nonzero(100 * shared >= percent * union)
+            i, j = spanning_links(100 * shared >= percent * union)
             a, b = np.array(row["ids"], np.int64)[i], np.array(row["other_ids"], np.int64)[j]
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 

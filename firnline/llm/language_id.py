@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firnline.llm.tables import held_out, read_table
+from firnline.llm.tables import free_name, held_out, read_table
 
 BITS = 16
 UNDETERMINED = "und"
@@ -150,15 +150,25 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 4000) -> Language
     return LanguageModel(languages, weights * rarity[:, None] * 10 / temperature)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to all rows of ``docs``; their text is read whole."""
+def predicted_language(model: LanguageModel) -> Column:
+    """The struct (lang_pred, score) of the column ``text``, which is read whole."""
 
     @F.pandas_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("language", predict("text")).withColumns(
-        {"lang_pred": F.col("language.lang_pred"), "score": F.col("language.score")}).drop("language")
+    return predict("text")
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add lang_pred and score (0 to 1) to all rows of ``docs`` (text, other columns).
+
+    Null texts and those without a letter are ``und`` with a score of 0.  Columns
+    that have these two names are replaced, and all others stay.
+    """
+    found = free_name(docs, "prediction")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    return docs.withColumn(found, predicted_language(model)).select(*kept, f"{found}.lang_pred", f"{found}.score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

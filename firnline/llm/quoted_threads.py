@@ -1,9 +1,11 @@
 """Rebuilding conversations from messages that quote each other.
 
-Lines that begin with ``>`` are quotes, one level for each mark.  The text of a
-quote level, normalised and hashed, finds the message that first said it; a
-message replies to the nearest quoted message that exists.  Following replies
-to their beginning gives each message its conversation and its turn there.
+Lines that begin with ``>`` are quotes, one level for each mark.  A reply may quote all of
+a message or a part of it, and may answer between the parts.  Each level is therefore cut into
+passages: its whole text, its paragraphs and its lines.  Normalised and hashed, a passage finds the
+message that first said it; a message replies to the nearest quoted message that
+exists, and there the longest passage decides.  Following replies to their beginning gives each
+message its conversation and its turn there.
 """
 
 from __future__ import annotations
@@ -16,55 +18,70 @@ from firnline.llm.tables import stored
 MARKS = r"^(?:[ \t]*>)*"
 
 
-def level_text(lines: Column, level: Column | int) -> Column:
-    """The lines of one quote level without their marks."""
-    def marks(line: Column) -> Column:
-        return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[ \t]", ""))
+def quote_levels(text: Column) -> Column:
+    """The lines of a text in order: level (number of marks) and line (without them)."""
+    def parsed(line: Column) -> Column:
+        level = F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[ \t]", ""))
+        return F.struct(level.alias("level"), F.regexp_replace(line, MARKS + " ?", "").alias("line"))
 
-    return F.array_join(F.transform(F.filter(lines, lambda line: marks(line) == level),
-                                    lambda line: F.regexp_replace(line, MARKS + " ?", "")), "\n")
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parsed)
 
 
-def text_key(text: Column) -> Column:
-    """Hash of the words in lower case; null where there are none."""
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.when(words != "", F.sha2(words, 256))
+def passages(text: Column) -> Column:
+    """Hash and number of characters of the normalised whole text, its paragraphs and its lines.
+
+    The whole text comes first, and passages without a word are left out.
+    """
+    pieces = F.concat(F.array(text), F.split(text, r"\n[ \t]*\n"), F.split(text, "\n"))
+    words = F.transform(pieces, lambda p: F.trim(F.regexp_replace(F.lower(p), r"[^\p{L}\p{N}]+", " ")))
+    return F.transform(F.array_distinct(F.filter(words, lambda w: w != "")),
+                       lambda w: F.struct(F.sha2(w, 256).alias("said"), F.length(w).alias("size")))
+
+
+def _passages_by_level(messages: DataFrame) -> DataFrame:
+    """message_id, its own text, and level, said, size and above for each passage of every level.
+
+    ``above`` is the whole text of the next level: what the quoted message quoted itself.
+    """
+    lines = messages.select("message_id", quote_levels(F.col("text")).alias("lines"))
+    own = F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"])
+    levels = F.transform(F.array_distinct(F.transform("lines", lambda x: x["level"])), lambda level: F.struct(
+        level.alias("level"),
+        # Lines of other levels part the passages of this one.
+        passages(F.array_join(F.transform("lines", lambda x: F.when(x["level"] == level, x["line"]).otherwise("")),
+                              "\n")).alias("passages")))
+    return lines.select("message_id", F.array_join(own, "\n").alias("text"), levels.alias("levels"))
 
 
-def _replies(messages: DataFrame, levels: int) -> DataFrame:
+def _replies(messages: DataFrame) -> DataFrame:
     """message_id and the earlier message that it answers."""
-    # With the level below it, a quote tells apart messages that say the same.
-    originals = messages.select("message_id", F.explode(F.array(
-        F.struct(F.get("keys", F.lit(0)).alias("said"), F.coalesce(F.get("keys", F.lit(1)), F.lit("")).alias("above")),
-        F.struct(F.get("keys", F.lit(0)).alias("said"), F.lit("any").alias("above")))).alias("key"))
-    originals = originals.filter("key.said is not null").groupBy("key.said", "key.above").agg(
-        F.min("message_id").alias("original_id"))
-    quotes = messages.select("message_id", F.explode(F.sequence(F.lit(1), F.lit(levels))).alias("level"), "keys")
-    quotes = quotes.select("message_id", "level", F.get("keys", F.col("level")).alias("said"), F.explode(
-        F.array(F.coalesce(F.get("keys", F.col("level") + 1), F.lit("")), F.lit("any"))).alias("above"))
-    found = quotes.filter("said is not null").join(originals, ["said", "above"]).filter(
-        "original_id < message_id")
-    nearest = F.min(F.struct("level", (F.col("above") == "any").alias("loose"), "original_id"))
+    whole = F.map_from_entries(F.transform("levels", lambda x: F.struct(
+        x["level"], F.coalesce(F.get(x["passages"], F.lit(0))["said"], F.lit("")))))
+    said = messages.select("message_id", whole.alias("whole"), F.inline("levels")).select(
+        "message_id", "level", F.coalesce(F.try_element_at("whole", F.col("level") + 1), F.lit("")).alias("context"),
+        F.inline("passages"))
+    # With what stands above it, a quote tells apart messages that say the same.
+    said = said.select("message_id", "level", "said", "size", F.explode(F.array("context", F.lit("any"))).alias("above"))
+    originals = said.filter("level = 0").groupBy("said", "above").agg(F.min("message_id").alias("original_id"))
+    found = said.filter("level > 0").join(originals, ["said", "above"]).filter("original_id < message_id")
+    nearest = F.min(F.struct("level", -F.col("size"), (F.col("above") == "any").alias("loose"), "original_id"))
     return found.groupBy("message_id").agg(nearest.alias("best")).select(
         "message_id", F.col("best.original_id").alias("reply_to"))
 
 
-def rebuild_conversations(messages: DataFrame, levels: int = 3) -> DataFrame:
+def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """Link ``messages`` (message_id, text) by their quotes and put them in reply order.
 
-    Ids rise with time.  ``levels`` quote levels are read.  Returns one row per
-    message: conversation_id (the id of its first message), turn (replies
-    before it), message_id, reply_to and its text without quotes.  Where
-    several earlier messages said the quoted words, one with the same quote
-    below them is preferred, then the earliest.  Null text is empty, rows with
+    Ids rise with time.  Returns one row per message: conversation_id (the id of its
+    first message), turn (replies before it), message_id, reply_to and its text
+    without quotes.  A message answers one that said, before it, a passage of its nearest known
+    quote level: the longest such passage counts.  Where several messages said it, one with the same
+    quote below it is preferred, then the earliest.  Null text is empty, rows with
     a null id are left out, and of rows that repeat an id one is kept.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\r?\n")
-    parts = messages.dropna(subset=["message_id"]).dropDuplicates(["message_id"]).select(
-        "message_id", level_text(lines, 0).alias("text"),
-        F.array(*[text_key(level_text(lines, i)) for i in range(levels + 2)]).alias("keys"))
-    parts = stored(parts, "message_parts")
-    links = stored(parts.select("message_id").join(_replies(parts, levels), "message_id", "left"), "replies")
+    parts = stored(_passages_by_level(messages.dropna(subset=["message_id"]).dropDuplicates(["message_id"])),
+                   "message_parts")
+    links = stored(parts.select("message_id").join(_replies(parts), "message_id", "left"), "replies")
     # Each step doubles the distance to the ancestor that a message knows.
     places = links.select("message_id", F.coalesce("reply_to", "message_id").alias("ancestor"),
                           F.col("reply_to").isNotNull().cast("long").alias("turn"),

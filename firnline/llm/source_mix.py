@@ -61,10 +61,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     keep their proportions.  A null source counts as the empty name.
 
     Adds block (of the source) and slot (of the mixture); a reader takes rows
-    by slot.  Other columns stay.
+    by slot.  Columns that have these two names are replaced, and all others stay.
     """
-    names = docs.withColumns({"source_name": F.coalesce("source", F.lit("")),
-                              "shuffle": F.xxhash64("doc_id")})
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("block", "slot")]
+    names = docs.select(F.struct(*kept).alias("row"), "doc_id", F.coalesce("source", F.lit("")).alias("source_name"),
+                        F.xxhash64("doc_id").alias("shuffle"))
     names = names.withColumn("bucket", F.shiftrightunsigned("shuffle", 56))
     counts: dict[str, list[tuple[int, int]]] = {}
     for name, bucket, n in sorted(names.groupBy("source_name", "bucket").count().collect()):
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     first = F.floor(F.col("before") / block_rows)
     return (names.withColumn("number", F.row_number().over(place))
             .join(plan, ["source_name", "bucket"])
-            .select(*docs.columns, block.alias("block"), F.get("slots", (block - first).cast("int")).alias("slot")))
+            .select("row.*", block.alias("block"), F.get("slots", (block - first).cast("int")).alias("slot")))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_stored_order(docs: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of a table read from Parquet files, and each row's ``place`` there, from 0.
 

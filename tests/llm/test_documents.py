@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from firnline.llm import katz, packing
+from firnline.llm import cleaning, katz, packing
 from firnline.llm.exact_dedup import exact_duplicates, without_duplicates
 from firnline.llm.grammar_codec import compress
-from firnline.llm.jaccard_join import near_duplicates
+from firnline.llm.jaccard_join import near_duplicates, spanning_links
 from firnline.llm.katz import score_texts
 from firnline.llm.language_id import fit_language_model, identify_languages
 from firnline.llm.license_scan import find_licenses
@@ -288,3 +288,38 @@ def test_packed_sequences_follow_the_mixture(spark, tmp_path, monkeypatch):
     for n, r in enumerate(sorted(got, key=lambda r: r.sequence_id), 1):
         done[names[r.doc_id]] += 1
         assert abs(done["a"] - n / 2) <= 66
+
+
+def test_stages_keep_columns_with_any_names(spark):
+    """Names that the stages use themselves, made up values; null and empty texts of one id are the same."""
+    names = ["language", "score", "lang_pred", "number", "bucket", "block", "slot", "prediction", "document", "row"]
+    texts = ["the cat sat on the mat with that hat", "der Hund und die Katze sind nicht da"] * 60
+    docs = spark.createDataFrame(
+        [(i, t, "ab"[i % 2], "xyz"[i % 3], *[f"{i} {n}" for n in names]) for i, t in enumerate(texts)],
+        "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    want = sorted(map(tuple, docs.collect()))
+    for stage in (cleaning.with_known_language, cleaning.in_mixed_order):
+        got = stage(docs)
+        assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == want
+    mixed = mix_sources(docs)
+    assert mixed.columns == [c for c in docs.columns if c not in ("block", "slot")] + ["block", "slot"]
+    assert len({r.slot for r in mixed.collect()}) == 9
+    assert without_duplicates(table(spark, [None]).union(table(spark, [""]))).count() == 1
+    assert cleaning.with_known_language(docs.limit(0)).count() == cleaning.in_mixed_order(docs.limit(0)).count() == 0
+
+
+def test_spanning_links_join_what_all_links_join():
+    rng = np.random.default_rng(9)
+    for share in (0, 0.02, 0.1, 1):
+        similar = rng.random((40, 60)) < share
+        rows, columns = spanning_links(similar)
+        assert len(rows) <= 99 and similar[rows, columns].all()
+
+        def groups(i, j):
+            group = list(range(100))
+            for a, b in zip(i, j + 40):
+                old, new = group[a], group[b]
+                group = [new if g == old else g for g in group]
+            return [group.index(g) for g in group]
+
+        assert groups(rows, columns) == groups(*np.nonzero(similar))

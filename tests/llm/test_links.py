@@ -1,6 +1,7 @@
 """Code search against brute force, and threads from made-up mail."""
 
 import random
+import re
 
 from firnline.llm.code_search import nearest_codes
 from firnline.llm.quoted_threads import rebuild_conversations
@@ -39,3 +40,65 @@ def test_threads_follow_quotes(spark):
                    8: (8, 0, None, "What?")}
     twice = spark.createDataFrame(mail, "message_id long, text string")
     assert rebuild_conversations(twice).count() == 8
+
+
+def test_partial_interleaved_and_deep_quotes_find_their_message(spark):
+    # Made-up messages.
+    mail = [
+        (1, "First point here\n\nSecond point\nwith two lines"),
+        (2, "> Second point with\n> two lines\nI agree"),
+        (3, "> First point here\nNo\n> with two lines\nYes"),
+        (4, ">>>> first point HERE\n>> unheard of\nDeep"),
+        (5, ">>> I agree\n> > > >> Deep\nNearest known level counts"),
+    ]
+    got = {r.message_id: r.reply_to for r in rebuild_conversations(
+        spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: 1, 3: 1, 4: 1, 5: 2}
+
+
+def plain_replies(mail):
+    """Each message's parent by comparing it with every earlier one."""
+    def passages(lines, level):
+        text = "\n".join(line if n == level else "" for n, line in lines)
+        found = [text, *re.split(r"\n[ \t]*\n", text), *text.split("\n")]
+        return [w for w in dict.fromkeys(" ".join(re.findall(r"[^\W_]+", t.lower())) for t in found) if w]
+
+    said = {}
+    for i, text in mail:
+        lines = []
+        for line in (text or "").split("\n"):
+            marks = re.match(r"(?:[ \t]*>)*", line)[0]
+            lines.append((marks.count(">"), re.sub("^ ", "", line[len(marks):])))
+        said[i] = [passages(lines, level) for level in range(max(n for n, _ in lines) + 2)]
+    parents = {}
+    for i, levels in said.items():
+        best = []
+        for level, found in list(enumerate(levels))[1:]:
+            for passage in found:
+                for same in (True, False):
+                    # Only the first message that said it, with or without the same quote, is considered.
+                    first = min((j for j, other in said.items() if passage in other[0] and (
+                        not same or other[1][:1] == (levels + [[]])[level + 1][:1])), default=i)
+                    if first < i:
+                        best.append((level, -len(passage), not same, first))
+        parents[i] = min(best)[-1] if best else None
+    return parents
+
+
+def test_replies_equal_comparing_all_messages(spark):
+    """Random made-up mail from few words, so that many messages say the same."""
+    rng = random.Random(8)
+    mail = []
+    for i in range(1, 250):
+        lines = []
+        for _ in range(rng.randint(0, 3)):
+            other = rng.choice(mail)[1] if mail else ""
+            kept = [line for line in other.split("\n") if rng.random() < 0.7]
+            lines += [rng.choice([">", "> "]) + line for line in kept]
+            lines += [" ".join(rng.choices(["a", "B", "c!"], k=rng.randint(0, 3)))] * rng.randint(0, 1)
+        lines.append(" ".join(rng.choices(["a", "b", "c", "d"], k=rng.randint(1, 4))))
+        mail.append((i, "\n".join(lines)))
+    got = {r.message_id: r.reply_to for r in rebuild_conversations(
+        spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert got == plain_replies(mail) and len(set(got.values())) > 20
+    assert rebuild_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
