@@ -197,11 +197,17 @@ def _compare_clusters(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("cluster", "near", "block").agg(
             F.collect_list("set_id").alias("ids"), F.collect_list("shingles").alias("sets"),
             F.min("n").alias("least"), F.max("n").alias("most")), "set_blocks")
-    others = blocks.select("cluster", *[F.col(c).alias(f"other_{c}") for c in blocks.columns[1:]])
+    # Pairs are chosen by sizes alone.  Their sets then meet by block, so that a large cluster takes many tasks.
+    sizes = blocks.select("cluster", "near", "block", "least", "most")
     fitting = (~F.col("near") & (F.col("other_near") | (F.col("block") <= F.col("other_block")))
                & (F.col("most") * 100 >= F.col("other_least") * percent)
                & (F.col("other_most") * 100 >= F.col("least") * percent))
-    pairs = blocks.join(others, "cluster").filter(fitting).select("ids", "sets", "other_ids", "other_sets")
+    other = ["other_near", "other_block"]
+    chosen = sizes.join(sizes.toDF("cluster", *other, "other_least", "other_most"), "cluster").filter(fitting)
+    whole = blocks.select("cluster", "near", "block", "ids", "sets")
+    pairs = chosen.select("cluster", "near", "block", *other).join(whole, ["cluster", "near", "block"]).join(
+        whole.toDF("cluster", *other, "other_ids", "other_sets"), ["cluster", *other]).select(
+        "ids", "sets", "other_ids", "other_sets")
     return to_first.unionByName(pairs.mapInArrow(_links(percent), "a long, b long").filter("a <> b"))
 
 
