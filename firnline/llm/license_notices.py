@@ -30,4 +30,17 @@ NOTICES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related "
                 "or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                "the GNU General Public License as published by the Free Software Foundation, either version 3 "
+                "of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of "
+                "the GNU General Public License as published by the Free Software Foundation; either version 2 "
+                "of the License, or (at your option) any later version."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
+                     "permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written "
+                     "permission."),
 )

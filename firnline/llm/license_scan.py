@@ -1,15 +1,18 @@
 """Finding licence notices in text by the Dice coefficient of word bigrams.
 
-A passage is a line, or a paragraph between blank lines.  Its normalised words
+A passage is a line, a sentence within one, or a paragraph between lines without a word (blank
+ones, or such as only a comment mark is in).  Its normalised words
 are compared to licence templates: twice the shared bigrams over the sum of
 both numbers of bigrams.  That coefficient can only reach a threshold t if one
 number is at least t / (2 - t) times the other, which rules out most templates,
-and most passages outright, before any bigram is compared.
+and most passages outright, before any bigram is compared.  As a match must share that part
+of its template's bigrams too, it also has one of a few telling words.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +39,17 @@ def word_bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def telling_words(templates: Sequence[Sequence[str]], ratio: float) -> list[str]:
+    """Words of which a text has at least one if it shares ``ratio`` of the bigrams of any template."""
+    chosen: set[str] = set()
+    for grams in templates:
+        while len(rest := [g for g in grams if chosen.isdisjoint(g.split())]) >= ratio * len(grams):
+            words = Counter(word for gram in rest for word in gram.split())
+            # Long words are rare in other texts.
+            chosen.add(max(words, key=lambda word: (min(len(word), 7), words[word], word)))
+    return sorted(chosen)
+
+
 def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = NOTICES,
                   threshold: float = 0.85) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that match a licence template.
@@ -55,9 +69,13 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = NOTICE
     table = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, grams)).alias("grams"))
                       for name, grams in known])
 
-    lines, paragraphs = F.split("text", "\n"), F.split("text", r"\n[ \t\r]*\n")
+    lines, sentences = F.split("text", "\n"), F.split("text", r"\n|(?<=[.!?])[ \t]+")
+    paragraphs = F.split("text", r"\n[^\p{L}\p{N}\n]*\n")
+    telling = F.lit("|".join(telling_words([g for _, g in known], ratio)))
     # Each step is a generator, so that later filters reuse its values.
-    passages = docs.select("doc_id", F.explode(F.array_union(lines, paragraphs)).alias("passage"))
+    passages = docs.select("doc_id", "text").filter(F.rlike(F.lower("text"), telling)).select("doc_id", F.explode(
+        F.array_distinct(F.concat(lines, sentences, paragraphs))).alias("passage")).filter(
+        F.rlike(F.lower("passage"), telling))
     words = passages.select("doc_id", "passage", F.explode(F.array(passage_words(F.col("passage")))).alias(
         "words")).filter(F.size("words") > least)
     grams = words.select("doc_id", "passage", F.explode(F.array(word_bigrams(F.col("words")))).alias(

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -19,7 +20,8 @@ from firnline.llm.grammar_codec import compress
 from firnline.llm.jaccard_join import near_duplicates, spanning_links
 from firnline.llm.katz import score_texts
 from firnline.llm.language_id import fit_language_model, identify_languages
-from firnline.llm.license_scan import find_licenses
+from firnline.llm.license_notices import NOTICES
+from firnline.llm.license_scan import find_licenses, template_bigrams
 from firnline.llm.packing import pack_documents
 from firnline.llm.packing_plan import packing_plan
 from firnline.llm.source_mix import mix_sources
@@ -182,6 +184,34 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "CC-BY-NC-4.0")]
 
 
+def test_license_headers_in_comments_and_inside_lines(spark):
+    notices = dict(reversed(NOTICES))
+    header, mit = next(t for n, t in NOTICES if n == "GPL-3.0" and "redistribute" in t), notices["MIT"]
+    comment = "/*\n * Copyright someone\n *\n * " + "\n * ".join(textwrap.wrap(header, 60)) + "\n *\n * More.\n */"
+    texts = [comment, f"See below. {mit} Thanks to all who helped with this work over the years.",
+             "The software is free to redistribute for any purpose, they said, and went home."]
+    found = find_licenses(table(spark, texts)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "GPL-3.0"), (1, "MIT")}
+
+
+def test_telling_words_lose_no_match(spark):
+    """Every template with random words replaced, against the coefficient computed for all templates."""
+    rng = random.Random(10)
+    texts = []
+    for _, text in NOTICES * 6:
+        words = text.split()
+        for _ in range(rng.randint(0, len(words) // 4)):
+            words[rng.randrange(len(words))] = "other"
+        texts.append(" ".join(words).replace(". ", " "))
+    grams = [(name, set(template_bigrams(text))) for name, text in NOTICES]
+    want = set()
+    for i, text in enumerate(texts):
+        own = set(template_bigrams(text))
+        if own and max(2 * len(own & g) / (len(own) + len(g)) for _, g in grams) >= 0.85:
+            want.add(i)
+    assert {r.doc_id for r in find_licenses(table(spark, texts)).collect()} == want and 0 < len(want) < len(texts)
+
+
 def test_katz_probabilities_sum_to_one(spark, texts):
     docs = table(spark, texts)
     got = {r.doc_id: r for r in score_texts(docs, docs.filter("doc_id % 3 > 0")).collect()}
