@@ -8,7 +8,6 @@ of these formats than as ordinary text, so a key is also found where nothing nam
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections import Counter
