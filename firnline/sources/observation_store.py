@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
