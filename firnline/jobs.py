@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from firnline.operators.approx import approx_distinct_per_group, group_quantiles, heavy_hitters
 from firnline.operators.clipping import iterative_sigma_clip
 from firnline import schemas
-from firnline.plans import curate, enso, flow, ingest, quality, refresh, snow
+from firnline.plans import april, curate, enso, flow, ingest, quality, refresh, snow
 from firnline.session import new_work_dir
 from firnline.sources import csv_files, partitioned
 from firnline.sources.gauge_json import flatten_gauge_documents
-from firnline.sources.observation_store import ObservationStore
+from firnline.sources.observation_store import ObservationHistory, ObservationStore
 from firnline.sources.reports import parse_station_reports
 from firnline.sources.tables import RawTables, table_glob
 from firnline.streaming import jobs as stream_jobs
@@ -169,6 +169,14 @@ def basin_percent_of_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     return snow.basin_percent_of_normal(_obs(t), t.snow_stations)
 
 
+def station_record_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return april.station_record_breaks(_obs(RawTables(spark, data_dir)))
+
+
+def april1_swe_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return april.april1_swe_estimates(_obs(RawTables(spark, data_dir)))
+
+
 def basin_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return snow.basin_decade_matrix(_obs(t), t.snow_stations)
@@ -215,6 +223,11 @@ def enso_swe_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return enso.enso_swe_regression(_obs(t), _indices(t))
 
 
+def enso_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return enso.enso_difference_test(_obs(t), t.snow_stations, _oni(t))
+
+
 # Streamflow analyses -----------------------------------------------------------
 
 def gauge_annual_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +270,11 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.forecast_skill(summer_flow_forecast(spark, data_dir))
 
 
+def runoff_predictor_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return flow.runoff_predictor_stations(_obs(t), _flow(t))
+
+
 # Data quality and coverage ----------------------------------------------------
 
 def readings_dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,6 +408,31 @@ def readings_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.observations()
 
 
+def observation_versions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the telemetry feed into a stored history; return every version of each station-day.
+
+    ``store_dir`` is the lasting history's folder; without it a new one is begun.
+    """
+    t = RawTables(spark, data_dir)
+    store = ObservationHistory(spark, store_dir or new_work_dir(spark, "observation_history"), t.snow_stations)
+    store.merge(t.snow_readings)
+    return store.versions()
+
+
+def streamflow_revision(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the stored streamflow table by one with the days fetched again; return it with what was replaced.
+
+    Rejected fetched rows go to the table ``quarantine`` beside it.  Both are versioned
+    tables, so a reader sees the old table or the new one.
+    """
+    root = store_dir or new_work_dir(spark, "streamflow_revision")
+    fetched = curate.curate_streamflow(spark.read.parquet(f"{data_dir}/flow_backfill.parquet"))
+    partitioned.VersionedTable(spark, f"{root}/quarantine").replace(fetched.rejects)
+    revised = partitioned.VersionedTable(spark, f"{root}/streamflow")
+    revised.replace(flow.streamflow_revision(_flow(RawTables(spark, data_dir)), fetched.table))
+    return revised.read()
+
+
 def report_incremental_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load station reports not loaded before; return all rows loaded so far.
 

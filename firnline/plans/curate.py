@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline import schemas
@@ -125,6 +125,36 @@ def split_observations(classified: DataFrame) -> Curated:
     return Curated(table, rejects)
 
 
+def distinct_arrivals(readings: DataFrame) -> DataFrame:
+    """The readings that were ever the latest of their station-day: of those that arrived together, the last sent."""
+    same_day = Window.partitionBy("station_id", "date").orderBy(F.col("received_at").asc_nulls_first(), "reading_seq")
+    known = F.struct("received_at")
+    return readings.withColumn("__next", F.lead(known).over(same_day)).filter(
+        ~F.col("__next").eqNullSafe(known)).drop("__next")
+
+
+def observation_versions(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every version of each curated station-day, with the time during which it held.
+
+    The table known at a moment is what ``curate_observations`` gives over the readings that
+    had arrived by then; those without ``received_at`` have always been known.  A version
+    holds from ``valid_from`` (NULL: always) until just before ``valid_to`` (NULL: still).
+    A resend with equal cleaned measures starts no version, and a rejected reading ends one.
+
+    All windows share one order within a station-day, so the readings are moved and sorted once.
+    """
+    same_day = Window.partitionBy("station_id", "date").orderBy(F.col("received_at").asc_nulls_first(), "reading_seq")
+    checked = check_observations(readings.select(
+        "reading_seq", "station_id", "date", *schemas.MEASURES, "received_at"), stations)
+    states = distinct_arrivals(checked.withColumn(
+        "state", F.when(F.size("failed_rules") == 0, F.struct(*schemas.MEASURES))))
+    changes = states.withColumn("before", F.lag("state").over(same_day)).filter(
+        ~F.col("state").eqNullSafe(F.col("before")))
+    return changes.withColumn("valid_to", F.lead("received_at").over(same_day)).filter(
+        F.col("state").isNotNull()).select(
+        "station_id", "date", F.col("received_at").alias("valid_from"), "valid_to", "state.*")
+
+
 def observation_gap_fill(obs: DataFrame, report_rows: DataFrame, stations: DataFrame) -> DataFrame:
     """OBS, completed with station-days that only landed station reports hold.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions import as_double_mean, calendar_year, is_summer
+from firnline.operators.correlation import top_correlated
 from firnline.operators.ranking import peak_per_group
 from firnline.operators.regression import moment_names, moment_terms, simple_ols, solve_from_moments
 from firnline.plans.enso import winter_means
@@ -159,3 +160,36 @@ def forecast_skill(forecasts: DataFrame, min_years: int = 10) -> DataFrame:
         F.count("*").alias("n_years"), rmse("forecast_cfs").alias("rmse_cfs"),
         rmse("mean_cfs").alias("mean_rmse_cfs")).withColumn(
         "skill", F.when(F.col("mean_rmse_cfs") > 0, 1 - F.pow(F.col("rmse_cfs") / F.col("mean_rmse_cfs"), 2)))
+
+
+def runoff_predictor_stations(obs: DataFrame, flow: DataFrame, top_k: int = 10, min_years: int = 10) -> DataFrame:
+    """For each gauge the ``top_k`` stations whose April 1 SWE correlates best with its mean summer discharge.
+
+    Every station is compared with every gauge over the years that both have, at least
+    ``min_years``.  Position 1 has the greatest correlation; equal ones go by station_id.
+    """
+    summers = gauge_summer_mean(flow).filter(F.col("mean_discharge_cfs").isNotNull()).select(
+        F.col("site_no").alias("key"), F.col("year").alias("period"), F.col("mean_discharge_cfs").alias("value"))
+    april = april1_readings(obs).select(
+        F.col("station_id").alias("key"), F.col("yr").alias("period"), F.col("swe_in").cast("double").alias("value"))
+    return top_correlated(summers, april, top_k, min_years).select(
+        F.col("key").alias("site_no"), "position", F.col("candidate").alias("station_id"),
+        F.col("n_periods").alias("n_years"), "corr")
+
+
+def streamflow_revision(current: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The curated streamflow table after gauge days were fetched again.
+
+    Both tables are curated, with one row per gauge and day.  A fetched value replaces
+    the current one with its site name; a day fetched without a value never erases one.
+    ``previous_cfs`` is the discharge before, NULL if there was none.
+    """
+    key = ["site_no", "date"]
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct("site_name", "discharge_cfs").alias(name))
+
+    both = packed(current, "old").join(packed(fetched, "new"), key, "full")
+    row = F.when(F.col("new.discharge_cfs").isNotNull(), F.col("new")).otherwise(F.coalesce("old", "new"))
+    return both.select(*key, row.alias("row"), F.col("old.discharge_cfs").alias("previous_cfs")).select(
+        "site_no", "row.site_name", "date", "row.discharge_cfs", "previous_cfs")

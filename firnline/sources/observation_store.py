@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from firnline import schemas
 from firnline.functions import calendar_year
 from firnline.operators.ranking import latest_arrival
-from firnline.plans.curate import check_observations, rejected_readings, split_observations
+from firnline.plans.curate import (
+    check_observations, distinct_arrivals, observation_versions, rejected_readings, split_observations)
 from firnline.sources.partitioned import VersionedTable, list_folder, path_exists, remove_folder
 
 KEY = ["station_id", "date"]
@@ -43,10 +45,14 @@ class ObservationStore:
 
     def merge(self, batch: DataFrame) -> None:
         """Store one batch of raw readings; merging it again changes nothing."""
-        self._write(latest_arrival(batch.select(*schemas.SNOW_READINGS.fieldNames())), "changes")
+        self._write(self.kept(batch.select(*schemas.SNOW_READINGS.fieldNames())), "changes")
         if len(self._files()[1]) >= self.compact_after:
             self.compact()
 
+    def kept(self, readings: DataFrame) -> DataFrame:
+        """Those of some readings that the store needs."""
+        return latest_arrival(readings)
+
     def observations(self, years: Collection[int] | None = None) -> DataFrame:
         """The curated table, or some calendar years of it."""
         return split_observations(check_observations(self.latest(years), self.stations)).table
@@ -77,6 +83,10 @@ class ObservationStore:
         return both.filter(F.col("theirs").isNull() | wins).select(*columns).unionByName(
             changed.join(older, KEY, "left_anti").select(*columns))
 
+    def stored(self, years: Collection[int] | None = None) -> DataFrame:
+        """All readings that the store needs, once each."""
+        return self.latest(years)
+
     def compact(self) -> None:
         """Write the years that have changes anew, and leave out these changes from then on."""
         compacted, changes = self._files()
@@ -85,7 +95,7 @@ class ObservationStore:
         year = calendar_year(F.col("date"))
         touched = [r.year for r in self._read([f"changes/{name}" for name in changes]).select(
             year.alias("year")).distinct().collect()]
-        rows = self.latest(touched).withColumn("year", year).hint("rebalance", "year")
+        rows = self.stored(touched).withColumn("year", year).hint("rebalance", "year")
         name = self._write(rows, "years", partition_by=["year"])
         now = compacted | {y: f"years/{name}/year={y}" for y in touched}
         before = set(self._folded())
@@ -127,3 +137,32 @@ class ObservationStore:
         return ({r.year: r.folder for r in rows if r.year is not None},
                 [name for name in names if name not in folded
                  and path_exists(self.spark, f"{self.root}/changes/{name}/_SUCCESS")])
+
+
+class ObservationHistory(ObservationStore):
+    """Curated observations with all earlier versions, maintained by merging batches of telemetry.
+
+    It keeps every reading that was the latest of its station-day at some time, so that an
+    analysis can be repeated on what was known at a past moment.
+    """
+
+    def kept(self, readings: DataFrame) -> DataFrame:
+        return distinct_arrivals(readings)
+
+    def stored(self, years: Collection[int] | None = None) -> DataFrame:
+        compacted, changes = self._files()
+        rows = self._read([*(folder for year, folder in compacted.items() if years is None or year in years),
+                           *(f"changes/{name}" for name in changes)])
+        return self.kept(rows if years is None else rows.filter(calendar_year(F.col("date")).isin(*years)))
+
+    def latest(self, years: Collection[int] | None = None) -> DataFrame:
+        return latest_arrival(self.stored(years))
+
+    def versions(self) -> DataFrame:
+        """Every version of each curated station-day, with the time during which it held."""
+        return observation_versions(self.stored(), self.stations)
+
+    def known_at(self, moment: datetime) -> DataFrame:
+        """The curated table as it was known at ``moment``."""
+        arrived = self.stored().filter(F.col("received_at").isNull() | (F.col("received_at") <= F.lit(moment)))
+        return split_observations(check_observations(latest_arrival(arrived), self.stations)).table
