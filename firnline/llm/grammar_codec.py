@@ -1,10 +1,10 @@
 """Re-Pair grammars over arrays of token ids.
 
 Frequent neighbouring ids are replaced by a new symbol, again and again, and
-each new symbol's rule keeps the pair it stands for.  Symbols stay below
-65,536, so that rules and text take two bytes a symbol.  The number of ids that
-a symbol expands to is stored with its rule: a reader finds any place in a
-document without expanding what lies before it.
+each new symbol's rule keeps the pair it stands for.  Where the vocabulary leaves
+room for rules below 65,536, symbols stay below it too and take two bytes each.  The
+number of ids that a symbol expands to is stored with its rule: a reader finds any
+place in a document without expanding what lies before it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 SYMBOLS = 1 << 16
+#: Fewer rules than this beside the vocabulary are not worth two-byte symbols.
+MIN_RULES = 1 << 10
 _SLOTS = 20
 
 
@@ -56,42 +58,58 @@ class Grammar:
         return self.expand(symbols[a:b + 1])[start - skipped:stop - skipped]
 
 
-def _frequent(left: np.ndarray, right: np.ndarray, inside: np.ndarray, room: int,
-              least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each position the rank of its pair among the chosen ones (0: not chosen); the pairs.
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """Places of keys in a small table."""
+    kind = keys.dtype.type
+    return (keys * kind(2654435769)) >> kind(keys.itemsize * 8 - _SLOTS)
 
-    Pairs are counted by hash slot; a slot speaks for one of its pairs only.
-    """
-    keys = (left.astype(np.uint32) << np.uint32(16)) | right
-    slots = (keys * np.uint32(2654435769)) >> np.uint32(32 - _SLOTS)
-    owner = np.zeros(1 << _SLOTS, np.uint32)
-    owner[slots] = keys
-    own = (owner[slots] == keys) & inside
-    counts = np.bincount(slots[own], minlength=1 << _SLOTS)
+
+def _frequent(keys: np.ndarray, inside: np.ndarray, room: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent keys, at most ``room``, and for each position the rank of its key among them (0: none)."""
+    ordered = np.sort(keys[inside])
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+    counts = np.diff(starts, append=len(ordered))
     best = np.flatnonzero(counts >= least)
     best = best[np.argsort(-counts[best], kind="stable")][:room]
-    rank = np.zeros(1 << _SLOTS, np.int32)
-    rank[best] = np.arange(1, len(best) + 1)
-    return np.where(own, rank[slots], 0), owner[best]
+    chosen, ranks = ordered[starts[best]], np.zeros(len(keys), np.int32)
+    if len(chosen):
+        # The table rules out most positions before the search.
+        maybe = np.zeros(1 << _SLOTS, bool)
+        maybe[_slots(chosen)] = True
+        places = np.flatnonzero(maybe[_slots(keys)] & inside)
+        by_key = np.argsort(chosen)
+        found = by_key[np.minimum(np.searchsorted(chosen, keys[places], sorter=by_key), len(chosen) - 1)]
+        same = chosen[found] == keys[places]
+        ranks[places[same]] = found[same] + 1
+    return chosen, ranks
+
 
+def symbol_type(vocabulary: int) -> type[np.unsignedinteger]:
+    """Two bytes a symbol where they leave room for rules beside the vocabulary, else four."""
+    return np.uint16 if vocabulary < SYMBOLS - MIN_RULES else np.uint32
 
-def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int, rounds: int = 4,
-             least: int = 6) -> Grammar:
+
+def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int, shares: int = 4, least: int = 6) -> Grammar:
     """A grammar for documents that end at ``ends`` in ``ids``; pairs never cross documents.
 
-    Each round replaces the most frequent pairs, at most an even share of the
-    symbols that are left, if they occur ``least`` times.
+    Each round replaces the most frequent pairs that occur ``least`` times.  It goes on until
+    there are none, or all symbols are in use.  The first rounds take at most an even share
+    of these, one of ``shares``, so that later rounds can build on their rules.
     """
-    symbols, ends = ids.astype(np.uint16), ends.copy()
-    rules, widths = np.zeros((0, 2), np.uint16), np.ones(vocabulary, np.int64)
-    for k in range(rounds):
-        room = (SYMBOLS - vocabulary - len(rules)) // (rounds - k)
-        if len(symbols) < 2 or not room:
-            break
+    kind = symbol_type(vocabulary)
+    half = np.iinfo(kind).bits
+    key_type = np.uint32 if kind is np.uint16 else np.uint64
+    symbols, ends = ids.astype(kind), ends.copy()
+    rules, widths = np.zeros((0, 2), kind), np.ones(vocabulary, np.int64)
+    turn = 0
+    while len(symbols) > 1 and (room := (1 << half) - vocabulary - len(rules)) > 0:
+        room = -(-room // max(1, shares - turn))
+        turn += 1
         inside = np.ones(len(symbols) - 1, bool)
         last = ends[(ends > 0) & (ends < len(symbols))] - 1
         inside[last] = False
-        rank, pairs = _frequent(symbols[:-1], symbols[1:], inside, room, least)
+        keys = (symbols[:-1].astype(key_type) << key_type(half)) | symbols[1:]
+        pairs, rank = _frequent(keys, inside, room, least)
         if not len(pairs):
             break
         # In a run of one pair, every second place; else the more frequent of neighbours.
@@ -100,7 +118,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int, rounds: int = 4
         follows = np.append(False, (places[1:] == places[:-1] + 1) & (values[1:] == values[:-1]))
         run = np.maximum.accumulate(np.where(follows, 0, np.arange(len(places))))
         rank[places[(np.arange(len(places)) - run) % 2 == 1]] = 0
-        score = np.where(rank, np.int32(SYMBOLS) - rank, 0)
+        score = np.where(rank, np.iinfo(np.int32).max - rank, 0)
         chosen = score > 0
         chosen[1:] &= score[1:] > score[:-1]
         chosen[:-1] &= score[:-1] >= score[1:]
@@ -110,7 +128,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int, rounds: int = 4
         keep[where + 1] = False
         symbols = symbols[keep]
         ends = ends - np.searchsorted(where, ends)
-        new = np.stack([pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)], 1).astype(np.uint16)
+        new = np.stack([pairs >> key_type(half), pairs & key_type((1 << half) - 1)], 1).astype(kind)
         rules = np.concatenate([rules, new])
         widths = np.concatenate([widths, widths[new].sum(axis=1)])
     return Grammar(vocabulary, rules, widths[vocabulary:], symbols, ends)

@@ -7,8 +7,8 @@ order; a row is one block of whole documents with its own grammar:
     start            ids of the shard before this block
     doc_ids          the block's documents in order
     ends             int64 array: where each document's symbols end
-    rules, widths    uint16 pairs and int64 expansion lengths
-    symbols          uint16 array
+    rules, widths    pairs of symbols and int64 expansion lengths
+    symbols          uint16 array, or uint32 for a vocabulary that needs it
     vocabulary       ids below it stand for themselves
 
 Spark writes them, so a task that is repeated after a lost executor leaves
@@ -26,13 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firnline.llm.grammar_codec import Grammar, compress
+from firnline.llm.grammar_codec import Grammar, compress, symbol_type
 from firnline.llm.tables import read_table, stored
-from firnline.llm.tokens import TextEncoder, tokenizer_path
+from firnline.llm.tokens import shared_encoder, tokenizer_path
 
 END_ID = 0
 BLOCK_BYTES = 1 << 22
-ARRAYS = {"ends": np.int64, "rules": np.uint16, "widths": np.int64, "symbols": np.uint16}
+ARRAYS = ("ends", "rules", "widths", "symbols")
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -51,7 +51,7 @@ def token_shards(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and compress them into blocks, in doc_id order."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, shard = shared_encoder(tokenizer), TaskContext.get().partitionId()
         block = start = 0
         for part in (part for batch in batches for part in _slices(batch)):
             ids, rows = encoder.encode(part.column(1))
@@ -78,7 +78,9 @@ def token_shards(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def grammar_of(row: dict) -> Grammar:
     """The grammar in a row of a shard table."""
-    arrays = {name: np.frombuffer(row[name], kind) for name, kind in ARRAYS.items()}
+    symbol = symbol_type(row["vocabulary"])
+    kinds = {"ends": np.int64, "rules": symbol, "widths": np.int64, "symbols": symbol}
+    arrays = {name: np.frombuffer(row[name], kinds[name]) for name in ARRAYS}
     return Grammar(row["vocabulary"], arrays.pop("rules").reshape(-1, 2), **arrays)
 
 

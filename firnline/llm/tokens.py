@@ -10,6 +10,7 @@ encoding each text as a whole.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 class TextEncoder:
-    """Encodes Arrow string columns; make one per task."""
+    """Encodes Arrow string columns; make one per task, or take the worker's ``shared_encoder``."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -102,3 +103,9 @@ class TextEncoder:
             self.known.update(place)
             self.ids, self.starts, self.counts = ids, starts, counts
         return ids, starts[which], counts[which]
+
+
+@cache
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks that run in the same Python worker, with the pieces it remembers."""
+    return TextEncoder(path)

@@ -135,6 +135,21 @@ def test_grammar_reads_any_place_in_a_document():
         assert (grammar.read(k, 17, 40) == ids[a:b][17:57]).all()
 
 
+@pytest.mark.parametrize("vocabulary", [50_257, 65_000, 80_000])
+def test_grammar_leaves_no_frequent_pair(vocabulary):
+    rng = np.random.default_rng(2)
+    ids = np.concatenate([np.tile(rng.integers(0, vocabulary, 40), 64), [vocabulary - 1, 0] * 3, np.zeros(0, np.int64)])
+    ends = np.array([1000, len(ids)])
+    grammar = compress(ids, ends, vocabulary)
+    assert (grammar.expand(grammar.symbols) == ids).all()
+    left = Counter()
+    for a, b in zip([0, grammar.ends[0]], grammar.ends):
+        symbols = grammar.symbols[a:b].tolist()
+        left.update(zip(symbols, symbols[1:]))
+    assert max(left.values()) < 6
+    assert len(compress(ids[:0], ends[:0], vocabulary).symbols) == 0
+
+
 def test_languages_are_told_apart(spark):
     # Invented words with other letters for each of two made-up languages.
     rng = random.Random(8)
