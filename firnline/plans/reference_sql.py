@@ -470,6 +470,55 @@ SELECT *, CASE WHEN normal_total_in <> 0 THEN 100 * swe_total_in::DOUBLE / norma
 FROM sums
 """
 
+STREAMFLOW_REVISION_SQL = BASE + """,
+fetched AS (
+  SELECT site_no, site_name, date, discharge_cfs FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_no, date ORDER BY discharge_cfs DESC NULLS LAST, site_name) AS rn
+    FROM (SELECT site_no, site_name, date, nullif(discharge_cfs, -999999) AS discharge_cfs
+          FROM flow_backfill WHERE date BETWEEN DATE '1980-10-01' AND DATE '2025-09-30')
+    WHERE coalesce(discharge_cfs >= 0, true)) WHERE rn = 1)
+SELECT site_no, CASE WHEN f.discharge_cfs IS NULL THEN coalesce(o.site_name, f.site_name) ELSE f.site_name END AS site_name,
+  date, coalesce(f.discharge_cfs, o.discharge_cfs) AS discharge_cfs, o.discharge_cfs AS previous_cfs
+FROM flow o FULL JOIN fetched f USING (site_no, date)
+"""
+
+# Every arrival looks up the reading that was the latest at that moment; equal neighbours are then joined.
+OBSERVATION_VERSIONS_SQL = """
+WITH moments AS (
+  SELECT station_id, date, received_at, arg_max(struct_pack(s := swe_in, p := precip_in, d := snow_depth_in, t := temp_avg_f),
+    reading_seq) AS m FROM snow_readings GROUP BY ALL),
+cleaned AS (
+  SELECT station_id, date, received_at, nullif(m.s, -99.90) AS swe_in, nullif(m.p, -99.90) AS precip_in,
+    nullif(m.d, -99.90) AS snow_depth_in, CASE WHEN m.t BETWEEN -60 AND 120 THEN m.t END AS temp_avg_f
+  FROM moments),
+states AS (
+  SELECT *, CASE WHEN station_id IN (SELECT station_id FROM snow_stations) AND coalesce(swe_in >= 0, true)
+      AND coalesce(precip_in >= 0, true) AND coalesce(snow_depth_in >= 0, true)
+    THEN concat_ws('|', coalesce(swe_in::VARCHAR, '-'), coalesce(precip_in::VARCHAR, '-'),
+      coalesce(snow_depth_in::VARCHAR, '-'), coalesce(temp_avg_f::VARCHAR, '-')) ELSE '' END AS state
+  FROM cleaned),
+changes AS (
+  SELECT * FROM states QUALIFY state <> coalesce(lag(state) OVER (
+    PARTITION BY station_id, date ORDER BY received_at NULLS FIRST), ''))
+SELECT station_id, date, valid_from, valid_to, swe_in, precip_in, snow_depth_in, temp_avg_f FROM (
+  SELECT *, received_at AS valid_from,
+    lead(received_at) OVER (PARTITION BY station_id, date ORDER BY received_at NULLS FIRST) AS valid_to
+  FROM changes) WHERE state <> ''
+"""
+
+RUNOFF_PREDICTOR_STATIONS_SQL = BASE + """,
+summers AS (
+  SELECT site_no, year(date) AS yr, avg(discharge_cfs::DOUBLE) AS cfs FROM flow
+  WHERE month(date) BETWEEN 6 AND 8 AND discharge_cfs IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT site_no, station_id, count(*) AS n_years, corr(swe_in::DOUBLE, cfs) AS corr
+  FROM summers JOIN april1 USING (yr) GROUP BY ALL
+  HAVING count(*) >= 10 AND min(swe_in) < max(swe_in) AND min(cfs) < max(cfs))
+SELECT site_no, position, station_id, n_years, corr FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_no ORDER BY round(corr, 10) DESC, station_id) AS position FROM pairs)
+WHERE position <= 10
+"""
+
 REFERENCE_SQL = {
     "station_trend": STATION_TREND_SQL,
     "april1_network_mean": APRIL1_NETWORK_MEAN_SQL,
@@ -488,6 +537,9 @@ REFERENCE_SQL = {
     "snowpack_decline": SNOWPACK_DECLINE_SQL,
     "station_snow_season": STATION_SNOW_SEASON_SQL,
     "basin_percent_of_normal": BASIN_PERCENT_OF_NORMAL_SQL,
+    "observation_versions": OBSERVATION_VERSIONS_SQL,
+    "runoff_predictor_stations": RUNOFF_PREDICTOR_STATIONS_SQL,
+    "streamflow_revision": STREAMFLOW_REVISION_SQL,
     "gauge_annual_peak": GAUGE_ANNUAL_PEAK_SQL,
     "gauge_summer_mean": GAUGE_SUMMER_MEAN_SQL,
     "summer_flow_volume": SUMMER_FLOW_VOLUME_SQL,

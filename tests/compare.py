@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("snow_stations", "snow_readings", "station_reports", "flow_readings",
+RAW_TABLES = ("snow_stations", "snow_readings", "station_reports", "flow_readings", "flow_backfill",
               "gauge_documents", "oni_seasons", "pdo_wide")
 
 
