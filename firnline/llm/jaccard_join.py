@@ -13,9 +13,11 @@ two steps:
    one that both partners keep; so the common passages never bring documents
    together.
 
-Sets that keep a common shingle form clusters, and only within a cluster are
-whole sets compared.  Sets similar to the cluster's first member are not
-compared to each other, since they are linked already.
+Every kept shingle has a first holder.  The sets whose kept shingles have the same
+one form a cluster, and only within a cluster are whole sets compared.  So sets that
+a chain of others connects do not meet unless they share a shingle themselves.  Sets
+similar to the cluster's first holder are not compared to each other, since they
+are linked already.
 """
 
 from __future__ import annotations
@@ -182,10 +184,26 @@ def _near_first(percent: int):
     return mark
 
 
-def _compare_clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar ``sets`` (cluster, set_id, shingles)."""
-    first = sets.filter("set_id = cluster").select("cluster", F.col("shingles").alias("first"))
-    members = stored(sets.filter("set_id <> cluster").join(first, "cluster").select(
+def clusters_of(kept: DataFrame) -> DataFrame:
+    """Clusters (cluster, set_id) in which all pairs of sets with a common shingle in ``kept`` meet.
+
+    ``kept`` (set_id, first) names the first holder of each shingle that a set keeps.  A cluster
+    is called after its first holder, which belongs to it without a row.  Those that lie
+    wholly within another cluster are left out.
+    """
+    all_members = stored(kept.select(F.col("first").alias("cluster"), "set_id").filter("cluster <> set_id").distinct(),
+                         "cluster_sets")
+    sizes = all_members.groupBy("cluster").agg(F.count("*").alias("n"))
+    within = (all_members.join(all_members.toDF("outer", "cluster"), "cluster")
+              .join(all_members.toDF("outer", "set_id"), ["outer", "set_id"], "left_semi")
+              .groupBy("cluster", "outer").agg(F.count("*").alias("shared"))
+              .join(sizes, "cluster").filter("shared = n"))
+    return all_members.join(within, "cluster", "left_anti")
+
+
+def _compare_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar ``sets`` (set_id, shingles) of the same cluster."""
+    members = stored(clusters.join(sets, "set_id").join(sets.toDF("cluster", "first"), "cluster").select(
         "cluster", "set_id", "shingles", "first").mapInArrow(
         _near_first(percent), "cluster long, set_id long, shingles binary, near boolean"), "cluster_members")
     to_first = members.filter("near").select(F.col("cluster").alias("a"), F.col("set_id").alias("b"))
@@ -259,9 +277,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFr
     shared = _shared(sets.select("shingles").mapInArrow(long_prefixes, POSTINGS))
     ranks = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")
     kept = shared.withColumn("place", F.row_number().over(ranks)).filter(F.col("place") >= F.col("needed"))
-    clusters = connected_components(kept.select(F.col("set_id").alias("a"), F.col("first").alias("b")))
-    clustered = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")).join(sets, "set_id")
-    links = connected_components(_compare_clusters(stored(clustered, "clustered_sets"), percent))
+    links = connected_components(_compare_clusters(clusters_of(kept), sets, percent))
 
     classes = described.join(links.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "class", F.coalesce("component", "set_id"))

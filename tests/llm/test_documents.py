@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from firnline.llm import cleaning, katz, packing
 from firnline.llm.exact_dedup import exact_duplicates, without_duplicates
 from firnline.llm.grammar_codec import compress
-from firnline.llm.jaccard_join import near_duplicates, spanning_links
+from firnline.llm.jaccard_join import clusters_of, near_duplicates, spanning_links
 from firnline.llm.katz import score_texts
 from firnline.llm.language_id import fit_language_model, identify_languages
 from firnline.llm.license_notices import NOTICES
@@ -90,6 +90,16 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert any(g != i for i, g in enumerate(group[40:80], 40))
 
 
+def test_clusters_do_not_grow_along_a_chain(spark):
+    holders = [{i, i + 1} for i in range(30)] + [{40, 41, 42, 43}, {41, 42, 43}, {42, 43}, {42, 44}]
+    kept = spark.createDataFrame([(i, min(s)) for s in holders for i in s], "set_id long, first long")
+    clusters = defaultdict(set)
+    for r in clusters_of(kept).collect():
+        clusters[r.cluster] |= {r.cluster, r.set_id}
+    assert all(any(s <= c for c in clusters.values()) for s in holders)
+    assert sorted(map(len, clusters.values())) == [2] * 30 + [3, 4]
+
+
 def test_packing_places_every_token_once(spark, texts):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     got = pack_documents(table(spark, texts), size=64).collect()
