@@ -2,8 +2,10 @@
 
 import random
 import re
+from math import comb
 
-from firnline.llm.code_search import nearest_codes
+from firnline.llm import code_search
+from firnline.llm.code_search import nearest_codes, segments_for
 from firnline.llm.quoted_threads import rebuild_conversations
 
 
@@ -24,6 +26,24 @@ def test_nearest_codes_equal_brute_force(spark):
     assert nearest_codes(table.filter("id < 3"), table.filter("id = 1"), k=7).count() == 3
 
 
+def test_lookups_of_a_far_query_do_not_multiply_with_the_codes():
+    def lookups(codes, distance):
+        segments = segments_for(codes)
+        return sum(comb(width, r) for _, width in segments for r in range(distance // len(segments) + 1))
+
+    # Distances of the tenth nearest among so many random codes.
+    assert lookups(50_000, 18) < 2 * lookups(10_000, 20) < 1000
+
+
+def test_crowded_segment_values_lose_no_code(spark, monkeypatch):
+    monkeypatch.setattr(code_search, "ROW_CODES", 8)
+    codes = [(i, i % 5 << 40 | i) for i in range(300)]
+    table = spark.createDataFrame(codes, "id long, code long")
+    got = nearest_codes(table, table.filter("id = 77"), k=12).orderBy("rank").collect()
+    assert [(r.distance, r.id) for r in got] == sorted(
+        ((c ^ codes[77][1]).bit_count(), i) for i, c in codes)[:12]
+
+
 def test_threads_follow_quotes(spark):
     # Made-up messages: a thread of four, a second one with the same greeting, and odd rows.
     mail = [
