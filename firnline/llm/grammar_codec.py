@@ -73,13 +73,16 @@ def _frequent(keys: np.ndarray, inside: np.ndarray, room: int, least: int) -> tu
     best = best[np.argsort(-counts[best], kind="stable")][:room]
     chosen, ranks = ordered[starts[best]], np.zeros(len(keys), np.int32)
     if len(chosen):
-        # The table rules out most positions before the search.
-        maybe = np.zeros(1 << _SLOTS, bool)
-        maybe[_slots(chosen)] = True
-        places = np.flatnonzero(maybe[_slots(keys)] & inside)
+        # The table finds most keys at once; those that share a place in it are searched for.
+        table = np.zeros(1 << _SLOTS, np.int32)
+        table[_slots(chosen)] = np.arange(1, len(chosen) + 1)
+        found = table[_slots(keys)]
+        places = np.flatnonzero((found > 0) & inside)
+        found, wanted = found[places] - 1, keys[places]
+        other = np.flatnonzero(chosen[found] != wanted)
         by_key = np.argsort(chosen)
-        found = by_key[np.minimum(np.searchsorted(chosen, keys[places], sorter=by_key), len(chosen) - 1)]
-        same = chosen[found] == keys[places]
+        found[other] = by_key[np.minimum(np.searchsorted(chosen, wanted[other], sorter=by_key), len(chosen) - 1)]
+        same = chosen[found] == wanted
         ranks[places[same]] = found[same] + 1
     return chosen, ranks
 

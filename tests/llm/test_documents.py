@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +27,7 @@ from firnline.llm.packing import pack_documents
 from firnline.llm.packing_plan import packing_plan
 from firnline.llm.source_mix import mix_sources
 from firnline.llm.token_files import token_file_index
-from firnline.llm.tokens import tokenizer_path
+from firnline.llm.tokens import TextEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_id string, place int"
 
@@ -134,6 +135,22 @@ def test_token_files_return_every_document(spark, texts):
         start += len(ids)
 
 
+def test_words_are_tokenised_once_whatever_mark_or_line_break_follows():
+    encoder = TextEncoder(tokenizer_path())
+    encoder.encode(pa.array([f"new snow{mark} fell" for mark in (",", ".", "!!", ")", ".\nHere", "\nHere", "'s")]))
+    assert [piece for piece in encoder.known if b"snow" in piece] == [b" snow"]
+
+
+def test_pieces_are_tokenised_like_whole_texts():
+    rng = random.Random(5)
+    parts = ["word", "12", "\n", "\n\n", "\r\n", " ", "  ", "\t", "'s", "'", ",", "!!", "_", "é", "ß", "日本", "’",
+             "<|endoftext|>", "<|", "|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000)]
+    ids, rows = TextEncoder(tokenizer_path()).encode(pa.array(texts))
+    whole = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(rows, rows[1:])] == [x.ids for x in whole]
+
+
 def test_grammar_reads_any_place_in_a_document():
     rng = np.random.default_rng(1)
     ids = np.concatenate([np.tile(rng.integers(0, 9, 7), 400), np.full(501, 3), rng.integers(0, 50_000, 300)])
