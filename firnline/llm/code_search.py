@@ -53,7 +53,8 @@ def _segment_values(codes: DataFrame, segments: list[tuple[int, int]]) -> DataFr
 def _index(codes: DataFrame, segments: list[tuple[int, int]]) -> DataFrame:
     """The codes (code, first_id) under each segment value: segment, value, codes."""
     values = _segment_values(codes, segments)
-    crowded = values.groupBy("segment", "value").agg(F.ceil(F.count("*") / ROW_CODES).alias("parts")).filter("parts > 1")
+    crowded = values.groupBy("segment", "value").agg(
+        F.ceil(F.count("*") / ROW_CODES).alias("parts")).filter("parts > 1")
     return (values.join(F.broadcast(crowded), ["segment", "value"], "left")
             .groupBy("segment", "value", F.pmod(F.xxhash64("code"), F.coalesce("parts", F.lit(1))).alias("part"))
             .agg(F.collect_list(F.struct("code", "first_id")).alias("codes")).drop("part"))
