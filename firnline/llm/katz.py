@@ -13,30 +13,43 @@ has the rest.  The log probability of a text is then a sum over all its words,
 pairs and triples: each adds what having been seen gains over backing off, and
 its own back-off weight as a history.
 
-Every word, pair and triple is counted.  The counts grow with the corpus and stay
-in stored tables; a task holds only the values of the most frequent terms.  It scores
-its documents with these and lists the terms that it did not find, which are then
-joined to the rest of the table.
+Every word, pair and triple is counted.  All that is known about the words after a
+history is needed only where its last word stands, so each word of a text goes, with
+the words before it, to the cell of the word right before it.  A cell counts its runs,
+works out their values and scores its part of each text.  Words travel as short numbers,
+by frequency; the rare ones, whose counts no task holds, are looked up for the cells
+that need them.  A history word too frequent for one cell is spread over all, and its
+pairs are counted across them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline.llm.tables import held_out, read_table, stored
-from firnline.llm.text_arrays import slices, text_bytes, word_hashes
+from firnline.llm.tables import free_name, held_out, read_table, stored
+from firnline.llm.text_arrays import mix, slices, text_bytes, word_hashes
 
 #: Stand for the start and the end of a text among the word hashes.
 START, END = np.uint64(0xBB67AE8584CAA73B), np.uint64(0x6A09E667F3BCC909)
-#: Most terms whose values every task holds (24 bytes each).
+#: Most words whose counts every task holds (24 bytes each).
 AT_HAND = 1 << 20
+#: Words that occur more often are spread over all cells as histories.
+SPREAD = 1 << 20
+#: Number of cells.  Each returns sums for nearly every text, so more of them would take more disk.
+CELLS = 48
+#: Words that a cell counts together; it goes through larger numbers in parts.
+PART_WORDS = 1 << 22
+#: Words that a cell looks at together.
+CHUNK = 1 << 18
+#: Marks of a text beside its place in a slice: its words are learned, it is to be scored.
+LEARNED, SCORED = 1 << 30, 1 << 29
 #: Counts above this are not discounted.
 RELIABLE = 5
 _XX = [np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -58,46 +71,23 @@ def joint_hashes(*columns: np.ndarray) -> np.ndarray:
     return h
 
 
-@dataclass
-class Grams:
-    """All runs of ``size`` words: their hash, that of all but the last word and of all but the first."""
-
-    size: int
-    terms: np.ndarray
-    histories: np.ndarray
-    suffixes: np.ndarray
-    rows: np.ndarray
-
-
-def _grams(column: pa.Array, order: int) -> list[Grams]:
-    """The words, pairs and so on of all rows; START and END count as words."""
+def _with_ends(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all rows between START and END, and where each row begins (and the last ends)."""
     words, ends = word_hashes(*text_bytes(column))
-    n = len(ends) - 1
-    terms = np.insert(words, np.column_stack([ends[:-1], ends[1:]]).ravel(), np.tile([START, END], n))
-    rows = np.repeat(np.arange(n), np.diff(ends) + 2)
-    found = [Grams(1, terms, np.zeros(len(terms), np.uint64), terms, rows)]
-    for size in range(2, order + 1):
-        inside = rows[1:] == rows[:-1]
-        histories, suffixes, rows = terms[:-1][inside], terms[1:][inside], rows[1:][inside]
-        terms = joint_hashes(histories, suffixes)
-        found.append(Grams(size, terms, histories, suffixes, rows))
-    return found
+    terms = np.insert(words, np.column_stack([ends[:-1], ends[1:]]).ravel(), np.tile([START, END], len(ends) - 1))
+    return terms, ends + 2 * np.arange(len(ends))
 
 
-def _count(docs: DataFrame, order: int) -> DataFrame:
-    """How often each run of up to ``order`` words occurs in ``docs`` (text)."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """How often each word (term) and END occur in ``texts`` (text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for grams in _grams(batch.column(0), order):
-                _, first, n = np.unique(grams.terms, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), grams.size, np.int32)), pa.array(grams.histories[first].view(np.int64)),
-                     pa.array(grams.suffixes[first].view(np.int64)), pa.array(n)],
-                    ["size", "history", "suffix", "n"])
+            terms, n = np.unique(_with_ends(batch.column(0))[0], return_counts=True)
+            kept = terms != START
+            yield pa.RecordBatch.from_arrays([pa.array(terms[kept].view(np.int64)), pa.array(n[kept])], ["term", "n"])
 
-    return docs.select("text").mapInArrow(count, "size int, history long, suffix long, n long").groupBy(
-        "size", "history", "suffix").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def good_turing(count_of_counts: dict[int, int]) -> list[float]:
@@ -116,15 +106,18 @@ def good_turing(count_of_counts: dict[int, int]) -> list[float]:
     return [(r - 0.5) / r for r in range(1, RELIABLE + 1)]
 
 
-def _seen_probabilities(grams: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _seen_probabilities(grams: DataFrame, shorter: DataFrame,
+                        discounts: list[float] | None = None) -> tuple[DataFrame, DataFrame]:
     """Probabilities of the last words of ``grams`` (history, suffix, n) after their histories.
 
     ``shorter`` (suffix, p) has those after the history without its first word.
+    ``discounts`` are those of ``good_turing``, by default for the counts of ``grams``.
     Returns (history, suffix, n, chance, gain), where gain is what having been seen
     adds to the log10 probability, and (history, total, backoff).
     """
-    sizes = dict(grams.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect())
-    factors = F.array(*map(F.lit, good_turing(sizes)))
+    if discounts is None:
+        discounts = good_turing(dict(grams.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()))
+    factors = F.array(*map(F.lit, discounts))
     seen = grams.join(shorter, "suffix").withColumn(
         "kept", F.col("n") * F.coalesce(F.get(factors, F.least("n", F.lit(RELIABLE + 1)).cast("int") - 1), F.lit(1.0)))
     sums = seen.groupBy("history").agg(F.sum("n").alias("total"), F.sum("kept").alias("kept"),
@@ -145,42 +138,47 @@ def _seen_probabilities(grams: DataFrame, shorter: DataFrame) -> tuple[DataFrame
     return seen, sums.select("history", "total", "backoff")
 
 
-def _term_values(counts: DataFrame, order: int, tokens: int) -> DataFrame:
-    """For each term its count n, the log10 of one more for words, and what it adds to a text's score."""
-    words = counts.filter("size = 1")
-    shorter = words.select("suffix", ((F.col("n") + 1) / tokens).alias("p"))
-    parts = [words.select(F.col("suffix").alias("term"), "n", F.log10(F.col("n") + 1).alias("count"),
-                          F.lit(0.0).alias("value"))]
-    for size in range(2, order + 1):
-        seen, histories = _seen_probabilities(counts.filter(F.col("size") == size).drop("size"), shorter)
-        seen = stored(seen.withColumn("term", F.xxhash64("history", "suffix")).drop("history", "suffix"), "seen_terms")
-        shorter = seen.select(F.col("term").alias("suffix"), F.col("chance").alias("p"))
-        parts += [seen.select("term", "n", F.lit(0.0).alias("count"), F.col("gain").alias("value")),
-                  histories.select(F.col("history").alias("term"), F.col("total").alias("n"),
-                                   F.lit(0.0).alias("count"), F.log10("backoff").alias("value"))]
-    return reduce(DataFrame.unionByName, parts).groupBy("term").agg(
-        F.max("n").alias("n"), F.sum("count").alias("count"), F.sum("value").alias("value"))
+def _seen_values(histories: np.ndarray, n: np.ndarray, p: np.ndarray,
+                 discounts: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_seen_probabilities`` gives, for arrays: the gains, the distinct histories and their log10 back-off."""
+    found, which = np.unique(histories, return_inverse=True)
+    kept = n * np.append(discounts, 1.0)[np.minimum(n, RELIABLE + 1) - 1]
+    total, covered = np.bincount(which, n), np.bincount(which, p)
+    certain = np.bincount(which, n <= RELIABLE) == 0
+    full = covered > 1 - 1e-9
+    total += certain & ~full
+    backoff = np.where(full, 1.0, (1 - np.bincount(which, kept) / total) / np.where(full, 1.0, 1 - covered))
+    chance = np.where(full[which], n, kept) / total[which]
+    return np.log10(chance) - np.log10(backoff)[which] - np.log10(p), found, np.log10(backoff)
 
 
 @dataclass
 class Values:
-    """Values of the most frequent terms, by term in sorted order."""
+    """A value for each of some terms, which are sorted."""
 
     terms: np.ndarray
-    counts: np.ndarray
     values: np.ndarray
 
-    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of ``terms`` are here, and their count and value (0 for the others)."""
+    @classmethod
+    def of(cls, terms: np.ndarray, values: np.ndarray) -> Values:
+        order = np.argsort(terms)
+        return cls(terms[order], values[order])
+
+    def find(self, terms: np.ndarray, default: float = 0) -> np.ndarray:
+        """The values of ``terms``, or the default."""
         if not len(self.terms):
-            return np.zeros(len(terms), bool), np.zeros(len(terms)), np.zeros(len(terms))
+            return np.full(len(terms), default, self.values.dtype)
+        # Sorted terms are found faster, as neighbours lie close together.
+        order = np.argsort(terms)
+        terms = terms[order]
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        found = self.terms[at] == terms
-        return found, np.where(found, self.counts[at], 0), np.where(found, self.values[at], 0)
+        found = np.empty(len(terms), self.values.dtype)
+        found[order] = np.where(self.terms[at] == terms, self.values[at], default)
+        return found
 
 
-def _split_frequent(table: DataFrame, most: int) -> tuple[Values, DataFrame]:
-    """At most ``most`` frequent terms of ``table`` (term, n, count, value), and the table of the others.
+def _split_frequent(table: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """At most ``most`` frequent terms of ``table`` (term, n) with their counts, and the table of the others.
 
     The border is a count that no term of the first part falls below.  It is read
     from a histogram with sixteen steps to each doubling of the count.
@@ -193,61 +191,352 @@ def _split_frequent(table: DataFrame, most: int) -> tuple[Values, DataFrame]:
             break
         least = row.step
     if least is None:
-        return Values(np.zeros(0, np.int64), np.zeros(0), np.zeros(0)), table
-    found = table.filter(step >= least).select("term", "count", "value").toArrow().sort_by("term")
-    return Values(*(found[c].to_numpy() for c in ("term", "count", "value"))), table.filter(step < least)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), table
+    found = table.filter(step >= least).toArrow().sort_by([("n", "descending"), ("term", "ascending")])
+    return found["term"].to_numpy().view(np.uint64), found["n"].to_numpy(), table.filter(step < least)
+
+
+def _runs(words: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of two words and more: their hash and that of their history.
+
+    ``words`` has the last word of each run, then the one before it, and so on.
+    """
+    terms = words
+    for _ in words[1:]:
+        histories = terms[1:]
+        terms = [joint_hashes(h, s) for h, s in zip(histories, terms)]
+        yield terms[0], histories[0]
+
+
+@dataclass
+class Cells:
+    """Sends the words of texts, with those before them, to cells, and counts and scores them there."""
+
+    frequent: np.ndarray
+    counts: np.ndarray
+    spread: np.ndarray
+    order: int
+    tokens: int
+    parts: int
+
+    @cached_property
+    def places(self) -> Values:
+        """Where the frequent words stand."""
+        return Values.of(self.frequent, np.arange(len(self.frequent)))
+
+    def send(self, batches: Iterator[pa.RecordBatch], scoring: bool) -> Iterator[pa.RecordBatch]:
+        """Blocks of the words of texts (text, text_key, marks), with their keys if they are for ``scoring``."""
+        for batch in slices(batches):
+            terms, ends = _with_ends(batch.column(0))
+            keys, marks = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(ends))
+            at = np.flatnonzero(terms != START)
+            rows = rows[at]
+            # 0 stands for no word, before a text begins.
+            inside = [at - k >= ends[rows] for k in range(max(self.order, 3))]
+            words = [np.where(x, terms[at - k], np.uint64(0)) for k, x in enumerate(inside)]
+            places = self.places.find(terms, -1)
+            places = [np.where(x, places[at - k], -1) for k, x in enumerate(inside[:self.order])]
+            cell = (self._meeting(words) % np.uint64(CELLS)).astype(np.int64)
+            # Equal pairs of a cell stand together, which also packs well.
+            order = np.argsort(cell << 44 | places[1] + 1 << 22 | places[0] + 1 if self.order > 1 else cell)
+            bounds = np.append(0, np.cumsum(np.bincount(cell, minlength=CELLS)))
+            places = [np.where(x < 0, len(self.frequent), x) for x in places]
+            sent = []
+            for c in np.flatnonzero(np.diff(bounds)).tolist():
+                mine = order[bounds[c]:bounds[c + 1]]
+                sent.append((c, 0, *self._block([w[mine] for w in words[:self.order]], [x[mine] for x in places],
+                                                marks[rows[mine]], rows[mine], keys if scoring else keys[:0])))
+            yield _blocks(sent)
+
+    def _meeting(self, words: list[np.ndarray]) -> np.ndarray:
+        """A hash that is the same for all runs that have to be counted together."""
+        found, wide = mix(words[1]), np.isin(words[1], self.spread)
+        second = np.where(words[2] > 0, words[2], words[0]) if self.order > 2 else words[0]
+        found[wide] = mix(found[wide] ^ second[wide])
+        return found
+
+    def _block(self, words: list[np.ndarray], places: list[np.ndarray], marks: np.ndarray, texts: np.ndarray,
+               keys: np.ndarray) -> tuple[int, int, int, bytes]:
+        """Words by distance, packed, and the numbers that tell how to unpack them."""
+        numbers = np.concatenate(places).astype(np.uint32)
+        rare = numbers >= len(self.frequent)
+        others, which = np.unique(np.concatenate(words)[rare], return_inverse=True)
+        numbers[rare] = len(self.frequent) + which
+        if len(keys):
+            here = np.bincount(texts, minlength=len(keys)) > 0
+            keys, marks = keys[here], marks | (np.cumsum(here) - 1)[texts]
+        return len(marks), len(others), len(keys), _packed(
+            [_planes(numbers), _planes(marks.astype(np.uint32)), others, keys])
+
+    def in_parts(self, blocks: list[tuple]) -> Iterator[list[tuple]]:
+        """The blocks of a cell, or of one part of it after the other, with all runs that are counted together."""
+        if self.parts == 1 or self.order == 1:
+            yield blocks
+            return
+        parts = [[] for _ in range(self.parts)]
+        for words, places, marks, texts, keys in self.read(blocks):
+            part = (self._meeting(words) // np.uint64(CELLS) % np.uint64(self.parts)).astype(np.int64)
+            for i, held in enumerate(parts):
+                mine = np.flatnonzero(part == i)
+                if len(mine):
+                    held.append(self._block([w[mine] for w in words], [x[mine] for x in places],
+                                            marks[mine] & (LEARNED | SCORED), texts[mine], keys))
+        blocks.clear()
+        while parts:
+            yield parts.pop()
+
+    def read(self, blocks: list[tuple]) -> Iterator[
+            tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
+        """Words and their places by distance, marks, texts and the texts' keys, for many blocks at once."""
+        known, held, size, before = np.append(self.frequent, np.uint64(0)), [], 0, 0
+        for i, (n, others, texts, block) in enumerate(blocks):
+            numbers, marks, others, keys = _unpacked(
+                block, (np.uint8, 4 * n * self.order), (np.uint8, 4 * n), (np.uint64, others), (np.int64, texts))
+            numbers, marks = _from_planes(numbers), _from_planes(marks)
+            words = known[np.minimum(numbers, len(self.frequent))]
+            rare = numbers >= len(self.frequent)
+            words[rare] = others[numbers[rare] - len(self.frequent)]
+            held.append((words.reshape(self.order, n), numbers.reshape(self.order, n), marks,
+                         before + (marks & SCORED - 1).astype(np.int64), keys))
+            size, before = size + n, before + texts
+            if size >= CHUNK or i == len(blocks) - 1:
+                words, places, *others = zip(*held)
+                yield [*np.concatenate(words, axis=1)], [*np.concatenate(places, axis=1)], *map(np.concatenate, others)
+                held, size, before = [], 0, 0
+
+    def runs(self, blocks: list[tuple]) -> list[tuple[list[np.ndarray], np.ndarray]]:
+        """The distinct runs of two words and more, as words by distance, and how often they occur in learned texts.
+
+        A model of single words has these instead.
+        """
+        parts = [[] for _ in range(max(self.order - 1, 1))]
+        for words, _, marks, *_ in self.read(blocks):
+            learned = (marks & LEARNED) > 0
+            for size, terms in enumerate([t for t, _ in _runs(words)] or words, min(self.order, 2)):
+                inside = words[size - 1] > 0
+                parts[size - min(self.order, 2)].append(_summed(
+                    [(terms[inside], learned[inside].astype(np.int32), *(w[inside] for w in words[:size]))]))
+        return [(words, n) for _, n, *words in map(_summed, filter(None, parts))]
+
+    def survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What a cell cannot settle alone, by kind: counts of counts, words not at hand and pairs of spread words."""
+        for size, (words, n) in (run for part in self.in_parts(_by_kind(batches)[0])
+                                 for run in enumerate(self.runs(part), min(self.order, 2))):
+            if size <= 2:
+                rare = np.unique(words[0][self.places.find(words[0], -1) < 0])
+                yield _survey_rows(RARE, np.zeros_like(rare), rare, np.zeros(len(rare), np.int64))
+            if size == 2:
+                wide = np.isin(words[1], self.spread)
+                yield _survey_rows(PAIR, words[1][wide], words[0][wide], n[wide])
+                n = n[~wide]
+            times = np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2)[1:]
+            yield _survey_rows(TIMES, np.full(len(times), size), np.arange(1, len(times) + 1), times)
+
+    def word_counts(self, words: np.ndarray, places: np.ndarray, rare: Values) -> np.ndarray:
+        """Counts of words that stand at ``places`` among the frequent ones, or outside them."""
+        n = np.append(self.counts, 0)[np.minimum(places, len(self.counts))].astype(float)
+        outside = places >= len(self.counts)
+        n[outside] = rare.find(words[outside])
+        return n
+
+    def score(self, batches: Iterator[pa.RecordBatch], discounts: list[list[float]],
+              backoffs: Values) -> Iterator[pa.RecordBatch]:
+        """The part of each text's sums that belongs to this cell."""
+        found = _by_kind(batches)
+        rare, pairs = (Values.of(*map(np.concatenate, zip(
+            (np.zeros(0, np.uint64), np.zeros(0)),
+            *(_unpacked(block, (np.uint64, n), (np.float64, n)) for n, _, _, block in found[kind]))))
+            for kind in (RARE, PAIR))
+        for part in self.in_parts(found.pop(0)):
+            yield from self._score_part(part, rare, pairs, discounts, backoffs)
+
+    def _score_part(self, blocks: list[tuple], rare: Values, pairs: Values, discounts: list[list[float]],
+                    backoffs: Values) -> Iterator[pa.RecordBatch]:
+        model = []
+
+        def chances(words: list[np.ndarray], n: np.ndarray) -> np.ndarray:
+            total = np.log10(n + 1) - np.log10(self.tokens)
+            for (terms, histories), (gains, weights) in zip(_runs(words), model):
+                # Equal neighbours are looked up once.
+                first = np.append(True, terms[1:] != terms[:-1])[:len(terms)]
+                total += (gains.find(terms[first]) + weights.find(histories[first]))[np.cumsum(first) - 1]
+            return total
+
+        runs = self.runs(blocks) if self.order > 1 else []
+        for size in range(2, len(runs) + 2):
+            words, n = runs.pop(0)
+            kept = n > 0
+            if size == 2:
+                kept &= ~np.isin(words[1], self.spread)
+            words, n = [w[kept] for w in words], n[kept]
+            *_, (terms, histories) = _runs(words)
+            p = 10 ** chances(words[:-1], self.word_counts(
+                words[0], self.places.find(words[0], len(self.frequent)), rare))
+            gains, histories, weights = _seen_values(histories, n, p, discounts[size - 2])
+            if size == 2:
+                terms, gains = np.append(terms, pairs.terms), np.append(gains, pairs.values)
+                histories, weights = np.append(histories, backoffs.terms), np.append(weights, backoffs.values)
+            model.append((Values.of(terms, gains), Values.of(histories, weights)))
+            del words, n, kept, p, terms, gains, histories, weights
+        for words, places, marks, texts, keys in self.read(blocks):
+            scored = (marks & SCORED) > 0
+            words, texts = [w[scored] for w in words], texts[scored]
+            n = self.word_counts(words[0], places[0][scored], rare)
+            sums = [np.bincount(texts, x, len(keys)) for x in (
+                words[0] == END, np.ones(len(n)), n > 0, np.log10(n + 1), chances(words, n))]
+            here = sums[1] > 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[here]), *(pa.array(x[here].astype(np.int32)) for x in sums[:3]),
+                 *(pa.array(x[here].astype(float)) for x in sums[3:])],
+                ["text_key", "texts", "n_tokens", "n_known", "counts", "score"])
+
+
+#: What a block or a row of a survey holds beside texts: words not at hand, pairs of spread words, counts of counts.
+RARE, PAIR, TIMES = 1, 2, 3
+BLOCKS = "cell int, kind int, n int, others int, texts int, block binary"
+
 
+def _packed(parts: list[np.ndarray]) -> bytes:
+    return pa.compress(b"".join(x.tobytes() for x in parts), "zstd", True)
 
-def score_texts(docs: DataFrame, training: DataFrame, order: int = 3) -> DataFrame:
-    """Score all whole texts of ``docs`` (text, other columns) with a model of ``training`` (text).
 
+def _unpacked(block: bytes, *parts: tuple[type, int]) -> list[np.ndarray]:
+    """The arrays of a block, given their types and lengths."""
+    sizes = [np.dtype(kind).itemsize * n for kind, n in parts]
+    data = pa.decompress(block, sum(sizes), "zstd", True)
+    return [np.frombuffer(data, kind, n, sum(sizes[:i])) for i, (kind, n) in enumerate(parts)]
+
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The first bytes of all numbers, then the second ones and so on, which packs better."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T)
+
+
+def _from_planes(data: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def _blocks(rows: list[tuple]) -> pa.RecordBatch:
+    *numbers, blocks = zip(*rows) if rows else [()] * 6
+    return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int32()) for x in numbers), pa.array(blocks, pa.binary())],
+                                      ["cell", "kind", "n", "others", "texts", "block"])
+
+
+def _by_kind(batches: Iterator[pa.RecordBatch]) -> dict[int, list[tuple]]:
+    """The blocks of a cell, still packed."""
+    found = {0: [], RARE: [], PAIR: []}
+    for batch in batches:
+        _, kinds, *columns = (c.to_pylist() for c in batch.columns)
+        for kind, *block in zip(kinds, *columns):
+            found[kind].append(block)
+    return found
+
+
+def _value_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of values (cell, kind, term, value) as blocks."""
+    for batch in batches:
+        cell, kind, terms, values = (c.to_numpy() for c in batch.columns)
+        order = np.lexsort((kind, cell))
+        bounds = np.flatnonzero((np.diff(cell[order], prepend=-1) != 0) | (np.diff(kind[order], prepend=-1) != 0))
+        yield _blocks([(int(cell[i[0]]), int(kind[i[0]]), len(i), 0, 0, _packed([terms[i], values[i]]))
+                       for i in np.split(order, bounds[1:]) if len(i)])
+
+
+def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct terms, the sum of their n and their other columns.  Empties ``parts`` to hold few copies."""
+    columns = [[*column] for column in zip(*parts)]
+    parts.clear()
+    terms = np.concatenate(columns.pop(0))
+    order = np.argsort(terms)
+    terms = terms[order]
+    first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[:len(terms)])
+    n = np.concatenate(columns.pop(0))[order]
+    found = [terms[first], np.add.reduceat(n, first) if len(first) else n]
+    order = order[first]
+    while columns:
+        found.append(np.concatenate(columns.pop(0))[order])
+    return tuple(found)
+
+
+def _survey_rows(kind: int, histories: np.ndarray, terms: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(n), kind, np.int32)), pa.array(histories.view(np.int64)),
+         pa.array(terms.view(np.int64)), pa.array(n.astype(np.int64))], ["kind", "history", "term", "n"])
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column, order: int = 3) -> DataFrame:
+    """Score all whole texts of ``docs`` (text, other columns) with a model of ``training``.
+
+    ``training`` is a table (text), or a condition for the rows of ``docs`` to learn from,
+    which takes less time and disk.
     Adds n_tokens (words and one end), n_known (tokens that occur in training),
     train_tokens, base_score (add-one unigram) and score (Katz model of runs of
     ``order`` words), both the log10 probability of the text.  Null text counts as
     empty.  Without any training text all tokens are the one unknown word, which
     is then certain.
     """
-    counts = stored(_count(training, order).filter(
-        (F.col("size") > 1) | (F.col("suffix") != int(START.view(np.int64)))), "gram_counts")
-    total, distinct = counts.filter("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    key = F.xxhash64("text").alias("text_key")
+    if isinstance(training, Column):
+        learned = F.coalesce(training, F.lit(False))
+        texts = docs.select("text", key, F.when(learned, SCORED | LEARNED).otherwise(SCORED).alias("marks"))
+        training = docs.filter(learned)
+    else:
+        texts = docs.select("text", key, F.lit(SCORED).alias("marks")).union(
+            training.select("text", key, F.lit(LEARNED).alias("marks")))
+    words = stored(_count_words(training), "word_counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = total + distinct + 1
-    values, others = _split_frequent(stored(_term_values(counts, order, tokens), "term_values"), AT_HAND)
-    base = np.log10(tokens)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            n, grams = batch.num_rows, _grams(batch.column(0), order)
-            terms = np.concatenate([g.terms for g in grams]).view(np.int64)
-            rows = np.concatenate([g.rows for g in grams])
-            found, count, value = values.find(terms)
-            n_tokens = np.bincount(grams[0].rows, minlength=n) - 1
-            base_score = np.bincount(rows, count, n) - n_tokens * base
-            missing, owner = terms[~found], rows[~found]
-            ends = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(n_tokens), pa.array(np.bincount(rows[count > 0], minlength=n)),
-                 pa.array(base_score), pa.array(base_score + np.bincount(rows, value, n)),
-                 pa.ListArray.from_arrays(ends, missing[np.argsort(owner, kind="stable")])],
-                [*batch.schema.names[1:], "n_tokens", "n_known", "base_score", "score", "missing"])
-
+    # There are as many starts as ends, and only starts are histories.
+    spread = np.array([r.term for r in words.filter(F.col("n") > SPREAD).collect()], np.int64).view(np.uint64)
+    spread = np.where(spread == END, START, spread)
+    frequent, counts, others = _split_frequent(words, AT_HAND)
+    cells = Cells(frequent, counts, spread, order, tokens, 1 + total // (CELLS * PART_WORDS))
+
+    def blocks(scoring: bool) -> DataFrame:
+        return texts.mapInArrow(lambda batches: cells.send(batches, scoring), BLOCKS)
+
+    surveyed = blocks(False).repartitionById(CELLS, "cell").mapInArrow(
+        cells.survey, "kind int, history long, term long, n long")
+    survey = stored(surveyed.withColumn("cell", F.spark_partition_id()), "surveys")
+    times = [{} for _ in range(order + 1)]
+    for size, n, found in survey.filter(F.col("kind") == TIMES).groupBy("history", "term").agg(F.sum("n")).collect():
+        times[size][n] = found
+    values = survey.filter(F.col("kind") == RARE).join(others.withColumnRenamed("n", "value"), "term").select(
+        "cell", "kind", "term", F.col("value").cast("double"))
+    backoffs = Values(np.zeros(0, np.uint64), np.zeros(0))
+    if len(spread) and order > 1:
+        wide = survey.filter(F.col("kind") == PAIR).withColumnRenamed("term", "suffix")
+        pairs = stored(wide.groupBy("history", "suffix").agg(F.sum("n").alias("n")).filter("n > 0"), "spread_pairs")
+        for n, found in pairs.filter(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect():
+            times[2][n] = times[2].get(n, 0) + found
+        seen, histories = _seen_probabilities(
+            pairs, words.select(F.col("term").alias("suffix"), ((F.col("n") + 1) / tokens).alias("p")),
+            good_turing(times[2]))
+        found = histories.select("history", F.log10("backoff").alias("backoff")).toArrow()
+        backoffs = Values(found["history"].to_numpy().view(np.uint64), found["backoff"].to_numpy())
+        values = values.union(wide.drop("n").distinct().join(seen, ["history", "suffix"]).select(
+            "cell", "kind", F.xxhash64("history", "suffix"), "gain"))
+    discounts = [*map(good_turing, times[2:])]
+    sent = blocks(True).union(values.mapInArrow(_value_blocks, BLOCKS))
+    sums = sent.repartitionById(CELLS, "cell").mapInArrow(
+        lambda batches: cells.score(batches, discounts, backoffs),
+        "text_key long, texts int, n_tokens int, n_known int, counts double, score double").groupBy("text_key").agg(
+        F.sum("texts").alias("texts"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "counts", "score")))
+    own, found = free_name(docs, "text_key"), free_name(docs, "text_sums")
+    # Equal texts share their sums.
+    each = F.struct(*((F.col(c) / F.col("texts")).alias(c) for c in ("n_tokens", "n_known", "counts", "score")))
     columns = [c for c in docs.columns if c != "text"]
-    kept = docs.select("text", *columns)
-    schema = "".join(f"`{c}` {kept.schema[c].dataType.simpleString()}, " for c in columns)
-    described = stored(kept.mapInArrow(
-        describe, schema + "n_tokens long, n_known long, base_score double, score double, missing array<long>")
-        .withColumn("text_row", F.monotonically_increasing_id()), "text_scores")
-    sums = (described.select("text_row", F.explode("missing").alias("term")).join(others, "term")
-            .groupBy("text_row").agg(F.count_if(F.col("count") > 0).alias("words"),
-                                     F.sum("count").alias("counts"), F.sum("value").alias("gain")))
-    counted = F.coalesce("counts", F.lit(0.0))
-    return described.join(sums, "text_row", "left").select(
-        *columns, "n_tokens", (F.col("n_known") + F.coalesce("words", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + counted).alias("base_score"),
-        (F.col("score") + counted + F.coalesce("gain", F.lit(0.0))).alias("score"))
+    n_tokens, n_known, counts, score = (F.col(f"{found}.{c}") for c in ("n_tokens", "n_known", "counts", "score"))
+    return docs.select(*columns, key.alias(own)).join(
+        sums.select(F.col("text_key").alias(own), each.alias(found)), own).select(
+        *columns, n_tokens.cast("long").alias("n_tokens"), n_known.cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (counts - n_tokens * float(np.log10(tokens))).alias("base_score"), score.alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all ``documents``, learned from six sevenths of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     apart = held_out(F.col("doc_id"), 7)
-    return score_texts(docs.select("doc_id", apart.alias("held_out"), "text"), docs.filter(~apart))
+    return score_texts(docs.select("doc_id", apart.alias("held_out"), "text"), ~F.col("held_out"))

@@ -322,6 +322,16 @@ def test_katz_scores_do_not_depend_on_what_tasks_hold(spark, texts, monkeypatch)
     assert scores[0] == pytest.approx(scores[1]) and scores[0] == pytest.approx(scores[2])
 
 
+def test_katz_scores_do_not_depend_on_how_words_are_spread(spark, texts, monkeypatch):
+    docs = table(spark, texts + texts[:9])
+    expected = [r.score for r in score_texts(docs, docs.filter("doc_id % 3 > 0")).orderBy("doc_id").collect()]
+    monkeypatch.setattr(katz, "SPREAD", 20)
+    monkeypatch.setattr(katz, "PART_WORDS", 10)
+    for training in (docs.filter("doc_id % 3 > 0"), F.col("doc_id") % 3 > 0):
+        got = [r.score for r in score_texts(docs, training).orderBy("doc_id").collect()]
+        assert got == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("job", [
     exact_duplicates, without_duplicates, near_duplicates, pack_documents, token_file_index, mix_sources,
     find_licenses, lambda docs: score_texts(docs.select("doc_id", "text"), docs)])
