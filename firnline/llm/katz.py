@@ -27,6 +27,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -138,18 +140,42 @@ def _seen_probabilities(grams: DataFrame, shorter: DataFrame,
     return seen, sums.select("history", "total", "backoff")
 
 
-def _seen_values(histories: np.ndarray, n: np.ndarray, p: np.ndarray,
-                 discounts: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What ``_seen_probabilities`` gives, for arrays: the gains, the distinct histories and their log10 back-off."""
-    found, which = np.unique(histories, return_inverse=True)
+def _chances(histories: np.ndarray, n: np.ndarray, shorter: np.ndarray, discounts: list[float]) -> np.ndarray:
+    """The log10 probabilities of runs that occur ``n`` times, as ``_seen_probabilities`` has them.
+
+    ``histories`` are small numbers; ``shorter`` has the log10 probabilities of the runs without their first words.
+    """
+    seen, size = n > 0, int(histories.max(initial=0)) + 1
+    which, n = histories[seen], n[seen]
+    total, covered = np.bincount(which, n, size), np.bincount(which, 10 ** shorter[seen], size)
+    certain = (total > 0) & (np.bincount(which[n <= RELIABLE], minlength=size) == 0)
     kept = n * np.append(discounts, 1.0)[np.minimum(n, RELIABLE + 1) - 1]
-    total, covered = np.bincount(which, n), np.bincount(which, p)
-    certain = np.bincount(which, n <= RELIABLE) == 0
     full = covered > 1 - 1e-9
     total += certain & ~full
-    backoff = np.where(full, 1.0, (1 - np.bincount(which, kept) / total) / np.where(full, 1.0, 1 - covered))
-    chance = np.where(full[which], n, kept) / total[which]
-    return np.log10(chance) - np.log10(backoff)[which] - np.log10(p), found, np.log10(backoff)
+    # Where nothing was seen, the shorter history has all the mass.
+    alone = full | (total == 0)
+    backoff = np.ones(size)
+    np.divide(1 - np.bincount(which, kept, size) / np.maximum(total, 1), 1 - covered, out=backoff, where=~alone)
+    kept = np.where(full[which], n, kept)
+    kept /= total[which]
+    found = np.log10(backoff)[histories]
+    found += shorter
+    found[seen] = np.log10(kept, out=kept)
+    return found
+
+
+def _grouped(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of 32-bit numbers: an order that sorts them, where each begins, and which one each row has."""
+    keys = a.astype(np.uint64)
+    keys <<= np.uint64(32)
+    keys |= b
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    del keys
+    which = np.empty(len(order), np.uint32)
+    which[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return order, np.flatnonzero(new), which
 
 
 @dataclass
@@ -196,16 +222,37 @@ def _split_frequent(table: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return found["term"].to_numpy().view(np.uint64), found["n"].to_numpy(), table.filter(step < least)
 
 
-def _runs(words: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For runs of two words and more: their hash and that of their history.
+@dataclass
+class Words:
+    """Words of texts with those before them, as numbers in the list ``known``.
 
-    ``words`` has the last word of each run, then the one before it, and so on.
+    Numbers take half the room of hashes and tell runs apart exactly.
     """
-    terms = words
-    for _ in words[1:]:
-        histories = terms[1:]
-        terms = [joint_hashes(h, s) for h, s in zip(histories, terms)]
-        yield terms[0], histories[0]
+
+    known: np.ndarray
+    #: By distance: the words, then those right before them, and so on.
+    numbers: np.ndarray
+    #: LEARNED and SCORED, and the place of the text in ``keys``.
+    marks: np.ndarray
+    keys: np.ndarray
+
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For runs of two words, of three and so on: what is known of the distinct ones, and which one each word ends.
+
+        That is where one of them stands, the number of the run without its first
+        word, and how often it occurs in learned texts.
+        """
+        learned, which = (self.marks & LEARNED) > 0, self.numbers[0]
+        for before in self.numbers[1:]:
+            order, starts, longer = _grouped(which, before)
+            n = np.add.reduceat(learned[order], starts, dtype=np.int32) if len(starts) else np.zeros(0, np.int32)
+            first = order[starts].astype(np.uint32)
+            del order, starts
+            # Runs that begin before their text are none.
+            n[self.known[before[first]] == 0] = 0
+            shorter, which = which[first], longer
+            del longer
+            yield first, shorter, n, which
 
 
 @dataclass
@@ -269,127 +316,129 @@ class Cells:
         return len(marks), len(others), len(keys), _packed(
             [_planes(numbers), _planes(marks.astype(np.uint32)), others, keys])
 
-    def in_parts(self, blocks: list[tuple]) -> Iterator[list[tuple]]:
-        """The blocks of a cell, or of one part of it after the other, with all runs that are counted together."""
-        if self.parts == 1 or self.order == 1:
-            yield blocks
-            return
-        parts = [[] for _ in range(self.parts)]
-        for words, places, marks, texts, keys in self.read(blocks):
-            part = (self._meeting(words) // np.uint64(CELLS) % np.uint64(self.parts)).astype(np.int64)
-            for i, held in enumerate(parts):
-                mine = np.flatnonzero(part == i)
-                if len(mine):
-                    held.append(self._block([w[mine] for w in words], [x[mine] for x in places],
-                                            marks[mine] & (LEARNED | SCORED), texts[mine], keys))
-        blocks.clear()
-        while parts:
-            yield parts.pop()
-
-    def read(self, blocks: list[tuple]) -> Iterator[
-            tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
-        """Words and their places by distance, marks, texts and the texts' keys, for many blocks at once."""
-        known, held, size, before = np.append(self.frequent, np.uint64(0)), [], 0, 0
-        for i, (n, others, texts, block) in enumerate(blocks):
-            numbers, marks, others, keys = _unpacked(
-                block, (np.uint8, 4 * n * self.order), (np.uint8, 4 * n), (np.uint64, others), (np.int64, texts))
-            numbers, marks = _from_planes(numbers), _from_planes(marks)
-            words = known[np.minimum(numbers, len(self.frequent))]
-            rare = numbers >= len(self.frequent)
-            words[rare] = others[numbers[rare] - len(self.frequent)]
-            held.append((words.reshape(self.order, n), numbers.reshape(self.order, n), marks,
-                         before + (marks & SCORED - 1).astype(np.int64), keys))
-            size, before = size + n, before + texts
-            if size >= CHUNK or i == len(blocks) - 1:
-                words, places, *others = zip(*held)
-                yield [*np.concatenate(words, axis=1)], [*np.concatenate(places, axis=1)], *map(np.concatenate, others)
-                held, size, before = [], 0, 0
-
-    def runs(self, blocks: list[tuple]) -> list[tuple[list[np.ndarray], np.ndarray]]:
-        """The distinct runs of two words and more, as words by distance, and how often they occur in learned texts.
-
-        A model of single words has these instead.
+    def in_parts(self, blocks: Iterator[tuple]) -> Iterator[Words]:
+        """The words of a cell, or of one part of it after the other, with all runs that are counted together.
+
+        Parts wait in a temporary file, so that a task holds one of them, however large its cell is.
+        All ``blocks`` are read before the first part is given.
         """
-        parts = [[] for _ in range(max(self.order - 1, 1))]
-        for words, _, marks, *_ in self.read(blocks):
-            learned = (marks & LEARNED) > 0
-            for size, terms in enumerate([t for t, _ in _runs(words)] or words, min(self.order, 2)):
-                inside = words[size - 1] > 0
-                parts[size - min(self.order, 2)].append(_summed(
-                    [(terms[inside], learned[inside].astype(np.int32), *(w[inside] for w in words[:size]))]))
-        return [(words, n) for _, n, *words in map(_summed, filter(None, parts))]
+        if self.parts == 1:
+            yield self.read([*blocks])
+            return
+        parts, some = [[] for _ in range(self.parts)], []
+        with TemporaryFile() as file:
+            for block in chain(blocks, [None]):
+                if block:
+                    some.append(block)
+                if not some or block and sum(n for n, *_ in some) < CHUNK:
+                    continue
+                found = self.read(some)
+                words, texts = [found.known[x] for x in found.numbers], (found.marks & SCORED - 1).astype(np.int64)
+                together = self._meeting(words) if self.order > 1 else words[0]
+                part = (together // np.uint64(CELLS) % np.uint64(self.parts)).astype(np.int64)
+                for i in np.unique(part).tolist():
+                    mine = np.flatnonzero(part == i)
+                    *sizes, packed = self._block([w[mine] for w in words], [x[mine] for x in found.numbers],
+                                                 found.marks[mine] & (LEARNED | SCORED), texts[mine], found.keys)
+                    parts[i].append((*sizes, file.tell(), len(packed)))
+                    file.write(packed)
+            for part in parts:
+                held = []
+                for *sizes, at, size in part:
+                    file.seek(at)
+                    held.append((*sizes, file.read(size)))
+                yield self.read(held)
+
+    def read(self, blocks: list[tuple]) -> Words:
+        """The words of many blocks, which it empties."""
+        size, at, rare, texts = sum(n for n, *_ in blocks), 0, len(self.frequent), 0
+        numbers, marks = np.empty((self.order, size), np.uint32), np.empty(size, np.uint32)
+        words, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        while blocks:
+            n, others, held, block = blocks.pop()
+            found, flags, *more = _unpacked(
+                block, (np.uint8, 4 * n * self.order), (np.uint8, 4 * n), (np.uint64, others), (np.int64, held))
+            found = _from_planes(found)
+            found[found >= len(self.frequent)] += np.uint32(rare - len(self.frequent))
+            numbers[:, at:at + n] = found.reshape(self.order, n)
+            marks[at:at + n] = _from_planes(flags) + np.uint32(texts)
+            words.append(more[0])
+            keys.append(more[1])
+            at, rare, texts = at + n, rare + others, texts + held
+        # Blocks number the words that are not at hand each for itself.
+        others, which = np.unique(np.concatenate(words), return_inverse=True)
+        for column in numbers:
+            outside = np.flatnonzero(column >= len(self.frequent))
+            column[outside] = len(self.frequent) + which[column[outside] - len(self.frequent)]
+        return Words(np.append(self.frequent, others), numbers, marks, np.concatenate(keys))
 
     def survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What a cell cannot settle alone, by kind: counts of counts, words not at hand and pairs of spread words."""
-        for size, (words, n) in (run for part in self.in_parts(_by_kind(batches)[0])
-                                 for run in enumerate(self.runs(part), min(self.order, 2))):
-            if size <= 2:
-                rare = np.unique(words[0][self.places.find(words[0], -1) < 0])
-                yield _survey_rows(RARE, np.zeros_like(rare), rare, np.zeros(len(rare), np.int64))
-            if size == 2:
-                wide = np.isin(words[1], self.spread)
-                yield _survey_rows(PAIR, words[1][wide], words[0][wide], n[wide])
-                n = n[~wide]
-            times = np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2)[1:]
-            yield _survey_rows(TIMES, np.full(len(times), size), np.arange(1, len(times) + 1), times)
-
-    def word_counts(self, words: np.ndarray, places: np.ndarray, rare: Values) -> np.ndarray:
-        """Counts of words that stand at ``places`` among the frequent ones, or outside them."""
-        n = np.append(self.counts, 0)[np.minimum(places, len(self.counts))].astype(float)
-        outside = places >= len(self.counts)
-        n[outside] = rare.find(words[outside])
-        return n
+        for words in self.in_parts(_text_blocks(batches, {})):
+            last = words.numbers[0]
+            rare = words.known[np.unique(last[last >= len(self.frequent)])]
+            yield _survey_rows(RARE, np.zeros_like(rare), rare, np.zeros(len(rare), np.int64))
+            for size, (first, _, n, _) in enumerate(words.runs(), 2):
+                if size == 2:
+                    histories = words.known[words.numbers[1][first]]
+                    wide = np.isin(histories, self.spread)
+                    yield _survey_rows(PAIR, histories[wide], words.known[last[first[wide]]], n[wide])
+                    n = n[~wide]
+                times = np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2)[1:]
+                yield _survey_rows(TIMES, np.full(len(times), size), np.arange(1, len(times) + 1), times)
 
     def score(self, batches: Iterator[pa.RecordBatch], discounts: list[list[float]],
               backoffs: Values) -> Iterator[pa.RecordBatch]:
         """The part of each text's sums that belongs to this cell."""
-        found = _by_kind(batches)
-        rare, pairs = (Values.of(*map(np.concatenate, zip(
-            (np.zeros(0, np.uint64), np.zeros(0)),
-            *(_unpacked(block, (np.uint64, n), (np.float64, n)) for n, _, _, block in found[kind]))))
-            for kind in (RARE, PAIR))
-        for part in self.in_parts(found.pop(0)):
-            yield from self._score_part(part, rare, pairs, discounts, backoffs)
-
-    def _score_part(self, blocks: list[tuple], rare: Values, pairs: Values, discounts: list[list[float]],
-                    backoffs: Values) -> Iterator[pa.RecordBatch]:
-        model = []
-
-        def chances(words: list[np.ndarray], n: np.ndarray) -> np.ndarray:
-            total = np.log10(n + 1) - np.log10(self.tokens)
-            for (terms, histories), (gains, weights) in zip(_runs(words), model):
-                # Equal neighbours are looked up once.
-                first = np.append(True, terms[1:] != terms[:-1])[:len(terms)]
-                total += (gains.find(terms[first]) + weights.find(histories[first]))[np.cumsum(first) - 1]
-            return total
-
-        runs = self.runs(blocks) if self.order > 1 else []
-        for size in range(2, len(runs) + 2):
-            words, n = runs.pop(0)
-            kept = n > 0
+        others = {RARE: [], PAIR: []}
+        rare = pairs = None
+        for words in self.in_parts(_text_blocks(batches, others)):
+            if rare is None:
+                rare, pairs = (Values.of(*map(np.concatenate, zip(
+                    (np.zeros(0, np.uint64), np.zeros(0)),
+                    *(_unpacked(block, (np.uint64, n), (np.float64, n)) for n, _, _, block in others.pop(kind)))))
+                    for kind in (RARE, PAIR))
+            counts = np.append(self.counts, rare.find(words.known[len(self.frequent):]))
+            chances, which = self._chances(words, counts, pairs, discounts, backoffs)
+            yield from slices([_text_sums(words, counts, chances, which)], 1 << 15)
+
+    def _chances(self, words: Words, counts: np.ndarray, pairs: Values, discounts: list[list[float]],
+                 backoffs: Values) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probabilities of the distinct runs of all words at hand, and which of them each word ends."""
+        chances, which = np.log10(counts + 1) - np.log10(self.tokens), words.numbers[0]
+        for size, (first, shorter, n, which) in enumerate(words.runs(), 2):
+            shorter, histories = chances[shorter], words.numbers[1][first]
             if size == 2:
-                kept &= ~np.isin(words[1], self.spread)
-            words, n = [w[kept] for w in words], n[kept]
-            *_, (terms, histories) = _runs(words)
-            p = 10 ** chances(words[:-1], self.word_counts(
-                words[0], self.places.find(words[0], len(self.frequent)), rare))
-            gains, histories, weights = _seen_values(histories, n, p, discounts[size - 2])
+                terms = words.known[histories]
+                wide = np.flatnonzero(np.isin(terms, self.spread))
+                n[wide] = 0
+            for before in words.numbers[2:size]:
+                histories = _grouped(histories, before[first])[2]
+            chances = _chances(histories, n, shorter, discounts[size - 2])
             if size == 2:
-                terms, gains = np.append(terms, pairs.terms), np.append(gains, pairs.values)
-                histories, weights = np.append(histories, backoffs.terms), np.append(weights, backoffs.values)
-            model.append((Values.of(terms, gains), Values.of(histories, weights)))
-            del words, n, kept, p, terms, gains, histories, weights
-        for words, places, marks, texts, keys in self.read(blocks):
-            scored = (marks & SCORED) > 0
-            words, texts = [w[scored] for w in words], texts[scored]
-            n = self.word_counts(words[0], places[0][scored], rare)
-            sums = [np.bincount(texts, x, len(keys)) for x in (
-                words[0] == END, np.ones(len(n)), n > 0, np.log10(n + 1), chances(words, n))]
-            here = sums[1] > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[here]), *(pa.array(x[here].astype(np.int32)) for x in sums[:3]),
-                 *(pa.array(x[here].astype(float)) for x in sums[3:])],
-                ["text_key", "texts", "n_tokens", "n_known", "counts", "score"])
+                terms = terms[wide]
+                chances[wide] = shorter[wide] + backoffs.find(terms) + pairs.find(
+                    joint_hashes(terms, words.known[words.numbers[0][first[wide]]]))
+        return chances, which
+
+
+def _text_sums(words: Words, counts: np.ndarray, chances: np.ndarray, which: np.ndarray) -> pa.RecordBatch:
+    """Sums over the words of each text that is to be scored."""
+    sums = np.zeros((5, len(words.keys)))
+    for low in range(0, len(which), CHUNK):
+        scored = low + np.flatnonzero(words.marks[low:low + CHUNK] & SCORED)
+        if len(scored):
+            texts, last = (words.marks[scored] & SCORED - 1).astype(np.int64), words.numbers[0][scored]
+            begin, n = texts.min(), counts[last]
+            texts -= begin
+            for total, x in zip(sums, (words.known[last] == END, None, n > 0, np.log10(n + 1), chances[which[scored]])):
+                found = np.bincount(texts, x)
+                total[begin:begin + len(found)] += found
+    here = sums[1] > 0
+    return pa.RecordBatch.from_arrays(
+        [pa.array(words.keys[here]), *(pa.array(x[here].astype(np.int32)) for x in sums[:3]),
+         *(pa.array(x[here]) for x in sums[3:])],
+        ["text_key", "texts", "n_tokens", "n_known", "counts", "score"])
 
 
 #: What a block or a row of a survey holds beside texts: words not at hand, pairs of spread words, counts of counts.
@@ -423,14 +472,16 @@ def _blocks(rows: list[tuple]) -> pa.RecordBatch:
                                       ["cell", "kind", "n", "others", "texts", "block"])
 
 
-def _by_kind(batches: Iterator[pa.RecordBatch]) -> dict[int, list[tuple]]:
-    """The blocks of a cell, still packed."""
-    found = {0: [], RARE: [], PAIR: []}
+def _text_blocks(batches: Iterator[pa.RecordBatch], others: dict[int, list[tuple]]) -> Iterator[tuple]:
+    """The blocks of texts, still packed.  Those of other kinds are added to ``others``."""
     for batch in batches:
-        _, kinds, *columns = (c.to_pylist() for c in batch.columns)
-        for kind, *block in zip(kinds, *columns):
-            found[kind].append(block)
-    return found
+        _, kinds, *columns = batch.columns
+        for i, kind in enumerate(kinds.to_pylist()):
+            block = tuple(c[i].as_py() for c in columns)
+            if kind:
+                others[kind].append(block)
+            else:
+                yield block
 
 
 def _value_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -443,22 +494,6 @@ def _value_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                        for i in np.split(order, bounds[1:]) if len(i)])
 
 
-def _summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Distinct terms, the sum of their n and their other columns.  Empties ``parts`` to hold few copies."""
-    columns = [[*column] for column in zip(*parts)]
-    parts.clear()
-    terms = np.concatenate(columns.pop(0))
-    order = np.argsort(terms)
-    terms = terms[order]
-    first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[:len(terms)])
-    n = np.concatenate(columns.pop(0))[order]
-    found = [terms[first], np.add.reduceat(n, first) if len(first) else n]
-    order = order[first]
-    while columns:
-        found.append(np.concatenate(columns.pop(0))[order])
-    return tuple(found)
-
-
 def _survey_rows(kind: int, histories: np.ndarray, terms: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(np.full(len(n), kind, np.int32)), pa.array(histories.view(np.int64)),
@@ -514,7 +549,7 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, order: int = 3) -
             pairs, words.select(F.col("term").alias("suffix"), ((F.col("n") + 1) / tokens).alias("p")),
             good_turing(times[2]))
         found = histories.select("history", F.log10("backoff").alias("backoff")).toArrow()
-        backoffs = Values(found["history"].to_numpy().view(np.uint64), found["backoff"].to_numpy())
+        backoffs = Values.of(found["history"].to_numpy().view(np.uint64), found["backoff"].to_numpy())
         values = values.union(wide.drop("n").distinct().join(seen, ["history", "suffix"]).select(
             "cell", "kind", F.xxhash64("history", "suffix"), "gain"))
     discounts = [*map(good_turing, times[2:])]

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -332,6 +333,28 @@ def test_katz_scores_do_not_depend_on_how_words_are_spread(spark, texts, monkeyp
         assert got == pytest.approx(expected)
 
 
+def test_katz_cells_take_little_memory_for_each_word(monkeypatch):
+    """Made-up texts of numbers, most of whose triples occur once."""
+    monkeypatch.setattr(katz, "CELLS", 1)
+    rows = np.random.default_rng(5).zipf(1.3, (1000, 499)) % 20_000
+    texts = pa.array([" ".join(map(str, row)) for row in rows.tolist()])
+    terms, n = np.unique(katz._with_ends(texts)[0], return_counts=True)
+    kept = terms != katz.START
+    nothing = np.zeros(0, np.uint64)
+    cells = katz.Cells(terms[kept], n[kept], nothing, 3, 10**6, 1)
+    marks = np.full(len(texts), katz.LEARNED | katz.SCORED, np.int32)
+    sent = [*cells.send([pa.RecordBatch.from_arrays([texts, pa.array(range(len(texts))), pa.array(marks)],
+                                                    ["text", "text_key", "marks"])], True)]
+    tracemalloc.start()
+    try:
+        scores = [*cells.score(iter(sent), [katz.good_turing({})] * 2, katz.Values(nothing, np.zeros(0)))]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sum(b["n_tokens"].to_pylist()) for b in scores) == 500_000
+    assert most < 100 * 500_000
+
+
 @pytest.mark.parametrize("job", [
     exact_duplicates, without_duplicates, near_duplicates, pack_documents, token_file_index, mix_sources,
     find_licenses, lambda docs: score_texts(docs.select("doc_id", "text"), docs)])
