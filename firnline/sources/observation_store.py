@@ -43,11 +43,12 @@ class ObservationStore:
         self.written: set[str] = set()
         self.unused: set[str] = set()
 
-    def merge(self, batch: DataFrame) -> None:
-        """Store one batch of raw readings; merging it again changes nothing."""
-        self._write(self.kept(batch.select(*schemas.SNOW_READINGS.fieldNames())), "changes")
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Store one batch of raw readings and return what was kept of it; merging it again changes nothing."""
+        name = self._write(self.kept(batch.select(*schemas.SNOW_READINGS.fieldNames())), "changes")
         if len(self._files()[1]) >= self.compact_after:
             self.compact()
+        return self._read([f"changes/{name}"])
 
     def kept(self, readings: DataFrame) -> DataFrame:
         """Those of some readings that the store needs."""

@@ -70,11 +70,17 @@ class DailyTotals:
 
     def refresh(self, batch: DataFrame) -> None:
         """Take the totals of all days of the batch from the curated store."""
-        days = batch.select("date").distinct()
+        # The days and their totals are read several times; there is one row for each day, whatever the batch holds.
+        days = batch.select("date").distinct().persist()
         years = [r.year for r in days.select(calendar_year(F.col("date")).alias("year")).distinct().collect()]
         obs = self.store.observations(years).join(days, "date", "left_semi")
         # A day whose last value was removed keeps a row without a total.
-        self.totals.upsert(days.join(snow.network_daily_swe_total(obs), "date", "left"), ["date"])
+        totals = days.join(snow.network_daily_swe_total(obs), "date", "left").persist()
+        try:
+            self.totals.upsert(totals, ["date"])
+        finally:
+            totals.unpersist()
+            days.unpersist()
 
     def table(self) -> DataFrame:
         columns = ["date", "yr", "total_swe", "n_stations"]
@@ -92,8 +98,8 @@ def network_daily_total_stream(spark: SparkSession, feed_path: str, stations: Da
     totals = DailyTotals(spark, store, root)
 
     def each(df: DataFrame, _: int) -> None:
-        store.merge(df)
-        totals.refresh(df)
+        # The stored readings have the batch's days, and only this column of them is read.
+        totals.refresh(store.merge(df))
 
     feed = read_feed(spark, feed_path, schemas.SNOW_READINGS, files_per_batch)
     return _run(feed.writeStream.foreachBatch(each), f"{root}/checkpoint", available_now), totals

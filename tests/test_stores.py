@@ -208,3 +208,25 @@ def test_stream_over_many_files_with_restart(spark, workdir):
     ok, msg = same_rows([tuple(r) for r in store.observations().collect()],
                         [tuple(r) for r in expected.collect()])
     assert ok, msg
+
+
+def test_daily_totals_read_each_batch_once_and_follow_corrections(spark, workdir):
+    cat = stations(spark, [(1, "Pine Top", None, None), (2, "Elk Run", None, None)])
+    first = readings(spark, [
+        (1, 1, "x", "2001-04-01", 7.5, None, None, None, "2001-04-02 00:00:00"),
+        (2, 2, "y", "2001-04-01", 2, None, None, None, None), (3, 2, "y", "2001-04-01", 2, None, None, None, None),
+        (4, 1, "x", "2002-04-01", 3, None, None, None, "2002-04-02 00:00:00"),
+        (5, 9, "unknown", "2003-04-01", 3, None, None, None, None)])
+    no_key = first.limit(1).withColumns({"station_id": F.lit(None).cast("long"), "date": F.lit(None).cast("date")})
+    # Late: one value is corrected, and the only one of another day is removed.
+    second = readings(spark, [(6, 1, "x", "2001-04-01", 8.5, None, None, None, "2009-01-01 00:00:00"),
+                              (7, 1, "x", "2002-04-01", None, None, None, None, "2009-01-01 00:00:00")])
+    feed, root = os.path.join(workdir, "feed"), os.path.join(workdir, "job")
+    for batch, expected in ((first.unionByName(no_key), [("2001-04-01", 2001, 9.5, 2), ("2002-04-01", 2002, 3.0, 1)]),
+                            (second, [("2001-04-01", 2001, 10.5, 2)])):
+        batch.coalesce(1).write.mode("append").parquet(feed)
+        query, totals = stream_jobs.network_daily_total_stream(spark, feed, cat, root)
+        query.awaitTermination()
+        assert sum(p.numInputRows for p in query.recentProgress) == batch.count()
+        assert [(str(r.date), r.yr, float(r.total_swe), r.n_stations)
+                for r in totals.table().orderBy("date").collect()] == expected
