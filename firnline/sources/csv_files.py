observation_csv_load: parse the CSV text once

Symptom: The bulk load parsed the whole CSV folder twice, and rows that came after the check were returned unchecked.
Evidence: On 4.9 million rows, one pass of 10 task seconds only looked for malformed fields, and a second one of 14 parsed the same text again for the result. The job took 514 and 524 CPU seconds a GB in two runs.
Fix: Parsing writes a typed table with a column that marks malformed rows. The check asks that column, where the files' statistics let it skip what has none, and the typed table is returned.
Effect: at 1 GB of input CPU 798 -> 857 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 4.18 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4083 -> 3709 s, shuffle 9.97 -> 9.97 GB, spill 0.00 -> 0.00 GB, read 40.35 -> 25.51 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 703 -> 712 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.62 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firnline import schemas
+from firnline.session import new_work_dir
 
 CSV_COLUMNS = ("station_id", "station_name", "date", *schemas.MEASURES)
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
@@ -106,28 +107,18 @@ def _found(rows: DataFrame, places: dict[str, int], names: Sequence[str], path:
 def load_observation_csv(spark: SparkSession, path: str) -> DataFrame:
     """Bulk-load a headed observation CSV folder by column position; fail on any bad field.
 
-    Columns bind by position to the declared types.  Every column of every
-    row is checked (a pruned typed read would skip unread columns), and one
-    field that does not convert fails the whole load before anything is
-    returned.
+    Columns bind by position to the declared types.  The text is parsed once, into a
+    typed table under the checkpoint root.  Every column of every row is checked, and
+    one field that does not convert fails the whole load before anything is returned.
     """
-    text = read_csv_text(spark, path)
-    typed = text.select(*[
-        (F.col(f.name) if isinstance(f.dataType, T.StringType)
-         else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-        for f in OBSERVATION_CSV_SCHEMA.fields])
-    bad = None
-    for f in OBSERVATION_CSV_SCHEMA.fields:
-        if isinstance(f.dataType, T.StringType):
-            continue
-        cond = F.col(f"t.{f.name}").isNotNull() & F.col(f"v.{f.name}").isNull()
-        bad = cond if bad is None else bad | cond
-    checked = text.select(
-        F.struct(*[F.col(c) for c in CSV_COLUMNS]).alias("t"),
-        F.struct(*[
-            (F.col(f.name) if isinstance(f.dataType, T.StringType)
-             else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-            for f in OBSERVATION_CSV_SCHEMA.fields]).alias("v"))
-    if checked.filter(bad).limit(1).count() > 0:
+    values = {f.name: F.col(f.name).try_cast(f.dataType) for f in OBSERVATION_CSV_SCHEMA.fields}
+    malformed = reduce(Column.__or__, [F.col(name).isNotNull() & value.isNull() for name, value in values.items()])
+    rows = read_csv_text(spark, path).select(
+        *[value.alias(name) for name, value in values.items()], malformed.alias("malformed"))
+    table = f"{new_work_dir(spark, 'observation_csv_load')}/observations"
+    rows.write.parquet(table)
+    loaded = spark.read.schema(rows.schema).parquet(table)
+    # The files' statistics say where this column is never true, so that no such part is read.
+    if not loaded.filter("malformed").isEmpty():
         raise MalformedInput(f"{path}: a field does not convert to its column type")
-    return typed
+    return loaded.drop("malformed")

@@ -1,6 +1,7 @@
 """Writes, merges, restarts and streams reproduce the batch results."""
 
 import datetime
+import decimal
 import glob
 import os
 import shutil
@@ -47,6 +48,25 @@ def test_csv_load_fails_on_a_bad_field(spark, workdir):
         csv_files.load_observation_csv(spark, path)
 
 
+def test_csv_load_parses_the_text_once_and_keeps_what_it_checked(spark, workdir):
+    path = os.path.join(workdir, "csv")
+    os.makedirs(path)
+    header = "station_id,station_name,date,swe_in,precip_in,snow_depth_in,temp_avg_f\n"
+    with open(os.path.join(path, "part-0.csv"), "w") as f:
+        f.write(header + '1,A,2001-04-01,1.00,,,\n1,A,2001-04-01,1.00,,,\n,"B, C",,,,,-3.5\n,,,,,,\n')
+    loaded = csv_files.load_observation_csv(spark, path)
+    assert loaded.schema == csv_files.OBSERVATION_CSV_SCHEMA
+    with open(os.path.join(path, "part-1.csv"), "w") as f:  # comes too late to be checked
+        f.write(header + "x,B,2001-04-01,,,,\n")
+    day, temp = datetime.date(2001, 4, 1), decimal.Decimal("-3.50")
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted([
+        (1, "A", day, 1, None, None, None), (1, "A", day, 1, None, None, None),
+        (None, "B, C", None, None, None, None, temp), (None,) * 7], key=str)
+    assert not any(name.endswith(".csv") for name in loaded.inputFiles())
+    with pytest.raises(csv_files.MalformedInput):
+        csv_files.load_observation_csv(spark, path)
+
+
 def test_partitioned_write_replaces_only_written_years(spark, workdir):
     o = spark.createDataFrame([(1, datetime.date(y, 1, 1), None, None, None, None)
                                for y in (2000, 2001)], schemas.OBSERVATIONS)
