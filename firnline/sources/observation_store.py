readings_upsert: read the stored changes once while no year is compacted

Symptom: Reading a young table read every merged reading twice and joined it to a table that is still empty.
Evidence: On 5.6 million readings the job read 15.5 million rows in 386 CPU seconds a GB. It wrote 415 MB of shuffle data, 90 MB of which nothing read.
Fix: ObservationStore returns the latest arrivals of the changes as they are where no compacted year is asked for. Tables with compacted years are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 702 s, shuffle 4.65 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.17 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3070 -> 3057 s, shuffle 28.34 -> 22.48 GB, spill 0.00 -> 0.00 GB, read 19.08 -> 13.04 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 653 -> 625 s, shuffle 3.96 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 1.95 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -65,12 +65,15 @@ class ObservationStore:
     def latest(self, years: Collection[int] | None = None) -> DataFrame:
         """The latest arrival of every station-day, accepted or not."""
         compacted, changes = self._files()
-        stored = self._read([folder for year, folder in compacted.items() if years is None or year in years])
+        folders = [folder for year, folder in compacted.items() if years is None or year in years]
+        stored = self._read(folders)
+        if not changes:
+            return stored
         changed = latest_arrival(self._read([f"changes/{name}" for name in changes]))
         if years is not None:
             changed = changed.filter(calendar_year(F.col("date")).isin(*years))
-        if not changes:
-            return stored
+        if not folders:  # nothing to put them together with
+            return changed
 
         def arrival() -> Column:
             return F.struct(F.col("received_at").isNotNull(), "received_at", "reading_seq")

@@ -100,6 +100,21 @@ def test_upsert_in_batches_equals_batch_curation(spark, workdir):
     assert ok, msg
 
 
+def test_changes_are_read_once_while_no_year_is_compacted(spark, workdir):
+    store = ObservationStore(spark, workdir, stations(spark, [(1, "Pine Top", None, None)]))
+    day = (1, "x", "2001-04-01")
+    late = readings(spark, [(2, *day, 2, None, None, None, "2001-04-03 00:00:00")])
+    no_key = late.withColumns({"station_id": F.lit(None).cast("long"), "date": F.lit(None).cast("date")})
+    store.merge(late.unionByName(late).unionByName(no_key))
+    store.merge(readings(spark, [(1, *day, 1, None, None, None, None), (3, 1, "x", "2002-04-01", 3, None, None, None, None)]))
+    for years, expected in ((None, [2, 2, 3]), ([2001], [2]), ([], [])):
+        latest = store.latest(years)
+        assert sorted(r.reading_seq for r in latest.collect()) == expected
+        assert latest._jdf.queryExecution().sparkPlan().toString().count("FileScan") <= 1
+    store.compact()
+    assert [r.reading_seq for r in store.latest([2001]).collect()] == [2]
+
+
 def test_stopped_merges_and_compactions_are_invisible_and_can_be_repeated(spark, workdir):
     raw, parts = _batches(spark, data_dir("sf0.001"))
     store = ObservationStore(spark, workdir, raw.snow_stations, compact_after=2)
